@@ -16,7 +16,7 @@ def normalize_date(c: Column | str, pattern: str = "yyyy-M-d", out: str = "yyyy-
     Impossible dates (``2019-2-30``) and unparsable text give null instead of
     rolling into the next month.
     """
-    return F.date_format(F.try_to_date(_col(c), F.lit(pattern)), out)
+    return F.date_format(F.try_to_date(_col(c), pattern), out)
 
 
 def epoch_millis_to_timestamp(c: Column | str) -> Column:
