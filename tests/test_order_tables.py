@@ -8,7 +8,8 @@ import pytest
 from tests.conftest import assert_matches_sql, table_dir
 from tidewater.plans import members, order_tables
 from tidewater.sinks.archive import export_zip_csv, read_zip_csv, repack_csv_parts
-from tidewater.sinks.tables import append_table, drop_partition, overwrite_table, reload_partition, scan_table
+from tidewater.sinks.tables import append_table, drop_partition, overwrite_table, reload_partition
+from tidewater.sources.catalog import scan_table
 
 CASES = [
     (order_tables.overwrite_partitioned_orders, order_tables.OVERWRITE_PARTITIONED_ORDERS_SQL),
