@@ -12,7 +12,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tidewater.operators.ordering import top_n
-from tidewater.session import read_table, scratch_dir, stage
+from tidewater.session import read_table, scratch_dir, spread, stage
 from tidewater.streaming.changes import (
     ENVELOPE_COLUMNS,
     POSITION,
@@ -41,6 +41,13 @@ def change_log(spark: SparkSession, folder: str) -> DataFrame:
     return read_table(spark, folder, "change_events").select(*ENVELOPE_COLUMNS)
 
 
+def row_events(spark: SparkSession, folder: str) -> DataFrame:
+    """Row events of the log (statements and bookkeeping dropped at the scan),
+    spread over the cores by position before their images are parsed."""
+    ev = change_log(spark, folder).where(F.col("event_type").isin(*ROW_EVENTS)).drop("statement")
+    return spread(ev, *POSITION)
+
+
 def change_stream(spark: SparkSession, folder: str, max_files_per_trigger: int | None = None) -> DataFrame:
     """The change log read as a stream from ``<folder>/change_events*.parquet``."""
     return read_changes(spark, folder, "parquet", "change_events*.parquet", max_files_per_trigger)
@@ -78,8 +85,7 @@ def classified_changes(spark: SparkSession, folder: str) -> DataFrame:
 
 def decode_account_images(spark: SparkSession, folder: str) -> DataFrame:
     """Account row events as typed columns: the after image, or the before image of a delete."""
-    ev = only_table(change_log(spark, folder), *ACCOUNT).where(F.col("event_type").isin(*ROW_EVENTS))
-    ev = classify_changes(ev)
+    ev = classify_changes(only_table(row_events(spark, folder), *ACCOUNT))
     image = F.when(F.col("event_type") == "delete_rows", F.col("before")).otherwise(F.col("after"))
     return ev.select(*POSITION, "kind", *decode_image(image, ACCOUNT_IMAGE))
 
@@ -89,13 +95,13 @@ def decode_account_images(spark: SparkSession, folder: str) -> DataFrame:
 
 def compact_change_log(spark: SparkSession, folder: str) -> DataFrame:
     """The latest event per (db, table, id), deletes kept as tombstones."""
-    latest = latest_touch(row_touches(change_log(spark, folder)), ["db", "table", "id"])
+    latest = latest_touch(row_touches(row_events(spark, folder)), ["db", "table", "id"])
     return latest.select("db", "table", "id", *POSITION, "deleted", "image")
 
 
 def stock_levels(spark: SparkSession, folder: str) -> DataFrame:
     """Current rows of table shop.stock after every change, from an empty start."""
-    touches = row_touches(only_table(change_log(spark, folder), *STOCK)).drop("db", "table")
+    touches = row_touches(only_table(row_events(spark, folder), *STOCK)).drop("db", "table")
     latest = latest_touch(touches, ["id"]).where(~F.col("deleted"))
     return latest.select(*decode_image(F.col("image"), STOCK_IMAGE))
 
@@ -116,13 +122,13 @@ def account_state(snapshot: DataFrame, events: DataFrame) -> DataFrame:
 
 def account_state_as_of(spark: SparkSession, folder: str, log_index: int = 6, log_offset: int = 0) -> DataFrame:
     """The account table as it stood just before log position (6, 0)."""
-    events = before_position(change_log(spark, folder), log_index, log_offset)
+    events = before_position(row_events(spark, folder), log_index, log_offset)
     return account_state(read_table(spark, folder, "account_snapshot"), events)
 
 
 def hottest_changed_keys(spark: SparkSession, folder: str, n: int = 10) -> DataFrame:
     """The ten table rows changed most often (distinct log positions per row)."""
-    ev = change_log(spark, folder).where(F.col("event_type").isin(*ROW_EVENTS))
+    ev = row_events(spark, folder)
     key_id = F.when(F.col("after").isNull(), image_id(F.col("before"))).otherwise(image_id(F.col("after")))
     per_position = ev.select("db", "table", key_id.alias("id"), *POSITION).distinct()
     counts = per_position.groupBy("db", "table", "id").agg(F.count(F.lit(1)).alias("changes"))
@@ -144,7 +150,7 @@ def account_id_lineage(spark: SparkSession, folder: str) -> DataFrame:
     aggregate), and moves or ends them.  Rounds repeat until no lineage moves;
     each round's state is staged to cut the lineage of the plan.
     """
-    ev = only_table(change_log(spark, folder), *ACCOUNT)
+    ev = only_table(row_events(spark, folder), *ACCOUNT)
     bid, aid = image_id(F.col("before")), image_id(F.col("after"))
     et = F.col("event_type")
     moves = (

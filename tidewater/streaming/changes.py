@@ -103,8 +103,8 @@ def classify_changes(df: DataFrame) -> DataFrame:
 
 
 def image_id(image: Column) -> Column:
-    """The ``id`` of a JSON row image, or null."""
-    return F.get_json_object(image, "$.id").try_cast("bigint")
+    """The ``id`` of a JSON row image, or null (a streaming parse that reads one field)."""
+    return F.from_json(image, "id bigint").getField("id")
 
 
 def decode_image(image: Column, schema: str, millis_fields: Sequence[str] = ("updated_at",)) -> list[Column]:
@@ -127,20 +127,24 @@ def row_touches(df: DataFrame, keys: Sequence[str] = ("db", "table")) -> DataFra
     the before image's id; an update that changes the id also removes the
     before id.  Statement and bookkeeping events touch nothing.
     """
-    et = F.col("event_type")
-    before_id, after_id = image_id(F.col("before")), image_id(F.col("after"))
+    ids = df.where(F.col("event_type").isin(*ROW_EVENTS)).select(
+        *keys,
+        *POSITION,
+        "event_type",
+        "after",
+        image_id(F.col("before")).alias("_bid"),
+        image_id(F.col("after")).alias("_aid"),
+    )
+    et, bid, aid = F.col("event_type"), F.col("_bid"), F.col("_aid")
     upsert = F.when(
-        et.isin("write_rows", "update_rows") & after_id.isNotNull(),
-        F.struct(after_id.alias("id"), F.lit(False).alias("deleted"), F.col("after").alias("image")),
+        et.isin("write_rows", "update_rows") & aid.isNotNull(),
+        F.struct(aid.alias("id"), F.lit(False).alias("deleted"), F.col("after").alias("image")),
     )
     removal = F.when(
-        before_id.isNotNull()
-        & ((et == F.lit("delete_rows")) | ((et == F.lit("update_rows")) & ~before_id.eqNullSafe(after_id))),
-        F.struct(before_id.alias("id"), F.lit(True).alias("deleted"), F.lit(None).cast("string").alias("image")),
-    )
-    rows = df.where(et.isin(*ROW_EVENTS)).select(
-        *keys, *POSITION, F.filter(F.array(upsert, removal), lambda t: t.isNotNull()).alias("_t")
+        bid.isNotNull() & ((et == F.lit("delete_rows")) | ((et == F.lit("update_rows")) & ~bid.eqNullSafe(aid))),
+        F.struct(bid.alias("id"), F.lit(True).alias("deleted"), F.lit(None).cast("string").alias("image")),
     )
+    rows = ids.select(*keys, *POSITION, F.filter(F.array(upsert, removal), lambda t: t.isNotNull()).alias("_t"))
     return rows.select(*keys, *POSITION, F.inline("_t"))
 
 
