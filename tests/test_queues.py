@@ -51,3 +51,18 @@ def test_capacity_report_on_literal_rows(spark, scratch):
     assert set(rows) == {"etl", "ads", "idle"}
     reasons = {(r.name, r.reason) for r in queues.settings_quarantine(spark, scratch).collect()}
     assert reasons == {("etl.night.capacity", "too_many_parts"), ("nodot", "no_dot"), ("etl.", "no_dot"), (None, "null_name")}
+
+
+def test_capacity_report_file_is_one_sorted_gb2312_file(spark, scratch):
+    import glob
+
+    folder = table_dir("sf0.01")
+    queues.write_capacity_report(spark, folder, f"{scratch}/report")
+    files = glob.glob(f"{scratch}/report/part-*.csv")
+    assert len(files) == 1
+    text = open(files[0], "rb").read().decode("gb2312")
+    lines = text.splitlines()
+    assert lines[0].split(",") == list(queues.REPORT_LABELS.values())
+    prios = [float(x.split(",")[3]) if x.split(",")[3] else float("-inf") for x in lines[1:]]
+    assert prios == sorted(prios, reverse=True)
+    assert len(lines) - 1 == queues.capacity_report(spark, folder).count()

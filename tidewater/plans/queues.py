@@ -267,3 +267,13 @@ select queue as "queueName(队列名)", max(capacity) as "capacity(默认容量%
   coalesce(string_agg(distinct busname, '|' order by busname), '') as "busNames(业务组)"
 from w left join o on w.queue = o.canonical_queue group by queue
 """
+
+
+def write_capacity_report(spark: SparkSession, folder: str, path: str, encoding: str = "GB2312") -> None:
+    """Write the capacity report as one CSV file sorted by priority (highest first),
+    ties by queue name, in ``encoding``.  The report holds one row per queue."""
+    from tidewater.sinks.csvfiles import write_csv_report
+
+    report = capacity_report(spark, folder)
+    prio, queue = REPORT_LABELS["priority"], REPORT_LABELS["queue"]
+    write_csv_report(report, path, [F.col(f"`{prio}`").desc(), F.col(f"`{queue}`").asc()], encoding)
