@@ -161,13 +161,12 @@ def workday_calendar(
     spark: SparkSession, folder: str, first_year: int = FIRST_YEAR, last_year: int = LAST_YEAR
 ) -> DataFrame:
     """Every date of the range marked holiday, makeup, weekend or weekday."""
-    start = F.make_date(F.lit(first_year), F.lit(1), F.lit(1))
-    n_days = spark.range(1).select(
-        F.datediff(F.make_date(F.lit(last_year), F.lit(12), F.lit(31)), start).alias("n")
-    )
-    days = n_days.select(F.explode(F.sequence(F.lit(0), F.col("n"))).alias("i")).select(
-        F.date_format(F.date_add(start, F.col("i")), "yyyy-MM-dd").alias("dt")
-    )
+    import datetime as dt
+
+    first = dt.date(first_year, 1, 1)
+    n_days = max(0, (dt.date(last_year, 12, 31) - first).days + 1)
+    start = F.lit(first.isoformat()).cast("date")
+    days = spark.range(n_days).select(F.date_format(F.date_add(start, F.col("id").cast("int")), "yyyy-MM-dd").alias("dt"))
     fresh = fresh_rows(spark, folder).select("dt", "dt_type", "festival_name")
     j = days.join(fresh, "dt", "left")
     dow = F.dayofweek(F.to_date("dt"))

@@ -131,7 +131,10 @@ def queues_without_owner(spark: SparkSession, folder: str) -> DataFrame:
 def capacity_report_rows(spark: SparkSession, folder: str) -> DataFrame:
     """One row per queue: capacity, maximum capacity, priority and owning groups."""
     wide = pivot_queue_settings(spark, folder)
-    owners = canonical_owner_queues(spark, folder).select("busname", "canonical_queue")
+    # Distinct (group, queue) pairs: the report needs each group once per queue,
+    # and de-duplicating first keeps a queue listed by millions of documents
+    # from skewing the join.
+    owners = canonical_owner_queues(spark, folder).select("busname", "canonical_queue").distinct()
     joined = wide.join(owners, wide["queue"] == owners["canonical_queue"], "left")
     return joined.groupBy("queue").agg(
         F.max("capacity").alias("capacity"),
@@ -153,7 +156,13 @@ def queue_report_stage_counts(spark: SparkSession, folder: str) -> DataFrame:
     queues = kept.select("queue").distinct()
     entries = explode_records(owner_docs(spark, folder), "busqueues")
     owners = canonical_owner_queues(spark, folder)
-    joined = queues.join(owners, queues["queue"] == owners["canonical_queue"], "left")
+    # Rows of the left join of queues with kept entries, counted without
+    # building it: each queue contributes its matching entries, or one row.
+    per_queue = owners.groupBy("canonical_queue").agg(F.count(F.lit(1)).alias("_n"))
+    matched = queues.join(per_queue, queues["queue"] == per_queue["canonical_queue"], "left")
+    joined_rows = matched.agg(F.sum(F.coalesce(F.col("_n"), F.lit(1))).alias("rows")).select(
+        F.lit("joined_rows").alias("stage"), F.coalesce(F.col("rows"), F.lit(0)).cast("bigint").alias("rows")
+    )
     return stage_counts(
         {
             "settings_rows": raw,
@@ -161,10 +170,9 @@ def queue_report_stage_counts(spark: SparkSession, folder: str) -> DataFrame:
             "queues": queues,
             "owner_entries": entries,
             "owner_entries_kept": owners,
-            "joined_rows": joined,
             "report_rows": queues,
         }
-    )
+    ).unionByName(joined_rows)
 
 
 def settings_quarantine(spark: SparkSession, folder: str) -> DataFrame:
