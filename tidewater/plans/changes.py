@@ -62,7 +62,7 @@ def account_images(snapshot: DataFrame) -> DataFrame:
 
 
 def decode_accounts(rows: DataFrame) -> DataFrame:
-    return rows.select(*decode_image(F.col("image"), ACCOUNT_IMAGE))
+    return decode_image(rows, F.col("image"), ACCOUNT_IMAGE)
 
 
 # ---------------------------------------------------------------- selections
@@ -87,7 +87,7 @@ def decode_account_images(spark: SparkSession, folder: str) -> DataFrame:
     """Account row events as typed columns: the after image, or the before image of a delete."""
     ev = classify_changes(only_table(row_events(spark, folder), *ACCOUNT))
     image = F.when(F.col("event_type") == "delete_rows", F.col("before")).otherwise(F.col("after"))
-    return ev.select(*POSITION, "kind", *decode_image(image, ACCOUNT_IMAGE))
+    return decode_image(ev, image, ACCOUNT_IMAGE, keep=[*POSITION, "kind"])
 
 
 # ------------------------------------------------------- batch replay of state
@@ -103,7 +103,7 @@ def stock_levels(spark: SparkSession, folder: str) -> DataFrame:
     """Current rows of table shop.stock after every change, from an empty start."""
     touches = row_touches(only_table(row_events(spark, folder), *STOCK)).drop("db", "table")
     latest = latest_touch(touches, ["id"]).where(~F.col("deleted"))
-    return latest.select(*decode_image(F.col("image"), STOCK_IMAGE))
+    return decode_image(latest, F.col("image"), STOCK_IMAGE)
 
 
 def account_state(snapshot: DataFrame, events: DataFrame) -> DataFrame:

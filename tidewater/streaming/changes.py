@@ -107,17 +107,25 @@ def image_id(image: Column) -> Column:
     return F.from_json(image, "id bigint").getField("id")
 
 
-def decode_image(image: Column, schema: str, millis_fields: Sequence[str] = ("updated_at",)) -> list[Column]:
-    """Typed columns of a JSON row image; epoch-millisecond fields become UTC timestamps.
-
-    Fields named in ``millis_fields`` must be declared ``bigint`` in ``schema``.
-    """
-    parsed = F.from_json(image, schema)
+def decode_image(
+    df: DataFrame,
+    image: Column,
+    schema: str,
+    keep: Sequence[str] = (),
+    millis_fields: Sequence[str] = ("updated_at",),
+) -> DataFrame:
+    """Typed columns of a JSON row image (parsed once); epoch-millisecond fields
+    become UTC timestamps.  Fields named in ``millis_fields`` must be declared
+    ``bigint`` in ``schema``.  ``keep`` columns come first."""
     names = [f.strip().split(" ")[0] for f in schema.split(",")]
-    return [
-        (epoch_millis_to_timestamp(parsed.getField(n)) if n in millis_fields else parsed.getField(n)).alias(n)
-        for n in names
-    ]
+    parsed = df.select(*keep, F.from_json(image, schema).alias("_img"))
+    return parsed.select(
+        *keep,
+        *[
+            (epoch_millis_to_timestamp(F.col(f"_img.{n}")) if n in millis_fields else F.col(f"_img.{n}")).alias(n)
+            for n in names
+        ],
+    )
 
 
 def row_touches(df: DataFrame, keys: Sequence[str] = ("db", "table")) -> DataFrame:
@@ -145,7 +153,9 @@ def row_touches(df: DataFrame, keys: Sequence[str] = ("db", "table")) -> DataFra
         F.struct(bid.alias("id"), F.lit(True).alias("deleted"), F.lit(None).cast("string").alias("image")),
     )
     rows = ids.select(*keys, *POSITION, F.filter(F.array(upsert, removal), lambda t: t.isNotNull()).alias("_t"))
-    return rows.select(*keys, *POSITION, F.inline("_t"))
+    # inline_outer plus a null filter: a plain inline would make the optimizer
+    # add a "non-empty array" filter that re-parses both images before the shuffle.
+    return rows.select(*keys, *POSITION, F.inline_outer("_t")).where(F.col("id").isNotNull())
 
 
 def latest_touch(touches: DataFrame, keys: Sequence[str]) -> DataFrame:
