@@ -1,4 +1,4 @@
-"""Shared fixtures: a local Spark session and a DuckDB oracle over the same tables."""
+"""Shared fixtures: a local Spark session and DuckDB statements over the same tables."""
 
 from __future__ import annotations
 

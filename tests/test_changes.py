@@ -25,7 +25,7 @@ CASES = [
 
 @pytest.mark.parametrize("data", ["sf0.01", "odd"])
 @pytest.mark.parametrize("job,sql", CASES, ids=[c[0].__name__ for c in CASES])
-def test_matches_oracle(spark, job, sql, data):
+def test_matches_duckdb(spark, job, sql, data):
     folder = table_dir(data)
     assert_matches_sql(job(spark, folder), folder, sql, TABLES)
 
@@ -49,7 +49,7 @@ def _json_rows(rows, image_at):
     ],
     ids=["compact_change_log", "route_change_tables"],
 )
-def test_image_results_match_oracle(spark, job, sql, image_at, data):
+def test_image_results_match_duckdb(spark, job, sql, image_at, data):
     folder = table_dir(data)
     _, expected = duck_rows(folder, sql, TABLES)
     got = [tuple(r) for r in job(spark, folder).collect()]

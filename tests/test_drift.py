@@ -17,7 +17,7 @@ CASES = [
 
 @pytest.mark.parametrize("data", ["sf0.01", "odd"])
 @pytest.mark.parametrize("job,sql", CASES, ids=[c[0].__name__ for c in CASES])
-def test_matches_oracle(spark, job, sql, data):
+def test_matches_duckdb(spark, job, sql, data):
     folder = table_dir(data)
     assert_matches_sql(job(spark, folder), folder, sql, TABLES)
 

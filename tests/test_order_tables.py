@@ -21,7 +21,7 @@ CASES = [
 
 
 @pytest.mark.parametrize("job,sql", CASES, ids=[c[0].__name__ for c in CASES])
-def test_matches_oracle(spark, job, sql):
+def test_matches_duckdb(spark, job, sql):
     folder = table_dir("sf0.01")
     assert_matches_sql(job(spark, folder), folder, sql, ["order_lines"])
 
@@ -121,7 +121,7 @@ def test_repack_merges_parts_in_name_order(spark, scratch):
     assert sorted(os.listdir(src)) == ["_SUCCESS", "part-00000.csv", "part-00001.csv", "part-00002.csv"]
 
 
-def test_member_exports_match_oracle(spark):
+def test_member_exports_match_duckdb(spark):
     folder = table_dir("sf0.01")
     tables = ["member_cells", "shops", "dict_codes"]
     assert_matches_sql(members.member_export(spark, folder), folder, members.MEMBER_EXPORT_SQL, tables)

@@ -10,6 +10,7 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql.window import Window
 
 from tidewater.operators.ordering import top_n
 from tidewater.session import read_table, scratch_dir, spread, stage
@@ -141,31 +142,61 @@ def hottest_changed_keys(spark: SparkSession, folder: str, n: int = 10) -> DataF
     return top_n(counts, order, n).select("rank", "db", "table", "id", "changes")
 
 
+def next_move(active: DataFrame, moves: DataFrame) -> DataFrame:
+    """For each active lineage, the first move of the id it holds after its position.
+
+    An as-of lookup without a range join: lineage probes and the moves of the
+    ids they hold are put in one frame partitioned by id and ordered by
+    position descending, and a running ``last(ignorenulls)`` over the rows
+    before each probe finds the nearest later move.  Each row is read once;
+    no (lineage, move) pairs are formed.
+    """
+    held = active.select(F.col("current_id").alias("from_id")).distinct()
+    candidates = moves.join(held, "from_id", "left_semi")
+    probes = active.select(
+        F.col("current_id").alias("_id"), "pos", "snapshot_id", F.lit(None).cast(moves.schema["mv"].dataType).alias("mv")
+    )
+    rows = candidates.select(
+        F.col("from_id").alias("_id"), "pos", F.lit(None).cast("bigint").alias("snapshot_id"), "mv"
+    ).unionByName(probes)
+    w = Window.partitionBy("_id").orderBy(F.col("pos").desc()).rowsBetween(Window.unboundedPreceding, -1)
+    found = rows.withColumn("_n", F.last("mv", ignorenulls=True).over(w))
+    return found.where(F.col("snapshot_id").isNotNull()).select("snapshot_id", "_n")
+
+
 def account_id_lineage(spark: SparkSession, folder: str) -> DataFrame:
     """Each snapshot account followed through id-changing updates to its current id.
 
-    Iterative frontier expansion: each round joins the unfinished lineages
-    with the id-changing updates and deletes of the id they hold, takes the
-    first such event after their current position (a partial ``min_by``
-    aggregate), and moves or ends them.  Rounds repeat until no lineage moves;
-    each round's state is staged to cut the lineage of the plan.
+    Rounds of as-of lookups (``next_move``): every unfinished lineage takes
+    the first id-changing update or delete of the id it holds after its
+    current position, and moves or ends.  Rounds repeat until no lineage
+    moves; each round's state is staged to cut the plan's lineage.
     """
     ev = only_table(row_events(spark, folder), *ACCOUNT)
     bid, aid = image_id(F.col("before")), image_id(F.col("after"))
     et = F.col("event_type")
     moves = (
-        ev.where(((et == "update_rows") & bid.isNotNull() & ~bid.eqNullSafe(aid)) | ((et == "delete_rows") & bid.isNotNull()))
+        ev.select(et.alias("et"), bid.alias("from_id"), aid.alias("to_id"), F.struct(*POSITION).alias("pos"))
+        .where(
+            F.col("from_id").isNotNull()
+            & ((F.col("et") == "delete_rows") | ((F.col("et") == "update_rows") & ~F.col("from_id").eqNullSafe(F.col("to_id"))))
+        )
         .select(
-            bid.alias("from_id"),
-            F.when(et == "update_rows", aid).alias("to_id"),
-            (et == "delete_rows").alias("ends"),
-            F.struct(*POSITION).alias("pos"),
+            "from_id",
+            "pos",
+            F.struct(
+                F.when(F.col("et") == "update_rows", F.col("to_id")).alias("to_id"),
+                (F.col("et") == "delete_rows").alias("ends"),
+                F.col("pos").alias("pos"),
+            ).alias("mv"),
         )
         .distinct()
     )
     moves = stage(moves)
-    start = F.struct(F.lit(-1).cast("bigint"), F.lit(-1).cast("bigint"), F.lit(-1)).cast(
-        "struct<log_index:bigint,log_offset:bigint,row_index:int>"
+    start = F.struct(
+        F.lit(-1).cast("bigint").alias("log_index"),
+        F.lit(-1).cast("bigint").alias("log_offset"),
+        F.lit(-1).alias("row_index"),
     )
     state = read_table(spark, folder, "account_snapshot").select(
         F.col("id").alias("snapshot_id"),
@@ -177,12 +208,7 @@ def account_id_lineage(spark: SparkSession, folder: str) -> DataFrame:
     state = stage(state)
     while True:
         active = state.where(~F.col("done"))
-        nxt = (
-            active.join(moves, (moves["from_id"] == active["current_id"]) & (moves["pos"] > active["pos"]))
-            .groupBy("snapshot_id")
-            .agg(F.min_by(F.struct(moves["to_id"], moves["ends"], moves["pos"]), moves["pos"]).alias("_n"))
-        )
-        stepped = active.join(nxt, "snapshot_id", "left").select(
+        stepped = active.join(next_move(active, moves), "snapshot_id", "left").select(
             "snapshot_id",
             F.when(F.col("_n").isNull(), F.col("current_id"))
             .when(F.col("_n.ends"), F.lit(None).cast("bigint"))
