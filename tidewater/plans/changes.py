@@ -205,9 +205,9 @@ def account_id_lineage(spark: SparkSession, folder: str) -> DataFrame:
         F.lit(0).alias("hops"),
         F.lit(False).alias("done"),
     )
-    state = stage(state)
+    finished = []
+    active = state
     while True:
-        active = state.where(~F.col("done"))
         stepped = active.join(next_move(active, moves), "snapshot_id", "left").select(
             "snapshot_id",
             F.when(F.col("_n").isNull(), F.col("current_id"))
@@ -218,10 +218,16 @@ def account_id_lineage(spark: SparkSession, folder: str) -> DataFrame:
             (F.col("hops") + F.when(F.col("_n").isNotNull() & ~F.col("_n.ends"), 1).otherwise(0)).alias("hops"),
             (F.col("_n").isNull() | F.col("_n.ends")).alias("done"),
         )
-        state = stage(state.where(F.col("done")).unionByName(stepped))
-        if state.where(~F.col("done")).isEmpty():
+        # Only this round's rows are staged; finished lineages are set aside.
+        stepped = stage(stepped)
+        finished.append(stepped.where(F.col("done")))
+        active = stepped.where(~F.col("done"))
+        if active.isEmpty():
             break
-    return state.select("snapshot_id", "current_id", F.col("hops").cast("int").alias("hops"))
+    out = finished[0]
+    for f in finished[1:]:
+        out = out.unionByName(f)
+    return out.select("snapshot_id", "current_id", F.col("hops").cast("int").alias("hops"))
 
 
 # ------------------------------------------------------------------ streams

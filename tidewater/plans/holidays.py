@@ -57,7 +57,7 @@ def unpack_responses(resp: DataFrame) -> DataFrame:
         "year", "month", "fetched_at", "_code", "_text", F.from_json("_text", _HOLIDAY_SCHEMA).alias("_hol")
     )
     usable = with_list.where(
-        (F.trim(F.col("_code")) == F.lit("0")) & (F.col("_text").isNull() | F.col("_hol").isNotNull())
+        (F.col("_code") == F.lit("0")) & (F.col("_text").isNull() | F.col("_hol").isNotNull())
     )
     holidays = usable.select("year", "month", "fetched_at", F.posexplode("_hol").alias("holiday_pos", "_h"))
     entries = holidays.select(
@@ -68,7 +68,7 @@ def unpack_responses(resp: DataFrame) -> DataFrame:
         F.col("_h.name").alias("_name"),
         F.posexplode("_h.list").alias("list_pos", "_e"),
     )
-    status = F.trim(F.col("_e.status"))
+    status = F.col("_e.status")
     dt_type = F.when(status == F.lit("1"), F.lit(1)).when(status == F.lit("2"), F.lit(2))
     out = entries.select(
         "year",
@@ -76,7 +76,7 @@ def unpack_responses(resp: DataFrame) -> DataFrame:
         "fetched_at",
         F.col("holiday_pos").cast("int").alias("holiday_pos"),
         F.col("list_pos").cast("int").alias("list_pos"),
-        normalize_date(F.trim(F.col("_e.date"))).alias("dt"),
+        normalize_date(F.col("_e.date")).alias("dt"),
         dt_type.alias("dt_type"),
         F.when(dt_type == 2, F.concat(F.col("_name"), F.lit(MAKEUP_SUFFIX))).otherwise(F.col("_name")).alias(
             "festival_name"
@@ -236,8 +236,8 @@ hs as (select year, month, fetched_at, unnest(hol) as hh, generate_subscripts(ho
 es as (select year, month, fetched_at, holiday_pos, hh.name as name, unnest(hh.list) as e,
          generate_subscripts(hh.list, 1) - 1 as list_pos from hs),
 v as (select year, month, fetched_at, holiday_pos::int as holiday_pos, list_pos::int as list_pos,
-        strftime(try_strptime(trim(e.date), '%Y-%m-%d'), '%Y-%m-%d') as dt,
-        case trim(e.status) when '1' then 1 when '2' then 2 end as dt_type, name from es)
+        strftime(try_strptime(e.date, '%Y-%m-%d'), '%Y-%m-%d') as dt,
+        case e.status when '1' then 1 when '2' then 2 end as dt_type, name from es)
 select year, month, fetched_at, holiday_pos, list_pos, dt, dt_type,
   case when dt_type = 2 then name || '-补班' else name end as festival_name
 from v where dt is not null and dt_type is not null
