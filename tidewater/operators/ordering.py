@@ -28,9 +28,12 @@ def number_rows(df: DataFrame, order: Sequence[Column], pos_col: str = "pos") ->
     The sorted data is range-partitioned by Spark and staged once so the
     partition boundaries stay fixed; only one count per partition is
     collected to compute offsets, and each row's position is its partition
-    offset plus its index inside the partition.
+    offset plus its index inside the partition.  Rows equal in every sort key
+    get a per-row tiebreaker after the keys, so even a run of identical rows
+    holding a large share of the data is split across range partitions.
     """
-    sorted_df = stage(df.orderBy(*order))
+    tied = df.withColumn("_tie", F.monotonically_increasing_id())
+    sorted_df = stage(tied.orderBy(*order, F.col("_tie")).drop("_tie"))
     spark = df.sparkSession
     tagged = sorted_df.select(
         "*",
