@@ -15,6 +15,7 @@ CASES = [
     (queues.queue_report_stage_counts, queues.QUEUE_REPORT_STAGE_COUNTS_SQL),
     (queues.settings_quarantine, queues.SETTINGS_QUARANTINE_SQL),
     (queues.capacity_report, queues.CAPACITY_REPORT_SQL),
+    (queues.capacity_report_file, queues.CAPACITY_REPORT_FILE_SQL),
 ]
 
 

@@ -18,7 +18,7 @@ from tidewater.functions.codes import strip_tokens
 from tidewater.operators.aggregates import concat_distinct, exact_sum, stage_counts
 from tidewater.operators.ordering import top_n
 from tidewater.operators.reshape import dotted_parts, drop_sentinel, explode_records, parse_dotted_keys, relabel_columns
-from tidewater.session import read_table
+from tidewater.session import read_table, stage
 
 # Setting attributes the report uses.
 REPORT_ATTRIBUTES = ("capacity", "maximum-capacity", "priority")
@@ -285,3 +285,27 @@ def write_capacity_report(spark: SparkSession, folder: str, path: str, encoding:
     report = capacity_report(spark, folder)
     prio, queue = REPORT_LABELS["priority"], REPORT_LABELS["queue"]
     write_csv_report(report, path, [F.col(f"`{prio}`").desc(), F.col(f"`{queue}`").asc()], encoding)
+
+
+def capacity_report_file(spark: SparkSession, folder: str) -> DataFrame:
+    """Write the capacity report file (one GB2312 CSV) and read it back with its labels.
+
+    An owner list that is empty in the report reads back as an empty string.
+    """
+    from tidewater.session import scratch_dir, session_conf
+    from tidewater.sinks.csvfiles import LEGACY_CHARSETS
+
+    path = f"{scratch_dir(spark, 'capacity-report')}/report"
+    write_capacity_report(spark, folder, path)
+    schema = ", ".join(
+        f"`{label}` {'string' if key in ('queue', 'busnames') else 'double'}" for key, label in REPORT_LABELS.items()
+    )
+    with session_conf(spark, LEGACY_CHARSETS):
+        rows = spark.read.schema(schema).option("header", "true").option("encoding", "GB2312").option(
+            "escape", '"'
+        ).csv(path)
+        owners = REPORT_LABELS["busnames"]
+        # The file is small (one row per queue); read it now, while the charset setting is on.
+        return stage(rows.withColumn(owners, F.coalesce(F.col(f"`{owners}`"), F.lit(""))))
+
+CAPACITY_REPORT_FILE_SQL = CAPACITY_REPORT_SQL
