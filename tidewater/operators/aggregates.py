@@ -62,16 +62,14 @@ def pivot_sum(
 ) -> DataFrame:
     """Long to wide: one row per key, one column per listed attribute value.
 
-    Repeated settings are summed, text values are read as doubles (non-numbers
-    are null) and a cell with no numeric value is null.  The attribute values
-    are passed in, so Spark needs no extra job to discover them.
+    Repeated settings are summed (exactly, in decimal), text values are read
+    as doubles (non-numbers are null) and a cell with no numeric value is
+    null.  The attribute values are passed in, so Spark needs no extra job to
+    discover them, and the pivot is one hash aggregation with a partial step.
     """
     names = dict(names or {})
     num = F.trim(F.col(value).cast("string")).try_cast("double")
-    aggs = [
-        F.sum(F.when(F.col(attribute) == F.lit(v), num)).alias(names.get(v, v))
-        for v in values
-    ]
+    aggs = [exact_sum(F.when(F.col(attribute) == F.lit(v), num)).alias(names.get(v, v)) for v in values]
     return df.groupBy(*keys).agg(*aggs)
 
 

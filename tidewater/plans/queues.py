@@ -15,7 +15,8 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tidewater.functions.codes import strip_tokens
-from tidewater.operators.aggregates import concat_distinct, exact_sum, stage_counts
+from tidewater.operators.aggregates import concat_distinct, pivot_sum, stage_counts
+from tidewater.operators.joins import join_on_canonical
 from tidewater.operators.ordering import top_n
 from tidewater.operators.reshape import dotted_parts, drop_sentinel, explode_records, parse_dotted_keys, relabel_columns
 from tidewater.session import read_table, stage
@@ -53,11 +54,8 @@ def _number(c):
 
 def pivot_settings(kept: DataFrame) -> DataFrame:
     """One row per queue; each attribute column is the exact sum of its numeric values."""
-    aggs = [
-        exact_sum(F.when(F.col("attribute") == F.lit(a), _number("value"))).alias(a.replace("-", "_"))
-        for a in REPORT_ATTRIBUTES
-    ]
-    return kept.groupBy("queue").agg(*aggs)
+    names = {a: a.replace("-", "_") for a in REPORT_ATTRIBUTES}
+    return pivot_sum(kept, ["queue"], "attribute", "value", REPORT_ATTRIBUTES, names)
 
 
 def alias_targets(aliases: DataFrame) -> DataFrame:
@@ -135,7 +133,7 @@ def capacity_report_rows(spark: SparkSession, folder: str) -> DataFrame:
     # and de-duplicating first keeps a queue listed by millions of documents
     # from skewing the join.
     owners = canonical_owner_queues(spark, folder).select("busname", "canonical_queue").distinct()
-    joined = wide.join(owners, wide["queue"] == owners["canonical_queue"], "left")
+    joined = join_on_canonical(wide, owners, "queue", owners["canonical_queue"])
     return joined.groupBy("queue").agg(
         F.max("capacity").alias("capacity"),
         F.max("maximum_capacity").alias("maximum_capacity"),
