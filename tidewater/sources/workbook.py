@@ -61,8 +61,11 @@ def _sheet_path(zf: zipfile.ZipFile, sheet: str | None) -> str:
     return target.lstrip("/") if target.startswith("/") else f"xl/{target}"
 
 
-def read_range(content: bytes, address: str) -> list[list[str | None]]:
-    """Rows of cell texts of one workbook, from the address's top-left cell on."""
+def read_range(content: bytes, address: str, max_rows: int | None = None) -> list[list[str | None]]:
+    """Rows of cell texts of one workbook, from the address's top-left cell on.
+
+    With ``max_rows`` the sheet is read only until that many rows are found.
+    """
     sheet, col0, row0 = parse_address(address)
     with zipfile.ZipFile(io.BytesIO(content)) as zf:
         shared = []
@@ -79,6 +82,8 @@ def read_range(content: bytes, address: str) -> list[list[str | None]]:
             for ch in m.group(1):
                 c = c * 26 + (ord(ch) - 64)
             c, r = c - 1, int(m.group(2)) - 1
+            if max_rows is not None and r >= row0 + max_rows:
+                break
             if r < row0 or c < col0:
                 el.clear()
                 continue
@@ -116,7 +121,7 @@ def scan_excel(
         for pdf in batches:
             out = []
             for p, content in zip(pdf["path"], pdf["content"]):
-                rows = read_range(content, data_address)
+                rows = read_range(content, data_address, max_rows=1)
                 out.append((p, [None if v is None else str(v) for v in rows[0]] if rows else []))
             yield pd.DataFrame(out, columns=["path", "header"])
 
