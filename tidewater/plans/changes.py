@@ -34,6 +34,10 @@ from tidewater.streaming.sinks import CSV_READ_OPTIONS, run_to_end, stop_after_f
 
 ACCOUNT_IMAGE = "id bigint, first_name string, level string, balance double, updated_at bigint"
 STOCK_IMAGE = "id bigint, sku string, qty bigint, updated_at bigint"
+# Log files taken per micro-batch: large enough to catch up quickly on a
+# backlog, small enough to bound one batch's work.
+FILES_PER_TRIGGER = 1000
+
 ACCOUNT = ("shop", "account")
 STOCK = ("shop", "stock")
 
@@ -233,12 +237,11 @@ def account_id_lineage(spark: SparkSession, folder: str) -> DataFrame:
 # ------------------------------------------------------------------ streams
 
 
-def read_change_events(spark: SparkSession, folder: str) -> DataFrame:
+def read_change_events(spark: SparkSession, folder: str, files_per_trigger: int = FILES_PER_TRIGGER) -> DataFrame:
     """The log read as a stream with its declared schema, appended to Parquet and read back."""
     base = scratch_dir(spark, "read-changes")
-    q = stream_to_sink(
-        change_stream(spark, folder), "parquet", f"{base}/out", f"{base}/checkpoint", {"availableNow": True}
-    )
+    stream = change_stream(spark, folder, files_per_trigger)
+    q = stream_to_sink(stream, "parquet", f"{base}/out", f"{base}/checkpoint", {"availableNow": True})
     run_to_end(q)
     return spark.read.parquet(f"{base}/out").select(*ENVELOPE_COLUMNS)
 
@@ -264,7 +267,7 @@ def read_change_csv(spark: SparkSession, path: str) -> DataFrame:
     return spark.read.schema(ENVELOPE).options(**CSV_READ_OPTIONS).csv(path)
 
 
-def change_events_to_csv(spark: SparkSession, folder: str) -> DataFrame:
+def change_events_to_csv(spark: SparkSession, folder: str, files_per_trigger: int = FILES_PER_TRIGGER) -> DataFrame:
     """Account and stock events of database shop from position (2, 0), as CSV files.
 
     Production runs use the default 3-second trigger; here the stream drains
@@ -272,25 +275,33 @@ def change_events_to_csv(spark: SparkSession, folder: str) -> DataFrame:
     """
     base = scratch_dir(spark, "changes-csv")
     q = tail_changes_to_csv(
-        spark, change_stream(spark, folder), f"{base}/out", f"{base}/checkpoint", (2, 0), "shop", "account|stock",
+        spark,
+        change_stream(spark, folder, files_per_trigger),
+        f"{base}/out",
+        f"{base}/checkpoint",
+        (2, 0),
+        "shop",
+        "account|stock",
         {"availableNow": True},
     )
     run_to_end(q)
     return read_change_csv(spark, f"{base}/out")
 
 
-def resume_change_stream(spark: SparkSession, folder: str) -> DataFrame:
+def resume_change_stream(spark: SparkSession, folder: str, files_per_trigger: int = FILES_PER_TRIGGER) -> DataFrame:
     """Copy the log to CSV, stopping after the first micro-batch and resuming from the checkpoint."""
     base = scratch_dir(spark, "resume")
     out, cp = f"{base}/out", f"{base}/checkpoint"
-    first = stream_to_sink(change_stream(spark, folder, 1), "csv", out, cp, {"processingTime": "1 second"})
+    first = stream_to_sink(
+        change_stream(spark, folder, files_per_trigger), "csv", out, cp, {"processingTime": "1 second"}
+    )
     stop_after_first_batch(first)
-    rest = stream_to_sink(change_stream(spark, folder, 1), "csv", out, cp, {"availableNow": True})
+    rest = stream_to_sink(change_stream(spark, folder, files_per_trigger), "csv", out, cp, {"availableNow": True})
     run_to_end(rest)
     return read_change_csv(spark, out)
 
 
-def change_volume_by_day(spark: SparkSession, folder: str) -> DataFrame:
+def change_volume_by_day(spark: SparkSession, folder: str, files_per_trigger: int = FILES_PER_TRIGGER) -> DataFrame:
     """Running count of distinct events per table, event type and UTC day.
 
     The stream drops repeated log positions (remembered in state across
@@ -300,7 +311,7 @@ def change_volume_by_day(spark: SparkSession, folder: str) -> DataFrame:
     from tidewater.functions.dates import epoch_millis_to_date
 
     base = scratch_dir(spark, "volume")
-    stream = change_stream(spark, folder).dropDuplicates(POSITION)
+    stream = change_stream(spark, folder, files_per_trigger).dropDuplicates(POSITION)
     counts = stream.groupBy("db", "table", "event_type", epoch_millis_to_date(F.col("ts_ms")).alias("day")).agg(
         F.count(F.lit(1)).alias("events")
     )
@@ -319,16 +330,17 @@ def change_volume_by_day(spark: SparkSession, folder: str) -> DataFrame:
     return spark.read.parquet(f"{base}/out").select("db", "table", "event_type", "day", "events")
 
 
-def _replicate(spark: SparkSession, folder: str, tables, seeds, restart: bool = False) -> DataFrame:
+def _replicate(spark: SparkSession, folder: str, tables, seeds, restart: bool, files_per_trigger: int) -> DataFrame:
     base = scratch_dir(spark, "replicas")
     paths = {t: f"{base}/{t[0]}/{t[1]}" for t in tables}
     for t, images in seeds.items():
         seed_replica(images, paths[t])
     cp = f"{base}/_checkpoint"
     if restart:
-        first = start_replication(change_stream(spark, folder, 1), paths, cp, trigger={"processingTime": "1 second"})
+        stream = change_stream(spark, folder, files_per_trigger)
+        first = start_replication(stream, paths, cp, trigger={"processingTime": "1 second"})
         stop_after_first_batch(first)
-    q = start_replication(change_stream(spark, folder, 1), paths, cp, trigger={"availableNow": True})
+    q = start_replication(change_stream(spark, folder, files_per_trigger), paths, cp, trigger={"availableNow": True})
     run_to_end(q)
     parts = [
         live_rows(spark, p).select(F.lit(db).alias("db"), F.lit(tb).alias("table"), "id", "image")
@@ -340,23 +352,23 @@ def _replicate(spark: SparkSession, folder: str, tables, seeds, restart: bool =
     return out
 
 
-def apply_account_changes(spark: SparkSession, folder: str) -> DataFrame:
+def apply_account_changes(spark: SparkSession, folder: str, files_per_trigger: int = FILES_PER_TRIGGER) -> DataFrame:
     """The account replica after streaming every change onto the snapshot."""
     snapshot = read_table(spark, folder, "account_snapshot")
-    rows = _replicate(spark, folder, [ACCOUNT], {ACCOUNT: account_images(snapshot)})
+    rows = _replicate(spark, folder, [ACCOUNT], {ACCOUNT: account_images(snapshot)}, False, files_per_trigger)
     return decode_accounts(rows)
 
 
-def route_change_tables(spark: SparkSession, folder: str) -> DataFrame:
+def route_change_tables(spark: SparkSession, folder: str, files_per_trigger: int = FILES_PER_TRIGGER) -> DataFrame:
     """Replicas of shop.account, shop.stock and shop_test.account, each from empty."""
-    return _replicate(spark, folder, [ACCOUNT, STOCK, ("shop_test", "account")], {})
+    return _replicate(spark, folder, [ACCOUNT, STOCK, ("shop_test", "account")], {}, False, files_per_trigger)
 
 
-def replicate_change_tables(spark: SparkSession, folder: str) -> DataFrame:
+def replicate_change_tables(spark: SparkSession, folder: str, files_per_trigger: int = FILES_PER_TRIGGER) -> DataFrame:
     """shop.account seeded from the snapshot and shop.stock from empty, then kept
     current by the change stream, stopped after one batch and resumed."""
     snapshot = read_table(spark, folder, "account_snapshot")
-    return _replicate(spark, folder, [ACCOUNT, STOCK], {ACCOUNT: account_images(snapshot)}, restart=True)
+    return _replicate(spark, folder, [ACCOUNT, STOCK], {ACCOUNT: account_images(snapshot)}, True, files_per_trigger)
 
 
 def snapshot_load(source: DataFrame, path: str, key: str = "id", n: int = 8) -> None:
