@@ -502,3 +502,25 @@ where (log_index > 2 or (log_index = 2 and log_offset >= 0))
 """
 
 ACCOUNT_SNAPSHOT_LOAD_SQL = "select id, first_name, level, balance, updated_at from account_snapshot"
+
+
+# Jobs of this module that take (spark, folder) and return a result.
+JOBS = (
+    "changes_from_start",
+    "filter_account_tables",
+    "classified_changes",
+    "decode_account_images",
+    "compact_change_log",
+    "stock_levels",
+    "account_state_as_of",
+    "hottest_changed_keys",
+    "account_id_lineage",
+    "read_change_events",
+    "change_events_to_csv",
+    "resume_change_stream",
+    "change_volume_by_day",
+    "apply_account_changes",
+    "route_change_tables",
+    "replicate_change_tables",
+    "account_snapshot_load",
+)

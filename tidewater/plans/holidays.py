@@ -289,3 +289,15 @@ select * from f
 union all
 select dt, add_time, dt_type, festival_name from holiday_dates where dt not in (select dt from f)
 """
+
+
+# Jobs of this module that take (spark, folder) and return a result.
+JOBS = (
+    "unpack_holiday_responses",
+    "first_holiday_per_date",
+    "holiday_date_conflicts",
+    "holiday_days_per_month",
+    "failed_holiday_months",
+    "workday_calendar",
+    "holiday_dimension_rows",
+)

@@ -138,3 +138,13 @@ select row_number() over (order by price desc nulls last, orderid asc nulls firs
        barnd, type, orderid, price
 from order_lines
 """
+
+
+# Jobs of this module that take (spark, folder) and return a result.
+JOBS = (
+    "brand_order_value",
+    "brand_type_order_value",
+    "brand_value_comparison",
+    "brand_type_share",
+    "sorted_orders",
+)

@@ -307,3 +307,19 @@ def capacity_report_file(spark: SparkSession, folder: str) -> DataFrame:
         return stage(rows.withColumn(owners, F.coalesce(F.col(f"`{owners}`"), F.lit(""))))
 
 CAPACITY_REPORT_FILE_SQL = CAPACITY_REPORT_SQL
+
+
+# Jobs of this module that take (spark, folder) and return a result.
+JOBS = (
+    "parse_setting_names",
+    "pivot_queue_settings",
+    "canonical_owner_queues",
+    "queue_owner_list",
+    "business_group_queues",
+    "top_priority_queues",
+    "queues_without_owner",
+    "queue_report_stage_counts",
+    "settings_quarantine",
+    "capacity_report",
+    "capacity_report_file",
+)
