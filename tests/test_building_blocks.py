@@ -69,3 +69,25 @@ def test_change_selection_on_literal_events(spark):
     assert sorted(r.db for r in kept.collect()) == ["shop", "shop_test"]
     kinds = sorted(r.kind for r in classify_changes(df).collect())
     assert kinds == ["delete", "insert", "insert", "query"]
+
+
+def test_path_table_overwrite_and_load(spark, scratch):
+    from tidewater.sinks.tables import load, save
+
+    save(spark.range(0, 5), f"{scratch}/t")
+    assert sorted(r.id for r in load(spark, f"{scratch}/t").collect()) == [0, 1, 2, 3, 4]
+    save(spark.range(7, 9), f"{scratch}/t")
+    assert sorted(r.id for r in load(spark, f"{scratch}/t").collect()) == [7, 8]
+
+
+def test_dedupe_and_union_prefer_new(spark):
+    from tidewater.operators.aggregates import dedupe_first
+    from tidewater.operators.setops import union_prefer_new
+
+    fresh = spark.createDataFrame([("2018-01-01", "A", 1), ("2018-01-01", "B", 0), ("2018-02-11", "C", 0)],
+                                  "dt string, name string, pos int")
+    first = dedupe_first(fresh, ["dt"], ["pos"]).select("dt", "name")
+    assert sorted(map(tuple, first.collect())) == [("2018-01-01", "B"), ("2018-02-11", "C")]
+    old = spark.createDataFrame([("2018-01-01", "old"), ("2009-01-01", "kept")], "dt string, name string")
+    merged = sorted(map(tuple, union_prefer_new(first, old, ["dt"]).collect()))
+    assert merged == [("2009-01-01", "kept"), ("2018-01-01", "B"), ("2018-02-11", "C")]
