@@ -91,3 +91,11 @@ def test_dedupe_and_union_prefer_new(spark):
     old = spark.createDataFrame([("2018-01-01", "old"), ("2009-01-01", "kept")], "dt string, name string")
     merged = sorted(map(tuple, union_prefer_new(first, old, ["dt"]).collect()))
     assert merged == [("2009-01-01", "kept"), ("2018-01-01", "B"), ("2018-02-11", "C")]
+
+
+def test_parse_json_strings_infers_over_all_rows(spark):
+    from tidewater.sources.files import parse_json_strings
+
+    df = spark.createDataFrame([('{"a": 1,\n "b": {"c": "x"}}',), ('{"a": 2, "d": [1]}',), (None,), ("{bad",)], "j string")
+    rows = df.select(parse_json_strings(df, "j").alias("p")).collect()
+    assert rows[0].p.a == 1 and rows[0].p.b.c == "x" and rows[1].p.d == [1] and rows[2].p is None

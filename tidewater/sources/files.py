@@ -47,7 +47,9 @@ def infer_json_schema(df: DataFrame, column: str) -> T.StructType:
     from tidewater.session import scratch_dir
 
     path = f"{scratch_dir(df.sparkSession, 'json-infer')}/docs"
-    df.select(F.col(column).alias("value")).where(F.col("value").isNotNull()).write.text(path)
+    # One document per line: line breaks in valid JSON are whitespace between tokens.
+    one_line = F.regexp_replace(F.col(column), r"[\r\n]+", " ")
+    df.select(one_line.alias("value")).where(F.col("value").isNotNull()).write.text(path)
     return df.sparkSession.read.json(path).schema
 
 
