@@ -99,3 +99,4 @@ def test_parse_json_strings_infers_over_all_rows(spark):
     df = spark.createDataFrame([('{"a": 1,\n "b": {"c": "x"}}',), ('{"a": 2, "d": [1]}',), (None,), ("{bad",)], "j string")
     rows = df.select(parse_json_strings(df, "j").alias("p")).collect()
     assert rows[0].p.a == 1 and rows[0].p.b.c == "x" and rows[1].p.d == [1] and rows[2].p is None
+    assert rows[0].p.asDict().keys() == {"a", "b", "d"}

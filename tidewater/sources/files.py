@@ -50,7 +50,8 @@ def infer_json_schema(df: DataFrame, column: str) -> T.StructType:
     # One document per line: line breaks in valid JSON are whitespace between tokens.
     one_line = F.regexp_replace(F.col(column), r"[\r\n]+", " ")
     df.select(one_line.alias("value")).where(F.col("value").isNotNull()).write.text(path)
-    return df.sparkSession.read.json(path).schema
+    # Broken documents are left out of inference instead of adding a corrupt-record column.
+    return df.sparkSession.read.option("mode", "DROPMALFORMED").json(path).schema
 
 
 def parse_json_strings(df: DataFrame, column: str, schema: T.StructType | str | None = None) -> Column:
