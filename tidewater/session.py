@@ -33,21 +33,24 @@ def spread(df: DataFrame, *keys: str) -> DataFrame:
 
 
 def _checkpoint_root(spark: SparkSession) -> str:
-    root = spark.conf.get("spark.checkpoint.dir", None)
-    if not root:
-        root = spark.sparkContext.getCheckpointDir()
-    if root:
-        return root
-    master = spark.sparkContext.master or ""
-    if not master.startswith("local"):
+    """The session's shared checkpoint folder (``spark.checkpoint.dir``)."""
+    sc = spark.sparkContext
+    current = sc.getCheckpointDir()
+    if current:
+        return current
+    configured = spark.conf.get("spark.checkpoint.dir", None)
+    if configured:
+        # Set at run time rather than at start-up: apply it to the context too.
+        sc.setCheckpointDir(configured)
+        return sc.getCheckpointDir() or configured
+    if not (sc.master or "").startswith("local"):
         raise RuntimeError(
             "spark.checkpoint.dir is not set; jobs that stage data need a folder "
             "shared by all executors"
         )
     # Local mode only: every task runs on this machine, so a local folder is shared.
-    root = tempfile.mkdtemp(prefix="tidewater-")
-    spark.sparkContext.setCheckpointDir(root)
-    return spark.sparkContext.getCheckpointDir() or root
+    sc.setCheckpointDir(tempfile.mkdtemp(prefix="tidewater-"))
+    return sc.getCheckpointDir()
 
 
 def scratch_dir(spark: SparkSession, purpose: str) -> str:
