@@ -13,7 +13,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.window import Window
 
 from tidewater.operators.ordering import top_n
-from tidewater.session import read_table, scratch_dir, spread, stage
+from tidewater.session import read_table, scratch_dir, session_conf, spread, stage
 from tidewater.streaming.changes import (
     ENVELOPE_COLUMNS,
     POSITION,
@@ -34,6 +34,8 @@ from tidewater.streaming.sinks import CSV_READ_OPTIONS, run_to_end, stop_after_f
 
 ACCOUNT_IMAGE = "id bigint, first_name string, level string, balance double, updated_at bigint"
 STOCK_IMAGE = "id bigint, sku string, qty bigint, updated_at bigint"
+ROCKSDB_STATE_STORE = "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider"
+
 # Log files taken per micro-batch: large enough to catch up quickly on a
 # backlog, small enough to bound one batch's work.
 FILES_PER_TRIGGER = 1000
@@ -319,13 +321,16 @@ def change_volume_by_day(spark: SparkSession, folder: str, files_per_trigger: in
     def write(batch: DataFrame, batch_id: int) -> None:
         batch.write.mode("overwrite").parquet(f"{base}/out")
 
-    q = (
-        counts.writeStream.outputMode("complete")
-        .foreachBatch(write)
-        .option("checkpointLocation", f"{base}/checkpoint")
-        .trigger(availableNow=True)
-        .start()
-    )
+    # Seen positions can outgrow executor memory: keep the state in RocksDB
+    # (local disk, snapshotted to the checkpoint) rather than on the JVM heap.
+    with session_conf(spark, {"spark.sql.streaming.stateStore.providerClass": ROCKSDB_STATE_STORE}):
+        q = (
+            counts.writeStream.outputMode("complete")
+            .foreachBatch(write)
+            .option("checkpointLocation", f"{base}/checkpoint")
+            .trigger(availableNow=True)
+            .start()
+        )
     run_to_end(q)
     return spark.read.parquet(f"{base}/out").select("db", "table", "event_type", "day", "events")
 
