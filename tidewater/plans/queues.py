@@ -78,6 +78,17 @@ def canonical_owners(owner_df: DataFrame, aliases: DataFrame) -> DataFrame:
     return joined.select("busname", "queuename", canonical.alias("canonical_queue"))
 
 
+# Declared schema of an owner document stored as a JSON line.
+OWNER_DOC_SCHEMA = "doc_id bigint, busqueues array<struct<busname: string, queuename: string>>"
+
+
+def owner_list_from_json(spark: SparkSession, path: str) -> DataFrame:
+    """Every business group to queue assignment of owner documents stored as JSON lines."""
+    from tidewater.sources.files import scan_json
+
+    return explode_records(scan_json(spark, path, OWNER_DOC_SCHEMA), "busqueues").select("busname", "queuename")
+
+
 def queue_owner_list(spark: SparkSession, folder: str) -> DataFrame:
     """Every business group to queue assignment in the owner documents, repeats kept."""
     return explode_records(owner_docs(spark, folder), "busqueues").select("busname", "queuename")
