@@ -70,13 +70,13 @@ def test_capacity_report_file_is_one_sorted_gb2312_file(spark, scratch):
 
 
 def test_owner_list_from_json_lines(spark, scratch):
-    path = f"{scratch}/owners"
-    with open(f"{scratch}/owners.json", "w") as fh:
-        fh.write('{"doc_id": 1, "busqueues": [{"busname": "Sales", "queuename": "etl_vip"}, '
-                 '{"busname": "NULL", "queuename": null}]}\n{"doc_id": 2, "busqueues": null}\n{"doc_id": 3, "busqueues": []}\n')
     import os
 
+    path = f"{scratch}/owners"
     os.makedirs(path)
-    os.replace(f"{scratch}/owners.json", f"{path}/part-0.json")
+    with open(f"{path}/part-0.json", "w") as fh:
+        fh.write('{"doc_id": 1, "busqueues": [{"busname": "Sales", "queuename": "etl_vip"}, '
+                 '{"busname": "NULL", "queuename": null}]}\n{"doc_id": 2, "busqueues": null}\n'
+                 '{"doc_id": 3, "busqueues": []}\n')
     got = sorted(map(tuple, queues.owner_list_from_json(spark, path).collect()), key=repr)
     assert got == sorted([("Sales", "etl_vip"), ("NULL", None)], key=repr)
