@@ -160,7 +160,10 @@ def next_move(active: DataFrame, moves: DataFrame) -> DataFrame:
     held = active.select(F.col("current_id").alias("from_id")).distinct()
     candidates = moves.join(held, "from_id", "left_semi")
     probes = active.select(
-        F.col("current_id").alias("_id"), "pos", "snapshot_id", F.lit(None).cast(moves.schema["mv"].dataType).alias("mv")
+        F.col("current_id").alias("_id"),
+        "pos",
+        "snapshot_id",
+        F.lit(None).cast(moves.schema["mv"].dataType).alias("mv"),
     )
     rows = candidates.select(
         F.col("from_id").alias("_id"), "pos", F.lit(None).cast("bigint").alias("snapshot_id"), "mv"
@@ -185,7 +188,10 @@ def account_id_lineage(spark: SparkSession, folder: str) -> DataFrame:
         ev.select(et.alias("et"), bid.alias("from_id"), aid.alias("to_id"), F.struct(*POSITION).alias("pos"))
         .where(
             F.col("from_id").isNotNull()
-            & ((F.col("et") == "delete_rows") | ((F.col("et") == "update_rows") & ~F.col("from_id").eqNullSafe(F.col("to_id"))))
+            & (
+                (F.col("et") == "delete_rows")
+                | ((F.col("et") == "update_rows") & ~F.col("from_id").eqNullSafe(F.col("to_id")))
+            )
         )
         .select(
             "from_id",

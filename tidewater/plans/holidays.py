@@ -166,7 +166,8 @@ def workday_calendar(
     first = dt.date(first_year, 1, 1)
     n_days = max(0, (dt.date(last_year, 12, 31) - first).days + 1)
     start = F.lit(first.isoformat()).cast("date")
-    days = spark.range(n_days).select(F.date_format(F.date_add(start, F.col("id").cast("int")), "yyyy-MM-dd").alias("dt"))
+    day = F.date_add(start, F.col("id").cast("int"))
+    days = spark.range(n_days).select(F.date_format(day, "yyyy-MM-dd").alias("dt"))
     fresh = fresh_rows(spark, folder).select("dt", "dt_type", "festival_name")
     j = days.join(fresh, "dt", "left")
     dow = F.dayofweek(F.to_date("dt"))

@@ -129,7 +129,8 @@ def read_zip_csv(
     """
     st = schema if isinstance(schema, T.StructType) else T.StructType.fromDDL(schema)
     cols = st.fieldNames()
-    text_schema = T.StructType([T.StructField(c, T.StringType()) for c in cols] + [T.StructField("_archive", T.StringType())])
+    text_fields = [T.StructField(c, T.StringType()) for c in cols] + [T.StructField("_archive", T.StringType())]
+    text_schema = T.StructType(text_fields)
     files = spark.read.format("binaryFile").load(path_glob).select("path", "content")
     raw = files.mapInPandas(_zip_reader(encoding, cols), text_schema)
     return raw.select(
