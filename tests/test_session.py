@@ -12,7 +12,7 @@ def test_session_conf_restores_previous_values(spark):
 
 def test_scratch_dirs_are_unique_and_below_the_checkpoint_folder(spark):
     a, b = scratch_dir(spark, "x"), scratch_dir(spark, "x")
-    root = spark.sparkContext.getCheckpointDir().replace("file:", "")
+    root = "file:///" + spark.sparkContext.getCheckpointDir().removeprefix("file:").lstrip("/")
     assert a != b and a.startswith(root) and b.startswith(root)
 
 

@@ -3,13 +3,14 @@
 from __future__ import annotations
 
 import contextlib
-import os
 import tempfile
 import uuid
 from collections.abc import Iterator
 
 from pyspark.sql import DataFrame, SparkSession
 
+from tidewater.storage import make_folder
+
 
 def read_table(spark: SparkSession, folder: str, name: str) -> DataFrame:
     """Read table ``name`` stored as ``<folder>/<name>.parquet``."""
@@ -57,14 +58,15 @@ def scratch_dir(spark: SparkSession, purpose: str) -> str:
     """A fresh, unique folder below the session's shared checkpoint folder.
 
     Jobs write staged tables, stream checkpoints and exports here.  Each call
-    returns a new path, so concurrent or repeated runs never collide.
+    returns a new path, so concurrent or repeated runs never collide.  The
+    path keeps the checkpoint folder's scheme, so it names the same storage on
+    every machine whatever the default file system is.
     """
     root = _checkpoint_root(spark).rstrip("/")
     if root.startswith("file:"):
-        root = root[len("file:"):]
+        root = "file:///" + root[len("file:"):].lstrip("/")
     path = f"{root}/tidewater/{purpose}-{uuid.uuid4().hex[:12]}"
-    if "://" not in path:
-        os.makedirs(path, exist_ok=True)
+    make_folder(path)
     return path
 
 
@@ -93,3 +95,14 @@ def stage(df: DataFrame) -> DataFrame:
     """
     _checkpoint_root(df.sparkSession)
     return df.checkpoint(eager=True)
+
+
+def stage_table(df: DataFrame, purpose: str) -> DataFrame:
+    """Write ``df`` as Parquet below the shared checkpoint folder and read it back.
+
+    Like ``stage``, but columnar and compressed: for results that are large or
+    of which later steps read only some columns.
+    """
+    path = f"{scratch_dir(df.sparkSession, purpose)}/rows"
+    df.write.parquet(path)
+    return df.sparkSession.read.schema(df.schema).parquet(path)
