@@ -7,7 +7,7 @@ import os
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from tidewater.llm import captures, nearest, packing, urls
+from tidewater.llm import captures, nearest, packing, quality, templates, toxicity, urls
 from tidewater.session import read_table, scratch_dir
 
 URL_RULES = (
@@ -45,3 +45,22 @@ def packed_sequences(spark: SparkSession, folder: str) -> DataFrame:
     """Every document packed into sequences of 4096 tokens with the corpus's mixture of sources."""
     tokenizer = os.path.join(os.environ["TOKENIZER_DIR"], "word_bpe_49k.json")
     return packing.pack(read_table(spark, folder, "documents"), tokenizer)
+
+
+def kept_by_quality(spark: SparkSession, folder: str) -> DataFrame:
+    """Documents that read like trusted text in their language, with their perplexity and its limit."""
+    model = quality.QualityModel(read_table(spark, folder, "documents"), read_table(spark, folder, "labels"))
+    return model.verdicts().where("kept").drop("kept")
+
+
+def contaminated_documents(spark: SparkSession, folder: str) -> DataFrame:
+    """Documents that hold a benchmark item, word for word or with other parameters."""
+    return templates.contaminated(read_table(spark, folder, "documents"), read_table(spark, folder, "benchmark"))
+
+
+def toxicity_scores(spark: SparkSession, folder: str) -> DataFrame:
+    """Calibrated toxicity of every document, learned from three quarters of the labelled ones."""
+    docs, labels = (read_table(spark, folder, name) for name in ("documents", "labels"))
+    held_out = F.coalesce(F.crc32(F.col("doc_id").cast("string").cast("binary")) % 4 == 2, F.lit(False))
+    scores = toxicity.score_toxicity(docs, labels.where(~held_out))
+    return scores.select("doc_id", held_out.alias("held_out"), "score", (F.col("score") >= 0.3).cast("int").alias("predicted"))
