@@ -7,7 +7,7 @@ import os
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from tidewater.llm import captures, nearest, packing, quality, templates, toxicity, urls
+from tidewater.llm import captures, nearest, overlap, packing, quality, templates, toxicity, urls
 from tidewater.session import read_table, scratch_dir
 
 URL_RULES = (
@@ -64,3 +64,8 @@ def toxicity_scores(spark: SparkSession, folder: str) -> DataFrame:
     held_out = F.coalesce(F.crc32(F.col("doc_id").cast("string").cast("binary")) % 4 == 2, F.lit(False))
     scores = toxicity.score_toxicity(docs, labels.where(~held_out))
     return scores.select("doc_id", held_out.alias("held_out"), "score", (F.col("score") >= 0.3).cast("int").alias("predicted"))
+
+
+def near_duplicates(spark: SparkSession, folder: str) -> DataFrame:
+    """Groups of documents that share four fifths of their five-word shingles."""
+    return overlap.jaccard_join(read_table(spark, folder, "documents"))
