@@ -7,7 +7,7 @@ import os
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from tidewater.llm import captures, nearest, overlap, packing, quality, templates, toxicity, urls
+from tidewater.llm import captures, nearest, overlap, packing, quality, repeats, templates, toxicity, urls
 from tidewater.session import read_table, scratch_dir
 
 URL_RULES = (
@@ -69,3 +69,9 @@ def toxicity_scores(spark: SparkSession, folder: str) -> DataFrame:
 def near_duplicates(spark: SparkSession, folder: str) -> DataFrame:
     """Groups of documents that share four fifths of their five-word shingles."""
     return overlap.jaccard_join(read_table(spark, folder, "documents"))
+
+
+def repeated_bytes(spark: SparkSession, folder: str) -> DataFrame:
+    """What is left of every document without strings of 50 bytes that an earlier one has."""
+    rows = repeats.remove_repeats(read_table(spark, folder, "documents"))
+    return rows.select("doc_id", "n_bytes", "n_removed", "n_spans", F.sha2("kept", 256).alias("kept_sha256"))
