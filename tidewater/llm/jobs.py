@@ -7,7 +7,7 @@ import os
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from tidewater.llm import captures, nearest, overlap, packing, quality, repeats, templates, toxicity, urls
+from tidewater.llm import captures, chains, nearest, overlap, packing, quality, repeats, templates, toxicity, urls
 from tidewater.session import read_table, scratch_dir
 
 URL_RULES = (
@@ -75,3 +75,47 @@ def repeated_bytes(spark: SparkSession, folder: str) -> DataFrame:
     """What is left of every document without strings of 50 bytes that an earlier one has."""
     rows = repeats.remove_repeats(read_table(spark, folder, "documents"))
     return rows.select("doc_id", "n_bytes", "n_removed", "n_spans", F.sha2("kept", 256).alias("kept_sha256"))
+
+
+def repeated_passages(spark: SparkSession, folder: str) -> DataFrame:
+    """Passages that documents share nearly word for word with an earlier one."""
+    return chains.repeated_passages(read_table(spark, folder, "documents"))
+
+
+def keep_good_quality(spark: SparkSession, docs: DataFrame, folder: str) -> DataFrame:
+    """Stage: drop documents that do not read like trusted text."""
+    return quality.QualityModel(docs, read_table(spark, folder, "labels")).keep(docs)
+
+
+def keep_one_of_each_group(spark: SparkSession, docs: DataFrame, folder: str) -> DataFrame:
+    """Stage: keep the document with the smallest id of each group of near duplicates, once.
+
+    Documents without an id stay.
+    """
+    groups = overlap.jaccard_join(docs)
+    later = groups.where("doc_id != component_id").select("doc_id")
+    repeated = groups.where("doc_id is not null").groupBy("doc_id").count().where("count > 1").select("doc_id")
+    single = docs.join(later.unionByName(repeated).distinct(), "doc_id", "left_anti")
+    first = docs.join(repeated.join(later, "doc_id", "left_anti"), "doc_id", "left_semi").dropDuplicates(["doc_id"])
+    return single.unionByName(first)
+
+
+def cut_repeated_strings(spark: SparkSession, docs: DataFrame, folder: str) -> DataFrame:
+    """Stage: cut strings of 50 bytes that an earlier document has; documents left empty go.
+
+    A character of which only some bytes repeat is kept whole.
+    """
+    spans = repeats.repeated_spans(docs).withColumnRenamed("doc_id", "cut_id").withColumnRenamed("spans", "cut_spans")
+    joined = docs.join(spans, docs["doc_id"].cast("long") == F.col("cut_id"), "left").drop("cut_id")
+    return repeats.cut_texts(joined, docs.schema)
+
+
+def drop_contaminated(spark: SparkSession, docs: DataFrame, folder: str) -> DataFrame:
+    """Stage: drop documents that hold a benchmark item."""
+    found = templates.contaminated(docs, read_table(spark, folder, "benchmark")).select("doc_id").distinct()
+    return docs.join(found, "doc_id", "left_anti").select(docs.columns)
+
+
+def pack_documents(spark: SparkSession, docs: DataFrame, folder: str) -> DataFrame:
+    """Last stage: pack what is left into training sequences."""
+    return packing.pack(docs, os.path.join(os.environ["TOKENIZER_DIR"], "word_bpe_49k.json"))

@@ -19,8 +19,10 @@ from collections.abc import Iterator
 
 import numpy as np
 import pyarrow as pa
+import pyarrow.compute as pc
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
+from pyspark.sql.types import StructType
 
 from tidewater.llm.text import blocks, hash_between, running_hash
 from tidewater.session import session_conf, stage_table
@@ -280,3 +282,35 @@ def remove_repeats(docs: DataFrame, size: int = 50) -> DataFrame:
     spans = repeated_spans(docs, size)
     rows = docs.select(F.col("doc_id").cast("long").alias("doc_id"), F.col("text").cast("string").alias("text")).join(spans, "doc_id", "left")
     return rows.select("doc_id", "text", "spans").mapInArrow(run, "doc_id bigint, kept binary, n_bytes bigint, n_removed bigint, n_spans bigint")
+
+
+def cut_texts(docs: DataFrame, schema: StructType) -> DataFrame:
+    """Cut ``cut_spans`` out of ``text`` and drop documents of which nothing but white space is left.
+
+    A character that a span covers only in part stays.  Null texts and texts
+    without spans are returned as they are.
+    """
+
+    def whole(text: bytes, start: int, end: int) -> tuple[int, int]:
+        while start < end and text[start] & 0xC0 == 0x80:
+            start += 1
+        while start < end < len(text) and text[end] & 0xC0 == 0x80:
+            end -= 1
+        return start, end
+
+    def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        at = schema.names.index("text")
+        for batch in batches:
+            texts = []
+            for text, spans in zip(batch["text"].cast(pa.binary()).to_pylist(), batch["cut_spans"].to_pylist()):
+                if spans and text:
+                    edges = [0, *(x for a, b in _merged(spans, len(text)) for x in whole(text, a, b)), len(text)]
+                    text = b"".join(text[a:b] for a, b in zip(edges[::2], edges[1::2]))
+                    text = text if text.strip() else b"\0"  # marks a document that is used up
+                texts.append(text)
+            columns = [batch[c] for c in schema.names]
+            gone = pa.array([t == b"\0" and bool(s) for t, s in zip(texts, batch["cut_spans"].to_pylist())], pa.bool_())
+            columns[at] = pa.array(texts, pa.binary()).cast(pa.string())
+            yield pa.RecordBatch.from_arrays(columns, names=schema.names).filter(pc.invert(gone))
+
+    return docs.mapInArrow(run, schema)
