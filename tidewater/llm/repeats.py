@@ -28,7 +28,7 @@ from tidewater.llm.text import blocks, hash_between, running_hash
 from tidewater.session import session_conf, stage_table
 
 SEED = 20  # bytes that choose an anchor
-ANCHORS = "bucket int, seeds binary, contexts binary, docs binary, starts binary, ends binary"
+ANCHORS = "bucket int, seeds binary, contexts binary, docs binary, starts binary, sizes binary"
 FOUND = "doc_id bigint, start bigint, end bigint, seed bigint"
 BUCKET_BYTES = 16 << 20
 
@@ -106,7 +106,7 @@ def _scan(docs: DataFrame, size: int, buckets: int) -> DataFrame:
                 edges = _runs(bucket[some]) if len(some) else []
                 for a, b in zip(edges[:-1], edges[1:]):
                     rows = some[a:b]
-                    arrays = [(seeds[rows] >> np.uint64(32)).astype("<u4"), contexts[rows], doc[rows], start[rows].astype("<u4"), end[rows].astype("<u4")]
+                    arrays = [(seeds[rows] >> np.uint64(32)).astype("<u4"), contexts[rows], doc[rows], start[rows].astype("<u4"), (end - start)[rows].astype("<u2")]
                     values = [b"" if repeated and i < 2 else x.tobytes() for i, x in enumerate(arrays)]
                     yield pa.RecordBatch.from_arrays([pa.array([bucket[rows[0]]]), *[pa.array([v], pa.binary()) for v in values]], names=[c.split()[0] for c in ANCHORS.split(", ")])
 
@@ -117,9 +117,9 @@ def _settle(scanned: DataFrame, buckets: int) -> DataFrame:
     """Places that repeat a smaller document, and with a ``seed`` those whose surroundings differ."""
 
     def settled(rows: list[list]) -> Iterator[pa.RecordBatch]:
-        seeds, contexts, doc, start, end = (np.concatenate([np.frombuffer(r[i], t) for r in rows]) for i, t in enumerate(("<u4", "<u8", "<i8", "<u4", "<u4")))
+        seeds, contexts, doc, start, long = (np.concatenate([np.frombuffer(r[i], t) for r in rows]) for i, t in enumerate(("<u4", "<u8", "<i8", "<u4", "<u2")))
         order = np.lexsort((doc, contexts, seeds))
-        seeds, contexts, doc, start, end = (x[order] for x in (seeds, contexts, doc, start, end))
+        seeds, contexts, doc, start, end = (x[order] for x in (seeds, contexts, doc, start, start.astype(np.int64) + long))
         same, group = _runs(seeds, contexts), _runs(seeds)
         first = np.repeat(doc[same[:-1]], np.diff(same))
         kinds = np.add.reduceat(np.isin(np.arange(len(doc)), same[:-1]), group[:-1])
@@ -147,8 +147,8 @@ def _settle(scanned: DataFrame, buckets: int) -> DataFrame:
                 if row[0]:
                     held.append(row)
                 else:
-                    doc, start, end = (np.frombuffer(x, t).astype(np.int64) for x, t in zip(row[2:], ("<i8", "<u4", "<u4")))
-                    yield pa.RecordBatch.from_arrays([pa.array(doc), pa.array(start), pa.array(end), pa.nulls(len(doc), pa.int64())], names=["doc_id", "start", "end", "seed"])
+                    doc, start, long = (np.frombuffer(x, t).astype(np.int64) for x, t in zip(row[2:], ("<i8", "<u4", "<u2")))
+                    yield pa.RecordBatch.from_arrays([pa.array(doc), pa.array(start), pa.array(start + long), pa.nulls(len(doc), pa.int64())], names=["doc_id", "start", "end", "seed"])
         yield from bucket_done()
 
     return scanned.repartition(buckets, "bucket").sortWithinPartitions("bucket").mapInArrow(run, FOUND)
