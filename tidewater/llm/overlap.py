@@ -10,8 +10,8 @@ One tree for a whole corpus would be searched by every document.  Instead there
 is a tree for each rare shingle: two sets as similar as asked must share one of
 their few rarest shingles, so only documents with such a key in common meet.
 Equal sets take part once.  Each document first tries the most central document
-it meets, which settles groups of near copies with few checks; after that only
-documents that are not yet connected are compared, so no group is paired off.
+it meets, then its nearest one by counts, which settles groups of near copies with
+few checks; after that only documents that are not yet connected are compared.
 """
 
 from __future__ import annotations
@@ -27,7 +27,7 @@ from tidewater.llm.graph import components
 from tidewater.llm.text import mixed, shingle_sets
 from tidewater.session import session_conf, stage_table
 
-GROUPS, PAGE = 32, 64
+GROUPS, PAGE = 128, 64
 COUNTERS = 1 << 18
 BATCH = {"spark.sql.execution.arrow.maxRecordsPerBatch": "2000"}
 ID_FILTER = {"spark.sql.optimizer.runtime.bloomFilter.applicationSideScanSizeThreshold": "0"}
@@ -56,7 +56,7 @@ def profiles(docs: DataFrame, width: int) -> DataFrame:
             rows = []
             for own in shingle_sets(_texts(batch), width):
                 np.add.at(counts, (own % np.uint64(COUNTERS)).astype(np.int64), 1)
-                point = np.bincount((own >> np.uint64(59)).astype(np.int64), minlength=GROUPS).astype("<u4")
+                point = np.bincount((own >> np.uint64(57)).astype(np.int64), minlength=GROUPS).astype("<u4")
                 rows.append((len(own), _node(own) if len(own) else None, point.tobytes()))
             sizes, nodes, points = zip(*rows) if rows else ((), (), ())
             columns = [batch["doc_id"], pa.array(sizes, pa.int64()), pa.array(nodes, pa.int64()), pa.array(points, pa.binary()), pa.nulls(len(rows), pa.binary())]
@@ -181,10 +181,11 @@ class CountTree:
         return a[a < b], b[a < b]
 
 
-def open_pairs(rows: DataFrame, percent: int) -> DataFrame:
+def open_pairs(rows: DataFrame, percent: int, nearest: bool) -> DataFrame:
     """Pairs of unconnected sets that share a key and whose counts allow the similarity.
 
-    ``rows`` has ``key, rep, size, component, point``.
+    ``rows`` has ``key, rep, size, component, point``.  With ``nearest``, only
+    the pair with the highest bound of each set and key.
     """
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
@@ -197,8 +198,13 @@ def open_pairs(rows: DataFrame, percent: int) -> DataFrame:
                     continue
                 a, b = CountTree(points[start:end], size[start:end].astype(np.int64)).pairs(percent)
                 apart = component[start + a] != component[start + b]
-                both = np.stack([rep[start + a[apart]], rep[start + b[apart]]], 1)
-                found.append(np.sort(both, axis=1))
+                a, b = start + a[apart], start + b[apart]
+                if nearest and len(a):
+                    bound = np.concatenate([np.minimum(points[a[i : i + 100_000]], points[b[i : i + 100_000]]).sum(axis=1) for i in range(0, len(a), 100_000)])
+                    order = np.argsort(-bound / (size[a] + size[b]), kind="stable")
+                    best = np.union1d(*(order[np.unique(x[order], return_index=True)[1]] for x in (a, b)))
+                    a, b = a[best], b[best]
+                found.append(np.sort(np.stack([rep[a], rep[b]], 1), axis=1))
             pairs = np.unique(np.concatenate(found), axis=0)
             yield pa.RecordBatch.from_arrays([pa.array(pairs[:, 0]), pa.array(pairs[:, 1])], names=["a", "b"])
 
@@ -259,16 +265,19 @@ def jaccard_join(docs: DataFrame, width: int = 5, percent: int = 80) -> DataFram
     first = stage_table(named.select(F.least("rep", "other_rep").alias("a"), F.greatest("rep", "other_rep").alias("b")).distinct(), "first-pairs")
     links = similar(first, docs, nodes, width, percent)
 
-    # What is still apart is compared in full, by key.
-    found = components(links)
-    placed = nodes.join(found.withColumnRenamed("node", "linked"), F.col("rep") == F.col("linked"), "left")
-    placed = placed.where("rep is not null").select("node", "rep", "point", F.coalesce("component", "rep").alias("component"))
-    marked = keys.join(placed.select("node", "component"), "node")
-    unsettled = marked.groupBy("key").agg(F.min("component").alias("low"), F.max("component").alias("high")).where("low != high").select("key")
-    with session_conf(spark, BATCH):
-        rest = open_pairs(keys.join(unsettled, "key").join(placed, "node").select("key", "rep", "size", "component", "point"), percent)
-        rest = stage_table(rest.join(first, ["a", "b"], "left_anti"), "open-pairs")
-    links = links.unionByName(similar(rest, docs, nodes, width, percent))
+    # What is still apart is compared by key: each set with its nearest, then all that is left.
+    tried = first
+    for nearest in (True, False):
+        found = components(links).withColumnRenamed("node", "linked")
+        placed = nodes.join(found, F.col("rep") == F.col("linked"), "left").where("rep is not null")
+        placed = placed.select("node", "rep", "point", F.coalesce("component", "rep").alias("component"))
+        marked = keys.join(placed.select("node", "component"), "node")
+        unsettled = marked.groupBy("key").agg(F.min("component").alias("low"), F.max("component").alias("high")).where("low != high").select("key")
+        with session_conf(spark, BATCH):
+            rows_left = keys.join(unsettled, "key").join(placed, "node").select("key", "rep", "size", "component", "point")
+            rest = stage_table(open_pairs(rows_left, percent, nearest).join(tried, ["a", "b"], "left_anti"), "open-pairs")
+        links = links.unionByName(similar(rest, docs, nodes, width, percent))
+        tried = tried.unionByName(rest)
 
     found = components(links).withColumnRenamed("node", "linked")
     final = nodes.join(found, F.col("rep") == F.col("linked"), "left").select("node", F.coalesce("component", "rep").alias("component"))
