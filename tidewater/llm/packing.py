@@ -75,15 +75,14 @@ class WordTokenizer:
             distinct, first, which = np.unique(hashes, return_index=True, return_inverse=True)
             if len(self.known) > CACHED_WORDS:
                 self.forget()
-            new = np.flatnonzero(~np.isin(distinct, self.known, assume_unique=True))
+            place = np.searchsorted(self.known, distinct)
+            new = np.flatnonzero(np.append(self.known, ~distinct[-1:])[place] != distinct)
             if len(new):
                 encoded = self._encode([joined[at[i] : end[i]].decode() for i in first[new]])
                 sizes = np.array([len(x) for x in encoded])
                 spans = np.stack([self.size + np.cumsum(sizes) - sizes, sizes], 1)
                 self.ids, self.size = [np.concatenate([*self.ids, *encoded])], self.size + int(sizes.sum())
-                known = np.concatenate([self.known, distinct[new]])
-                order = np.argsort(known)
-                self.known, self.at = known[order], np.concatenate([self.at, spans])[order]
+                self.known, self.at = np.insert(self.known, place[new], distinct[new]), np.insert(self.at, place[new], spans, axis=0)
             spans = self.at[np.searchsorted(self.known, distinct)][which] if len(which) else self.at[:0]
             after = np.concatenate([[0], np.cumsum(spans[:, 1])])
             ids = self.ids[0][np.repeat(spans[:, 0] - after[:-1], spans[:, 1]) + np.arange(after[-1])] if len(spans) else np.zeros(0, self.kind)
