@@ -54,3 +54,28 @@ def test_image_results_match_duckdb(spark, job, sql, image_at, data):
     _, expected = duck_rows(folder, sql, TABLES)
     got = [tuple(r) for r in job(spark, folder).collect()]
     assert _json_rows(got, image_at) == _json_rows(expected, image_at)
+
+
+def test_streams_read_a_log_stored_as_a_folder(spark, scratch):
+    from tidewater.plans import changes
+    from tidewater.session import read_table
+
+    folder = table_dir("sf0.001")
+    read_table(spark, folder, "change_events").repartition(3).write.parquet(f"{scratch}/change_events.parquet")
+    read_table(spark, folder, "account_snapshot").write.parquet(f"{scratch}/account_snapshot.parquet")
+    for job in (changes.apply_account_changes, changes.change_events_to_csv):
+        one, many = (sorted(map(str, job(spark, f).collect())) for f in (folder, scratch))
+        assert one == many and one
+
+
+def test_stream_csv_keeps_every_text(spark, scratch):
+    from tidewater.plans.changes import read_change_csv
+    from tidewater.streaming.changes import ENVELOPE
+    from tidewater.streaming.sinks import CSV_WRITE_OPTIONS
+
+    # Texts made up for the test: line ends, quotes, backslashes, empty and null.
+    texts = ["a\rb", "a\r\nb", "", None, 'say "x"', "back\\slash", " padded "]
+    rows = [("d", "t", "query", 1, i, 0, 0, None, None, text) for i, text in enumerate(texts)]
+    spark.createDataFrame(rows, ENVELOPE).coalesce(1).write.options(**CSV_WRITE_OPTIONS).csv(f"{scratch}/csv")
+    got = read_change_csv(spark, f"{scratch}/csv").orderBy("log_offset").collect()
+    assert [r.statement for r in got] == texts

@@ -1,4 +1,4 @@
-from tidewater.session import scratch_dir, session_conf, spread, stage
+from tidewater.session import scratch_dir, session_conf, stage
 
 
 def test_session_conf_restores_previous_values(spark):
@@ -16,14 +16,6 @@ def test_scratch_dirs_are_unique_and_below_the_checkpoint_folder(spark):
     assert a != b and a.startswith(root) and b.startswith(root)
 
 
-def test_spread_only_when_partitions_are_few(spark):
-    cores = spark.sparkContext.defaultParallelism
-    few = spark.range(100).coalesce(1)
-    assert spread(few, "id").rdd.getNumPartitions() == cores
-    many = spark.range(0, 100, 1, cores * 2)
-    assert spread(many, "id").rdd.getNumPartitions() == cores * 2
-
-
 def test_stage_keeps_rows_and_cuts_lineage(spark):
     df = spark.range(10).selectExpr("id", "id * 2 as twice")
     staged = stage(df)

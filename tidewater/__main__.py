@@ -11,10 +11,15 @@ from __future__ import annotations
 
 import argparse
 import sys
+from pathlib import Path
 
 from pyspark.sql import SparkSession
 
 
+if not __package__:  # started as a file, by spark-submit: the package lies beside it
+    sys.path.insert(0, str(Path(__file__).resolve().parent.parent))
+
+
 def jobs() -> dict:
     """Every public ``job(spark, folder)`` function of the plans modules, by name."""
     from tidewater.plans import changes, drift, holidays, members, order_tables, orders, queues

@@ -8,6 +8,8 @@ from pyspark.sql import functions as F
 # Exact type used for money: 37 digits leave room for one subtraction without
 # losing the 18-digit scale (38 digits would drop to scale 17).
 EXACT = "decimal(37,18)"
+#: Digits with an optional sign, point and exponent; casts alone also take type suffixes and hexadecimal.
+NUMBER = r"\A[+-]?(\d+\.?\d*|\.\d+)([eE][+-]?\d+)?\z"
 
 
 def _col(c: Column | str) -> Column:
@@ -17,9 +19,11 @@ def _col(c: Column | str) -> Column:
 def parse_number(c: Column | str, data_type: str = "double") -> Column:
     """Trimmed text read as ``data_type``; anything that is not such a number is null.
 
-    ``"12.5"`` is not an ``int`` and ``"1,234"`` or ``"N/A"`` are not numbers.
+    ``"12.5"`` is not an ``int``; ``"1,234"``, ``"12d"``, ``"0x1p3"`` and ``"NaN"``
+    are not numbers.
     """
-    return F.trim(_col(c).cast("string")).try_cast(data_type)
+    text = F.trim(_col(c).cast("string"))
+    return F.when(text.rlike(NUMBER), text.try_cast(data_type))
 
 
 def to_exact(c: Column | str) -> Column:

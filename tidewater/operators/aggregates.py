@@ -12,15 +12,19 @@ from collections.abc import Mapping, Sequence
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from tidewater.functions.numbers import parse_number
+
 # Exact type used when adding money values, so totals do not depend on the
 # order in which partitions are combined.
 SUM_TYPE = "decimal(38,10)"
 
 
 def exact_sum(c: Column | str) -> Column:
-    """Sum of doubles computed in decimal and returned as double (order independent)."""
+    """Sum of doubles, in decimal where every value fits (then order independent), else as doubles."""
     col = F.col(c) if isinstance(c, str) else c
-    return F.sum(col.cast(SUM_TYPE)).cast("double")
+    exact = col.try_cast(SUM_TYPE)
+    fits = F.coalesce(exact.cast("double") == col, F.lit(False)) | col.isNull()
+    return F.coalesce(F.when(F.bool_and(fits), F.try_sum(exact)).cast("double"), F.sum(col))
 
 
 def distinct_id_sum(
@@ -68,7 +72,7 @@ def pivot_sum(
     discover them, and the pivot is one hash aggregation with a partial step.
     """
     names = dict(names or {})
-    num = F.trim(F.col(value).cast("string")).try_cast("double")
+    num = parse_number(value)
     aggs = [exact_sum(F.when(F.col(attribute) == F.lit(v), num)).alias(names.get(v, v)) for v in values]
     return df.groupBy(*keys).agg(*aggs)
 

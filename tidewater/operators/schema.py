@@ -26,9 +26,8 @@ from tidewater.functions.jsonfn import JSON_OPTIONS
 
 OVERFLOW_COLUMN = "cd_maps"
 
-# Depth to which nested objects and arrays inside overflow values are
-# rewritten with null fields removed; deeper levels are copied as they are.
-NESTED_DEPTH = 3
+# One JSON string; taken whole, so that nothing inside it is changed.
+_STRING = r'"[^"\\]*+(?:\\.[^"\\]*+)*+"'
 
 
 def _as_schema(target: T.StructType | str) -> T.StructType:
@@ -112,26 +111,14 @@ def _json_key(k: Column) -> Column:
     return F.substring(quoted, F.lit(2), F.length(quoted) - F.lit(2))
 
 
-def _json_value(x: Column, depth: int) -> Column:
-    """JSON text of a variant with null object fields removed ``depth`` levels deep."""
-    if depth == 0:
-        return F.to_json(x)
-    obj = F.try_variant_get(x, "$", "map<string,variant>")
-    arr = F.try_variant_get(x, "$", "array<variant>")
-    kept = F.map_filter(obj, lambda k, v: ~F.is_variant_null(v))
-    members = F.transform(
-        F.array_sort(F.map_keys(kept)),
-        lambda k: F.concat(_json_key(k), F.lit(":"), _json_value(F.element_at(kept, k), depth - 1)),
-    )
-    items = F.transform(arr, lambda e: _json_value(e, depth - 1))
-    return (
-        F.when(obj.isNotNull(), F.concat(F.lit("{"), F.array_join(members, ","), F.lit("}")))
-        .when(arr.isNotNull(), F.concat(F.lit("["), F.array_join(items, ","), F.lit("]")))
-        .otherwise(F.to_json(x))
-    )
+def drop_null_fields(json: Column) -> Column:
+    """Compact JSON text without the null fields of its objects, at every depth; nulls in arrays stay."""
+    without = F.regexp_replace(json, rf"{_STRING}:null(?=[,}}])|({_STRING})", "$1")
+    # What is left of them are commas next to a brace or another comma.
+    return F.regexp_replace(without, rf"({_STRING})|(?<=[{{,]),|,(?=,*\}})", "$1")
 
 
-def json_overflow(obj: Column, exclude: Sequence[str], depth: int = NESTED_DEPTH) -> Column:
+def json_overflow(obj: Column, exclude: Sequence[str]) -> Column:
     """JSON text of every top-level field outside ``exclude`` whose value is not null.
 
     Keys are sorted by code point, values keep their JSON values and nested
@@ -139,13 +126,9 @@ def json_overflow(obj: Column, exclude: Sequence[str], depth: int = NESTED_DEPTH
     is null (the text was not a JSON object).
     """
     excluded = F.array(*[F.lit(n) for n in exclude]) if exclude else F.array().cast("array<string>")
-    return _json_value_filtered(obj, excluded, depth)
-
-
-def _json_value_filtered(obj: Column, excluded: Column, depth: int) -> Column:
     kept = F.map_filter(obj, lambda k, v: ~F.array_contains(excluded, k) & ~F.is_variant_null(v))
     members = F.transform(
         F.array_sort(F.map_keys(kept)),
-        lambda k: F.concat(_json_key(k), F.lit(":"), _json_value(F.element_at(kept, k), depth - 1)),
+        lambda k: F.concat(_json_key(k), F.lit(":"), F.to_json(F.element_at(kept, k))),
     )
-    return F.when(obj.isNotNull(), F.concat(F.lit("{"), F.array_join(members, ","), F.lit("}")))
+    return F.when(obj.isNotNull(), drop_null_fields(F.concat(F.lit("{"), F.array_join(members, ","), F.lit("}"))))

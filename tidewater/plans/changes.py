@@ -13,7 +13,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.window import Window
 
 from tidewater.operators.ordering import top_n
-from tidewater.session import read_table, scratch_dir, session_conf, spread, stage
+from tidewater.session import read_table, scratch_dir, session_conf, stage
 from tidewater.streaming.changes import (
     ENVELOPE_COLUMNS,
     POSITION,
@@ -49,15 +49,13 @@ def change_log(spark: SparkSession, folder: str) -> DataFrame:
 
 
 def row_events(spark: SparkSession, folder: str) -> DataFrame:
-    """Row events of the log (statements and bookkeeping dropped at the scan),
-    spread over the cores by position before their images are parsed."""
-    ev = change_log(spark, folder).where(F.col("event_type").isin(*ROW_EVENTS)).drop("statement")
-    return spread(ev, *POSITION)
+    """Row events of the log; statements and bookkeeping are dropped at the scan."""
+    return change_log(spark, folder).where(F.col("event_type").isin(*ROW_EVENTS)).drop("statement")
 
 
 def change_stream(spark: SparkSession, folder: str, max_files_per_trigger: int | None = None) -> DataFrame:
-    """The change log read as a stream from ``<folder>/change_events*.parquet``."""
-    return read_changes(spark, folder, "parquet", "change_events*.parquet", max_files_per_trigger)
+    """The change log read as a stream from ``<folder>/change_events*.parquet``, each a file or a folder of files."""
+    return read_changes(spark, f"{folder.rstrip('/')}/change_events*.parquet", "parquet", max_files_per_trigger=max_files_per_trigger)
 
 
 def account_images(snapshot: DataFrame) -> DataFrame:

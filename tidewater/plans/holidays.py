@@ -13,6 +13,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from tidewater.functions.jsonfn import is_json_value
 from tidewater.functions.dates import normalize_date
 from tidewater.operators.aggregates import dedupe_first
 from tidewater.operators.setops import union_prefer_new
@@ -34,7 +35,7 @@ def responses(spark: SparkSession, folder: str) -> DataFrame:
 
 def usable_flag(body):
     """True when the body is JSON with error_code 0."""
-    return F.get_json_object(body, "$.error_code") == F.lit("0")
+    return is_json_value(body) & (F.get_json_object(body, "$.error_code") == F.lit("0"))
 
 
 def unpack_responses(resp: DataFrame) -> DataFrame:
@@ -44,7 +45,7 @@ def unpack_responses(resp: DataFrame) -> DataFrame:
     holiday text is null or parses as the holiday list.  Entries with an
     impossible date or a status other than 1 or 2 are skipped one by one.
     """
-    parsed = resp.select(
+    parsed = resp.where(is_json_value("body")).select(
         "year", "month", "fetched_at", F.from_json("body", _BODY_SCHEMA).alias("_b")
     ).select(
         "year",
@@ -57,7 +58,7 @@ def unpack_responses(resp: DataFrame) -> DataFrame:
         "year", "month", "fetched_at", "_code", "_text", F.from_json("_text", _HOLIDAY_SCHEMA).alias("_hol")
     )
     usable = with_list.where(
-        (F.col("_code") == F.lit("0")) & (F.col("_text").isNull() | F.col("_hol").isNotNull())
+        (F.col("_code") == F.lit("0")) & (F.col("_text").isNull() | (F.col("_hol").isNotNull() & F.json_array_length("_text").isNotNull()))
     )
     holidays = usable.select("year", "month", "fetched_at", F.posexplode("_hol").alias("holiday_pos", "_h"))
     entries = holidays.select(

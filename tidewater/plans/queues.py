@@ -14,6 +14,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from tidewater.functions.numbers import parse_number
 from tidewater.functions.codes import strip_tokens
 from tidewater.operators.aggregates import concat_distinct, pivot_sum, stage_counts
 from tidewater.operators.joins import join_on_canonical
@@ -49,7 +50,7 @@ def report_settings(settings_df: DataFrame) -> DataFrame:
 
 
 def _number(c):
-    return F.trim(F.col(c)).try_cast("double")
+    return parse_number(c)
 
 
 def pivot_settings(kept: DataFrame) -> DataFrame:

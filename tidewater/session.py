@@ -17,22 +17,6 @@ def read_table(spark: SparkSession, folder: str, name: str) -> DataFrame:
     return spark.read.parquet(f"{folder.rstrip('/')}/{name}.parquet")
 
 
-def spread(df: DataFrame, *keys: str) -> DataFrame:
-    """Hash-spread rows over the cluster's cores when the input has fewer partitions.
-
-    A small table stored as one large row group is read by one task; heavy
-    per-row work (JSON parsing) would then run on one core.  Large inputs
-    already have many splits and are returned unchanged, so their later
-    aggregations keep their map-side partial step (which is what protects
-    a hot key).  Hashing on ``keys`` keeps the spread deterministic on retry.
-    """
-    spark = df.sparkSession
-    cores = spark.sparkContext.defaultParallelism
-    if df.rdd.getNumPartitions() >= cores:
-        return df
-    return df.repartition(cores, *keys) if keys else df.repartition(cores)
-
-
 def _checkpoint_root(spark: SparkSession) -> str:
     """The session's shared checkpoint folder (``spark.checkpoint.dir``)."""
     sc = spark.sparkContext

@@ -15,10 +15,10 @@ output folder must be shared storage visible to all executors.
 
 from __future__ import annotations
 
+import codecs
 import csv
 import io
 import os
-import uuid
 import zipfile
 from collections.abc import Sequence
 
@@ -29,6 +29,7 @@ from pyspark.sql import types as T
 
 from tidewater.operators.ordering import number_rows
 from tidewater.session import stage
+from tidewater.storage import locate, make_folder, new_file
 
 MANIFEST_SCHEMA = "entry string, first_record bigint, records bigint"
 
@@ -59,11 +60,9 @@ def _zip_writer(out_dir: str, name: str, header: str, encoding: str):
         body = "\n".join([header, *lines.tolist()]) + "\n"
         data = body.encode(encoding, errors="replace")
         entry = entry_name(name, chunk)
-        final = os.path.join(out_dir, entry[: -len(".csv")] + ".zip")
-        tmp = f"{final}.{uuid.uuid4().hex}.tmp"
-        with zipfile.ZipFile(tmp, "w", compression=zipfile.ZIP_DEFLATED) as zf:
-            zf.writestr(entry, data)
-        os.replace(tmp, final)
+        with new_file(f"{out_dir}/{entry[: -len('.csv')]}.zip") as out:
+            with zipfile.ZipFile(out, "w", compression=zipfile.ZIP_DEFLATED) as zf:
+                zf.writestr(entry, data)
         n = int(lines.shape[0])
         first = int(pdf["_rec"].dropna().min()) if n else 1
         return pd.DataFrame({"entry": [entry], "first_record": [first], "records": [n]})
@@ -89,7 +88,7 @@ def export_zip_csv(
     gives one header-only entry.
     """
     spark = df.sparkSession
-    os.makedirs(out_dir, exist_ok=True)
+    make_folder(out_dir)
     header = _csv_header(labels or df.columns)
     line = F.to_csv(F.struct(*[F.col(f"`{c}`") for c in df.columns]), CSV_LINE_OPTIONS)
     numbered = number_rows(df, order, "_rec")
@@ -145,27 +144,40 @@ def repack_csv_parts(
     name: str,
     header: Sequence[str],
     encoding: str = "GBK",
-    max_lines: int = 500_000,
+    quote: str = '"',
 ) -> DataFrame:
-    """Merge headerless CSV part files in file-name order into headered, transcoded ZIP chunks.
+    """Merge headerless CSV part files in file-name order into one headered, transcoded ZIP archive.
 
-    Lines keep their order inside each part; hidden files such as the
-    ``_SUCCESS`` marker are ignored and empty parts add nothing.  Chunks are
-    counted in physical lines.  The source is only read, never deleted.
-    Returns the manifest.
+    Every byte between the parts' first and last record keeps its place; hidden
+    files such as the ``_SUCCESS`` marker are ignored and empty parts add
+    nothing.  One archive is one file, so one task writes it; it streams the
+    parts through, whatever their size.  The source is only read, never deleted.
+    Returns the manifest; records are counted, not lines.
     """
-    lines = spark.read.text(src_dir).select(
-        F.col("value").alias("_line"),
-        F.col("_metadata.file_name").alias("_file"),
-        F.col("_metadata.file_block_start").alias("_block"),
-        F.monotonically_increasing_id().alias("_pos"),
-    )
-    numbered = number_rows(lines, [F.col("_file"), F.col("_block"), F.col("_pos")], "_rec")
-    chunks = numbered.select(
-        (F.floor((F.col("_rec") - 1) / F.lit(max_lines)) + 1).cast("long").alias("_chunk"), "_rec", "_line"
-    )
-    if numbered.isEmpty():
-        chunks = spark.createDataFrame([(1, None, None)], "_chunk long, _rec long, _line string")
-    os.makedirs(out_dir, exist_ok=True)
-    writer = _zip_writer(out_dir, name, _csv_header(header), encoding)
-    return stage(chunks.groupBy("_chunk").applyInPandas(writer, MANIFEST_SCHEMA))
+    make_folder(out_dir)
+    parts = spark.read.format("binaryFile").load(src_dir).select("path").agg(F.array_sort(F.collect_list("path")).alias("paths"))
+    first = (_csv_header(header) + "\n").encode(encoding, errors="replace")
+
+    def write(batches):
+        for pdf in batches:
+            for paths in pdf["paths"]:
+                entry, records = entry_name(name, 1), 0
+                with new_file(f"{out_dir}/{name}.zip") as out, zipfile.ZipFile(out, "w", zipfile.ZIP_DEFLATED) as zf:
+                    with zf.open(entry, "w", force_zip64=True) as body:
+                        body.write(first)
+                        for path in paths:
+                            system, inner = locate(path)
+                            decode, quoted, text = codecs.getincrementaldecoder("utf-8")("replace"), False, ""
+                            with system.open_input_stream(inner, compression=None) as source:
+                                while chunk := source.read(1 << 20):
+                                    text = decode.decode(chunk)
+                                    for i, piece in enumerate(text.split(quote)):
+                                        quoted ^= i > 0
+                                        records += 0 if quoted else piece.count("\n")
+                                    body.write(text.encode(encoding, errors="replace"))
+                            if text and not text.endswith("\n"):
+                                body.write(b"\n")
+                                records += 1
+                yield pd.DataFrame({"entry": [entry], "first_record": [1], "records": [records]})
+
+    return stage(parts.mapInPandas(write, MANIFEST_SCHEMA))

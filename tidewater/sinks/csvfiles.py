@@ -62,6 +62,7 @@ def read_csv_parts(
         .option("quote", quote)
         .option("header", str(header).lower())
         .option("multiLine", "true")
+        .option("lineSep", "\n")  # else a carriage return in a text can pass for the end of a line
         .option("nullValue", "\u0000")
         .option("emptyValue", "")
         .csv(path)

@@ -17,10 +17,12 @@ import zipfile
 from xml.etree import ElementTree as ET
 
 import pandas as pd
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
+from tidewater.session import stage
+
 _NS = {
     "m": "http://schemas.openxmlformats.org/spreadsheetml/2006/main",
     "r": "http://schemas.openxmlformats.org/officeDocument/2006/relationships",
@@ -106,45 +108,48 @@ def read_range(content: bytes, address: str, max_rows: int | None = None) -> lis
     return [[rows.get(r, {}).get(col0 + i) for i in range(width)] for r in range(row0, last + 1)]
 
 
+def _names(header: list) -> list[str]:
+    """Column names of a header row; unnamed and repeated ones get their position."""
+    out: list[str] = []
+    for i, h in enumerate(header):
+        name = f"_c{i}" if h is None else str(h)
+        out.append(f"{name}_{i}" if name in out else name)
+    return out
+
+
 def scan_excel(
     spark: SparkSession, path: str, data_address: str = "A1", schema: T.StructType | str | None = None
 ) -> DataFrame:
     """Read one sheet range with a header row from every workbook under ``path``.
 
-    Columns are named by the header row of the first workbook read; without
-    a schema every value is text, and with one the values are cast (text that
-    does not fit becomes null).  ``workbook`` names the source file.
+    Each workbook's values are named by its own header row, so columns may stand
+    in any order and be missing (null) in some.  Without a schema the result has
+    the columns of all workbooks as text, those of the first workbook first;
+    with one it has the schema's columns, and text that does not fit becomes
+    null.  ``workbook`` names the source file.
     """
     files = spark.read.format("binaryFile").option("pathGlobFilter", "*.xlsx").load(path).select("path", "content")
 
-    def headers(batches):
-        for pdf in batches:
-            out = []
-            for p, content in zip(pdf["path"], pdf["content"]):
-                rows = read_range(content, data_address, max_rows=1)
-                out.append((p, [None if v is None else str(v) for v in rows[0]] if rows else []))
-            yield pd.DataFrame(out, columns=["path", "header"])
-
-    # One small row per workbook; only the first (by path) is brought to the driver.
-    first = (
-        files.mapInPandas(headers, "path string, header array<string>").orderBy("path").limit(1).collect()
-    )
-    if not first:
-        raise ValueError(f"no workbooks under {path}")
-    header = [h if h is not None else f"_c{i}" for i, h in enumerate(first[0]["header"])]
-    text_schema = T.StructType(
-        [T.StructField(h, T.StringType()) for h in header] + [T.StructField("workbook", T.StringType())]
-    )
-
     def parse(batches):
         for pdf in batches:
             for p, content in zip(pdf["path"], pdf["content"]):
-                rows = read_range(content, data_address)[1:]
-                body = [(r + [None] * len(header))[: len(header)] for r in rows]
-                yield pd.DataFrame(body, columns=header).assign(workbook=p)
+                rows = read_range(content, data_address)
+                names = _names(rows[0]) if rows else []
+                cells = [[None if v is None else str(v) for v in r] for r in rows[1:]]
+                yield pd.DataFrame({"workbook": [p], "names": [names], "cells": [cells]})
 
-    raw = files.mapInPandas(parse, text_schema)
+    books = files.mapInPandas(parse, "workbook string, names array<string>, cells array<array<string>>")
     if schema is None:
-        return raw
+        books = stage(books)
+        listed = books.select("workbook", F.posexplode("names").alias("at", "name")).groupBy("name")
+        first = listed.agg(F.min(F.struct("workbook", "at")).alias("first")).orderBy("first").collect()
+        if not first:
+            raise ValueError(f"no workbooks with a header under {path}")
+        schema = T.StructType([T.StructField(r["name"], T.StringType()) for r in first])
     st = schema if isinstance(schema, T.StructType) else T.StructType.fromDDL(schema)
-    return raw.select(*[F.col(f"`{f.name}`").try_cast(f.dataType).alias(f.name) for f in st.fields], "workbook")
+    rows = books.select("workbook", "names", F.explode("cells").alias("cells"))
+
+    def value(name: str) -> Column:
+        return F.get("cells", F.array_position("names", name).cast("int") - 1)
+
+    return rows.select(*[value(f.name).try_cast(f.dataType).alias(f.name) for f in st.fields], "workbook")

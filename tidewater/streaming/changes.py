@@ -77,7 +77,7 @@ def before_position(df: DataFrame, log_index: int, log_offset: int) -> DataFrame
 
 def whole_match(c: Column, pattern: str) -> Column:
     """Regular-expression match of the whole value (a null value never matches)."""
-    return c.rlike(f"^(?:{pattern})$")
+    return c.rlike(rf"\A(?:{pattern})\z")
 
 
 def filter_change_tables(df: DataFrame, db_pattern: str, table_pattern: str) -> DataFrame:
