@@ -105,9 +105,10 @@ def cut_repeated_strings(spark: SparkSession, docs: DataFrame, folder: str) -> D
 
     A character of which only some bytes repeat is kept whole.
     """
-    spans = repeats.repeated_spans(docs).withColumnRenamed("doc_id", "cut_id").withColumnRenamed("spans", "cut_spans")
-    joined = docs.join(spans, docs["doc_id"].cast("long") == F.col("cut_id"), "left").drop("cut_id")
-    return repeats.cut_texts(joined, docs.schema)
+    whole = docs.select(F.struct(*[F.col(f"`{c}`") for c in docs.columns]).alias("doc"))  # its columns may have any name
+    spans = repeats.repeated_spans(docs)
+    joined = whole.join(spans, F.col("doc.doc_id").cast("long") == spans["doc_id"], "left")
+    return repeats.cut_texts(joined.select("doc", "spans"), docs.schema)
 
 
 def drop_contaminated(spark: SparkSession, docs: DataFrame, folder: str) -> DataFrame:

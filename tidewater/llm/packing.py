@@ -30,7 +30,7 @@ from tidewater.session import session_conf, stage_table
 
 TOKENS = "doc_id bigint, part int, source string, ahead bigint, doc_tokens bigint, ids binary"
 PIECES = "doc_id bigint, start bigint, length bigint, ids_crc32 bigint, doc_tokens bigint, sequence_id bigint, offset bigint"
-CACHED_WORDS = 1_000_000
+CACHED_WORDS = 3_000_000
 
 
 class WordTokenizer:

@@ -285,8 +285,9 @@ def remove_repeats(docs: DataFrame, size: int = 50) -> DataFrame:
 
 
 def cut_texts(docs: DataFrame, schema: StructType) -> DataFrame:
-    """Cut ``cut_spans`` out of ``text`` and drop documents of which nothing but white space is left.
+    """Cut ``spans`` out of the text of ``doc`` and drop documents of which nothing but white space is left.
 
+    ``doc`` holds a document's columns, which are returned as ``schema``.
     A character that a span covers only in part stays.  Null texts and texts
     without spans are returned as they are.
     """
@@ -301,16 +302,16 @@ def cut_texts(docs: DataFrame, schema: StructType) -> DataFrame:
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         at = schema.names.index("text")
         for batch in batches:
-            texts = []
-            for text, spans in zip(batch["text"].cast(pa.binary()).to_pylist(), batch["cut_spans"].to_pylist()):
+            texts, gone = [], []
+            columns = batch["doc"].flatten()
+            for text, spans in zip(columns[at].cast(pa.binary()).to_pylist(), batch["spans"].to_pylist()):
+                gone.append(False)
                 if spans and text:
                     edges = [0, *(x for a, b in _merged(spans, len(text)) for x in whole(text, a, b)), len(text)]
                     text = b"".join(text[a:b] for a, b in zip(edges[::2], edges[1::2]))
-                    text = text if text.strip() else b"\0"  # marks a document that is used up
+                    gone[-1] = not text.strip()
                 texts.append(text)
-            columns = [batch[c] for c in schema.names]
-            gone = pa.array([t == b"\0" and bool(s) for t, s in zip(texts, batch["cut_spans"].to_pylist())], pa.bool_())
             columns[at] = pa.array(texts, pa.binary()).cast(pa.string())
-            yield pa.RecordBatch.from_arrays(columns, names=schema.names).filter(pc.invert(gone))
+            yield pa.RecordBatch.from_arrays(columns, names=schema.names).filter(pc.invert(pa.array(gone, pa.bool_())))
 
     return docs.mapInArrow(run, schema)
