@@ -3,8 +3,11 @@
 Shingles are hashed into groups and a document becomes the point of its group
 counts.  Two sets share at most the sum of the smaller counts of each group, so
 an R-tree, whose pages know the largest count of every group, leaves out whole
-pages that cannot reach the overlap needed.  The pairs left are checked on the
-full texts.
+pages that cannot reach the overlap needed.  There are many more groups than a
+common text has shingles, so most counts are 0 or 1 and the sum is close to the
+true overlap.  A point stores one bit for each group; shingles beyond the first
+of a group are counted together and added to the sum.  The pairs left are
+checked on the full texts.
 
 One tree for a whole corpus would be searched by every document.  Instead there
 is a tree for each rare shingle: two sets as similar as asked must share one of
@@ -27,7 +30,7 @@ from tidewater.llm.graph import components
 from tidewater.llm.text import mixed, shingle_sets
 from tidewater.session import session_conf, stage_table
 
-GROUPS, PAGE = 128, 64
+GROUPS, PAGE = 2048, 64
 COUNTERS = 1 << 18
 BATCH = {"spark.sql.execution.arrow.maxRecordsPerBatch": "2000"}
 ID_FILTER = {"spark.sql.optimizer.runtime.bloomFilter.applicationSideScanSizeThreshold": "0"}
@@ -56,8 +59,9 @@ def profiles(docs: DataFrame, width: int) -> DataFrame:
             rows = []
             for own in shingle_sets(_texts(batch), width):
                 np.add.at(counts, (own % np.uint64(COUNTERS)).astype(np.int64), 1)
-                point = np.bincount((own >> np.uint64(57)).astype(np.int64), minlength=GROUPS).astype("<u4")
-                rows.append((len(own), _node(own) if len(own) else None, point.tobytes()))
+                point = np.zeros(GROUPS, bool)
+                point[(own >> np.uint64(32)) % np.uint64(GROUPS)] = True
+                rows.append((len(own), _node(own) if len(own) else None, np.packbits(point).tobytes()))
             sizes, nodes, points = zip(*rows) if rows else ((), (), ())
             columns = [batch["doc_id"], pa.array(sizes, pa.int64()), pa.array(nodes, pa.int64()), pa.array(points, pa.binary()), pa.nulls(len(rows), pa.binary())]
             yield pa.RecordBatch.from_arrays(columns, names=["doc_id", "n_shingles", "node", "point", "counts"])
@@ -148,37 +152,56 @@ def shared_keys(keys: DataFrame) -> DataFrame:
 
 
 class CountTree:
-    """An R-tree over group counts: each page has the largest count of every group and the sizes of its sets."""
-
-    def __init__(self, points: np.ndarray, sizes: np.ndarray) -> None:
-        self.levels = [(points, sizes, sizes)]
-        while len(self.levels[-1][0]) > PAGE:
-            most, low, high = self.levels[-1]
-            at = np.arange(0, len(most), PAGE)
-            self.levels.append((np.maximum.reduceat(most, at), np.minimum.reduceat(low, at), np.maximum.reduceat(high, at)))
-
-    def pairs(self, percent: int) -> tuple[np.ndarray, np.ndarray]:
-        """Pairs of sets whose counts allow the similarity, found from the top pages down."""
-        n = len(self.levels[-1][0])
-        a, b = np.triu_indices(n, k=0)
-        for depth in range(len(self.levels) - 1, -1, -1):
-            most, low, high = self.levels[depth]
-            keep = []
-            for i in range(0, len(a), 100_000):
-                x, y = a[i : i + 100_000], b[i : i + 100_000]
-                bound = np.minimum(most[x], most[y]).sum(axis=1, dtype=np.int64)
-                close = 100 * np.minimum(high[x], high[y]) >= percent * np.maximum(low[x], low[y])
-                keep.append(close & ((100 + percent) * bound >= percent * (low[x] + low[y])))
-            keep = np.concatenate(keep)
-            a, b = a[keep], b[keep]
-            if depth:
-                below = len(self.levels[depth - 1][0])
-                inner = np.arange(PAGE)
-                a, b = (a[:, None, None] * PAGE + inner[:, None]), (b[:, None, None] * PAGE + inner)
-                a, b = (x.reshape(-1) for x in np.broadcast_arrays(a, b))
-                keep = (a <= b) & (b < below)
-                a, b = a[keep], b[keep]
-        return a[a < b], b[a < b]
+    """An R-tree over group counts.
+
+    A page has the largest count of every 16 groups, the most shingles beyond
+    the first of a group, and the ranges of the sizes and components of its sets.
+    """
+
+    def __init__(self, points: np.ndarray, sizes: np.ndarray, components: np.ndarray) -> None:
+        counts = np.bitwise_count(points.view("<u2"))
+        beyond = sizes - counts.sum(axis=1, dtype=np.int64)
+        self.levels = [(points.view("<u8"), beyond, sizes, sizes, components, components)]
+        while len(counts) > PAGE:
+            at = np.arange(0, len(counts), PAGE)
+            counts = np.maximum.reduceat(counts, at)
+            ranges = [f.reduceat(x, at) for f, x in zip((np.maximum, np.minimum, np.maximum, np.minimum, np.maximum), self.levels[-1][1:])]
+            self.levels.append((counts, *ranges))
+
+    def pairs(self, percent: int) -> Iterator[tuple[np.ndarray, np.ndarray, np.ndarray]]:
+        """Pairs of sets of different components whose counts allow the similarity, with the most they can share."""
+        yield from self._below(len(self.levels) - 1, *np.triu_indices(len(self.levels[-1][0])), percent)
+
+    def _below(self, depth: int, a: np.ndarray, b: np.ndarray, percent: int) -> Iterator[tuple[np.ndarray, np.ndarray, np.ndarray]]:
+        counts, beyond, low, high, first, last = self.levels[depth]
+        apart = (first[a] != last[b]) | (last[a] != first[b])
+        close = 100 * np.minimum(high[a], high[b]) >= percent * np.maximum(low[a], low[b])
+        a, b = a[apart & close], b[apart & close]
+        shared = np.minimum(counts[a], counts[b]) if depth else np.bitwise_count(counts[a] & counts[b])
+        most = shared.sum(axis=1, dtype=np.int64) + np.minimum(beyond[a], beyond[b])
+        keep = (100 + percent) * most >= percent * (low[a] + low[b])
+        a, b = a[keep], b[keep]
+        if not depth:
+            yield a, b, most[keep]
+            return
+        inner = np.arange(PAGE)
+        for i in range(0, len(a), 16):  # few pages at a time, for bounded memory
+            x, y = np.broadcast_arrays(a[i : i + 16, None, None] * PAGE + inner[:, None], b[i : i + 16, None, None] * PAGE + inner)
+            inside = (x <= y) & (y < len(self.levels[depth - 1][0]))
+            yield from self._below(depth - 1, x[inside], y[inside], percent)
+
+
+def _nearest(pairs: Iterator[tuple[np.ndarray, np.ndarray, np.ndarray]], sizes: np.ndarray) -> Iterator[tuple[np.ndarray, np.ndarray]]:
+    """Each set with the one that it may resemble most."""
+    best, other = np.zeros(len(sizes)), np.full(len(sizes), -1)
+    for a, b, most in pairs:
+        score = most / (sizes[a] + sizes[b])
+        order = np.argsort(score, kind="stable")
+        for x, y in ((a[order], b[order]), (b[order], a[order])):
+            better = score[order] > best[x]
+            best[x[better]], other[x[better]] = score[order][better], y[better]  # the last and highest one stays
+    found = np.flatnonzero(other >= 0)
+    yield found, other[found]
 
 
 def open_pairs(rows: DataFrame, percent: int, nearest: bool) -> DataFrame:
@@ -191,24 +214,19 @@ def open_pairs(rows: DataFrame, percent: int, nearest: bool) -> DataFrame:
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for columns, starts in _groups(batches):
             rep, size, component = (columns[c].to_numpy() for c in ("rep", "size", "component"))
-            points = np.frombuffer(b"".join(columns["point"].to_pylist()), "<u4").reshape(-1, GROUPS)
+            points = np.frombuffer(b"".join(columns["point"].to_pylist()), np.uint8).reshape(-1, GROUPS // 8)
             found = [np.zeros((0, 2), np.int64)]
             for start, end in zip(starts[:-1], starts[1:]):
-                if end - start < 2 or (component[start:end] == component[start]).all():
+                if component[start] == component[end - 1]:  # sorted, so all are connected
                     continue
-                a, b = CountTree(points[start:end], size[start:end].astype(np.int64)).pairs(percent)
-                apart = component[start + a] != component[start + b]
-                a, b = start + a[apart], start + b[apart]
-                if nearest and len(a):
-                    bound = np.concatenate([np.minimum(points[a[i : i + 100_000]], points[b[i : i + 100_000]]).sum(axis=1) for i in range(0, len(a), 100_000)])
-                    order = np.argsort(-bound / (size[a] + size[b]), kind="stable")
-                    best = np.union1d(*(order[np.unique(x[order], return_index=True)[1]] for x in (a, b)))
-                    a, b = a[best], b[best]
-                found.append(np.sort(np.stack([rep[a], rep[b]], 1), axis=1))
+                sizes = size[start:end].astype(np.int64)
+                pairs = CountTree(points[start:end], sizes, component[start:end]).pairs(percent)
+                for a, b, *_ in _nearest(pairs, sizes) if nearest else pairs:
+                    found.append(np.sort(np.stack([rep[start + a], rep[start + b]], 1), axis=1))
             pairs = np.unique(np.concatenate(found), axis=0)
             yield pa.RecordBatch.from_arrays([pa.array(pairs[:, 0]), pa.array(pairs[:, 1])], names=["a", "b"])
 
-    return rows.repartition("key").sortWithinPartitions("key", "size", "rep").mapInArrow(run, "a bigint, b bigint").distinct()
+    return rows.repartition("key").sortWithinPartitions("key", "component", "size", "rep").mapInArrow(run, "a bigint, b bigint").distinct()
 
 
 def similar(pairs: DataFrame, docs: DataFrame, nodes: DataFrame, width: int, percent: int) -> DataFrame:
