@@ -4,6 +4,7 @@ import pytest
 
 from tests.conftest import table_dir
 from tidewater.plans import changes
+from tidewater.session import stage
 from tidewater.streaming.changes import ENVELOPE
 from tidewater.streaming.replica import apply_change_batch, live_rows, seed_replica
 
@@ -99,3 +100,17 @@ def test_replicate_seeds_snapshot_and_survives_restart(spark):
     accounts = {k[2]: v for k, v in got.items() if k[1] == "account"}
     state = {r.id: r for r in changes.apply_account_changes(spark, folder).collect()}
     assert set(accounts) == set(state)
+
+
+def test_lineage_of_a_long_chain_takes_few_rounds(spark, monkeypatch):
+    # Made-up log: account 0 changes its id 300 times, account 1000 is deleted after one change.
+    image = lambda i: f'{{"id": {i}}}'
+    rows = [("update_rows", 1, i, 0, image(i), image(i + 1)) for i in range(300)]
+    rows += [("update_rows", 2, 0, 0, image(1000), image(1001)), ("delete_rows", 2, 1, 0, image(1001), None)]
+    events = spark.createDataFrame(rows, "event_type string, log_index long, log_offset long, row_index int, before string, after string")
+    staged = []
+    monkeypatch.setattr(changes, "stage", lambda df: staged.append(1) or stage(df))
+    ids = spark.createDataFrame([(0,), (1000,), (5000,)], "id long")
+    got = {tuple(r) for r in changes.id_lineage(ids, events).collect()}
+    assert got == {(0, 300, 300), (1000, None, 1), (5000, 5000, 0)}
+    assert len(staged) <= 12

@@ -146,98 +146,80 @@ def hottest_changed_keys(spark: SparkSession, folder: str, n: int = 10) -> DataF
     return top_n(counts, order, n).select("rank", "db", "table", "id", "changes")
 
 
-def next_move(active: DataFrame, moves: DataFrame) -> DataFrame:
-    """For each active lineage, the first move of the id it holds after its position.
-
-    An as-of lookup without a range join: lineage probes and the moves of the
-    ids they hold are put in one frame partitioned by id and ordered by
-    position descending, and a running ``last(ignorenulls)`` over the rows
-    before each probe finds the nearest later move.  Each row is read once;
-    no (lineage, move) pairs are formed.
+def next_moves(holders: DataFrame, moves: DataFrame) -> DataFrame:
+    """Add ``next``: the position of the first move, after ``pos``, of the id that a row holds (``current_id``).
+
+    An as-of lookup without a range join: holders and moves are put in one
+    frame partitioned by id and ordered by position descending, and a running
+    ``last(ignorenulls)`` over the rows before each holder finds the nearest
+    later move.  Each row is read once; no (holder, move) pairs are formed.
+    """
+    held = holders.where("current_id is not null")
+    probes = held.select(F.col("current_id").alias("_id"), "pos", F.struct(*held.columns).alias("holder"))
+    no_holder = F.lit(None).cast(probes.schema["holder"].dataType).alias("holder")
+    rows = moves.select(F.col("from_id").alias("_id"), "pos", no_holder).unionByName(probes)
+    is_move = F.col("holder").isNull()
+    w = Window.partitionBy("_id").orderBy(F.col("pos").desc(), is_move).rowsBetween(Window.unboundedPreceding, -1)
+    found = rows.withColumn("next", F.last(F.when(is_move, F.col("pos")), ignorenulls=True).over(w))
+    gone = holders.where("current_id is null").withColumn("next", F.lit(None).cast(rows.schema["pos"].dataType))
+    return found.where(~is_move).select("holder.*", "next").unionByName(gone)
+
+
+def follow_moves(moves: DataFrame) -> DataFrame:
+    """Where each move leads in the end: ``from_id, pos, current_id, hops``.
+
+    ``moves`` has ``from_id, pos, to_id, ends``.  Every move is linked to its
+    successor once; then each round joins the links with themselves, which
+    doubles the steps they span, so a chain of n moves takes about log2(n) rounds.
     """
-    held = active.select(F.col("current_id").alias("from_id")).distinct()
-    candidates = moves.join(held, "from_id", "left_semi")
-    probes = active.select(
-        F.col("current_id").alias("_id"),
+    steps = moves.select(
+        "from_id",
         "pos",
-        "snapshot_id",
-        F.lit(None).cast(moves.schema["mv"].dataType).alias("mv"),
+        F.when(~F.col("ends"), F.col("to_id")).alias("current_id"),
+        F.when(F.col("ends"), 0).otherwise(1).alias("hops"),
     )
-    rows = candidates.select(
-        F.col("from_id").alias("_id"), "pos", F.lit(None).cast("bigint").alias("snapshot_id"), "mv"
-    ).unionByName(probes)
-    w = Window.partitionBy("_id").orderBy(F.col("pos").desc()).rowsBetween(Window.unboundedPreceding, -1)
-    found = rows.withColumn("_n", F.last("mv", ignorenulls=True).over(w))
-    return found.where(F.col("snapshot_id").isNotNull()).select("snapshot_id", "_n")
+    links = stage(next_moves(steps, moves))
+    while not links.where("next is not null").isEmpty():
+        ahead = links.select(
+            F.col("from_id").alias("current_id"),
+            F.col("pos").alias("next"),
+            F.col("current_id").alias("then_id"),
+            F.col("hops").alias("more"),
+            F.col("next").alias("after"),
+        )
+        jumped = links.where("next is not null").join(ahead, ["current_id", "next"])
+        jumped = jumped.select(
+            "from_id", "pos", F.col("then_id").alias("current_id"), (F.col("hops") + F.col("more")).alias("hops"), F.col("after").alias("next")
+        )
+        links = stage(links.where("next is null").unionByName(jumped))
+    return links.drop("next")
 
 
-def account_id_lineage(spark: SparkSession, folder: str) -> DataFrame:
-    """Each snapshot account followed through id-changing updates to its current id.
+def id_lineage(ids: DataFrame, events: DataFrame) -> DataFrame:
+    """Each row of ``ids`` (``id``) followed through the id-changing updates and deletes of ``events``.
 
-    Rounds of as-of lookups (``next_move``): every unfinished lineage takes
-    the first id-changing update or delete of the id it holds after its
-    current position, and moves or ends.  Rounds repeat until no lineage
-    moves; each round's state is staged to cut the plan's lineage.
+    Returns ``snapshot_id, current_id, hops``; the current id of a deleted row is null.
     """
-    ev = only_table(row_events(spark, folder), *ACCOUNT)
-    bid, aid = image_id(F.col("before")), image_id(F.col("after"))
-    et = F.col("event_type")
-    moves = (
-        ev.select(et.alias("et"), bid.alias("from_id"), aid.alias("to_id"), F.struct(*POSITION).alias("pos"))
-        .where(
-            F.col("from_id").isNotNull()
-            & (
-                (F.col("et") == "delete_rows")
-                | ((F.col("et") == "update_rows") & ~F.col("from_id").eqNullSafe(F.col("to_id")))
-            )
-        )
-        .select(
-            "from_id",
-            "pos",
-            F.struct(
-                F.when(F.col("et") == "update_rows", F.col("to_id")).alias("to_id"),
-                (F.col("et") == "delete_rows").alias("ends"),
-                F.col("pos").alias("pos"),
-            ).alias("mv"),
-        )
-        .distinct()
-    )
-    moves = stage(moves)
-    start = F.struct(
-        F.lit(-1).cast("bigint").alias("log_index"),
-        F.lit(-1).cast("bigint").alias("log_offset"),
-        F.lit(-1).alias("row_index"),
+    bid, aid, et = image_id(F.col("before")), image_id(F.col("after")), F.col("event_type")
+    moved = (et == "delete_rows") | ((et == "update_rows") & ~bid.eqNullSafe(aid))
+    found = events.where(bid.isNotNull() & moved).select(
+        bid.alias("from_id"), F.struct(*POSITION).alias("pos"), F.struct((et == "delete_rows").alias("ends"), aid.alias("to_id")).alias("move")
     )
-    state = read_table(spark, folder, "account_snapshot").select(
-        F.col("id").alias("snapshot_id"),
-        F.col("id").alias("current_id"),
-        start.alias("pos"),
-        F.lit(0).alias("hops"),
-        F.lit(False).alias("done"),
+    # One move for each id and position: repeated events count once.
+    moves = stage(found.groupBy("from_id", "pos").agg(F.min("move").alias("move")).select("from_id", "pos", "move.*"))
+    start = F.struct(*[F.lit(-1).cast(t).alias(c) for c, t in zip(POSITION, ["bigint", "bigint", "int"])])
+    held = next_moves(ids.select(F.col("id").alias("snapshot_id"), F.col("id").alias("current_id"), start.alias("pos")), moves)
+    ends = follow_moves(moves).select(F.col("from_id").alias("current_id"), F.col("pos").alias("next"), F.col("current_id").alias("last_id"), "hops")
+    return held.join(ends, ["current_id", "next"], "left").select(
+        "snapshot_id",
+        F.when(F.col("next").isNull(), F.col("current_id")).otherwise(F.col("last_id")).alias("current_id"),
+        F.coalesce("hops", F.lit(0)).cast("int").alias("hops"),
     )
-    finished = []
-    active = state
-    while True:
-        stepped = active.join(next_move(active, moves), "snapshot_id", "left").select(
-            "snapshot_id",
-            F.when(F.col("_n").isNull(), F.col("current_id"))
-            .when(F.col("_n.ends"), F.lit(None).cast("bigint"))
-            .otherwise(F.col("_n.to_id"))
-            .alias("current_id"),
-            F.coalesce(F.col("_n.pos"), F.col("pos")).alias("pos"),
-            (F.col("hops") + F.when(F.col("_n").isNotNull() & ~F.col("_n.ends"), 1).otherwise(0)).alias("hops"),
-            (F.col("_n").isNull() | F.col("_n.ends")).alias("done"),
-        )
-        # Only this round's rows are staged; finished lineages are set aside.
-        stepped = stage(stepped)
-        finished.append(stepped.where(F.col("done")))
-        active = stepped.where(~F.col("done"))
-        if active.isEmpty():
-            break
-    out = finished[0]
-    for f in finished[1:]:
-        out = out.unionByName(f)
-    return out.select("snapshot_id", "current_id", F.col("hops").cast("int").alias("hops"))
+
+
+def account_id_lineage(spark: SparkSession, folder: str) -> DataFrame:
+    """Each snapshot account followed through id-changing updates to its current id."""
+    return id_lineage(read_table(spark, folder, "account_snapshot"), only_table(row_events(spark, folder), *ACCOUNT))
 
 
 # ------------------------------------------------------------------ streams
