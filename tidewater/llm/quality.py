@@ -72,7 +72,7 @@ def kneser_ney(counts: DataFrame) -> np.ndarray:
     levels = [counts]
     for size in range(ORDER - 1, 0, -1):  # shorter grams count the distinct symbols seen before them
         levels.append(levels[-1].groupBy((F.col("gram") % CLASSES**size).alias("gram")).agg(F.count("*").alias("n")))
-    chance = np.full(CLASSES, 1 / CLASSES)
+    chance = np.full(CLASSES, 1 / CLASSES, np.float32)
     for size, level in enumerate(reversed(levels), 1):
         level = stage_table(level, "gram-counts")
         ones = {r["n"]: r["k"] for r in level.where("n <= 4").groupBy("n").agg(F.count("*").alias("k")).collect()}
@@ -82,15 +82,17 @@ def kneser_ney(counts: DataFrame) -> np.ndarray:
         discount = F.when(F.col("n") == 1, cut[0]).when(F.col("n") == 2, cut[1]).otherwise(cut[2])
         context = F.floor(F.col("gram") / CLASSES).alias("context")
         contexts = level.groupBy(context).agg(F.sum("n").alias("all"), F.sum(discount).alias("left"))
-        seen = level.withColumn("context", context).join(contexts, "context").select("gram", ((F.col("n") - discount) / F.col("all")).alias("share")).toPandas()
+        seen = level.withColumn("context", context).join(contexts, "context").select(F.col("gram").cast("int"), ((F.col("n") - discount) / F.col("all")).cast("float").alias("share")).toPandas()
         left = contexts.select("context", (F.col("left") / F.col("all")).alias("left")).toPandas()
-        rest = np.ones(CLASSES ** (size - 1))
+        rest = np.ones(CLASSES ** (size - 1), np.float32)
         rest[left["context"].to_numpy(np.int64)] = left["left"]
         # An n-gram's shorter form drops its first symbol, so the lower level repeats for each of them.
         lower = chance.reshape(-1, CLASSES) if size > 1 else chance[None]
-        chance = (rest.reshape(-1, len(lower), 1) * lower[None]).astype(np.float32).reshape(-1)
-        chance[seen["gram"].to_numpy(np.int64)] += seen["share"].to_numpy(np.float32)
-    return -np.log2(np.maximum(chance, 1e-9)).astype(np.float16)
+        chance = (rest.reshape(-1, len(lower), 1) * lower[None]).reshape(-1)
+        chance[seen["gram"].to_numpy()] += seen["share"].to_numpy()
+    # In place: the table is the largest thing that the driver holds.
+    np.log2(np.maximum(chance, 1e-9, out=chance), out=chance)
+    return np.negative(chance, out=chance).astype(np.float16)
 
 
 def _perplexity(texts: pa.Array, bits: np.ndarray) -> np.ndarray:
