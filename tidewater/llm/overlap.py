@@ -72,22 +72,24 @@ def profiles(docs: DataFrame, width: int) -> DataFrame:
 
 
 def _frequencies(counts: DataFrame) -> np.ndarray:
-    """Sum of the tasks' counters; a few tasks add them up before the last sum."""
+    """Sum of the tasks' counters: a few tasks add them up, then one adds those few rows."""
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         total = np.zeros(COUNTERS, np.int64)
         for batch in batches:
-            for own in batch["counts"].to_pylist():
-                total += np.frombuffer(own, "<u4")
-        yield pa.RecordBatch.from_pydict({"counts": [total.tobytes()]})
+            for own in batch["counts"]:
+                total += np.frombuffer(own.as_py(), "<u4")
+        # Only small counts matter: larger ones all mean a common shingle.
+        yield pa.RecordBatch.from_pydict({"counts": [np.minimum(total, (1 << 24) - 1).astype("<u4").tobytes()]})
 
-    sums = counts.select("counts").coalesce(16).mapInArrow(run, "counts binary").collect()
-    return sum((np.frombuffer(r["counts"], np.int64) for r in sums), np.zeros(COUNTERS, np.int64))
+    few = counts.select("counts").coalesce(16).mapInArrow(run, "counts binary")
+    total = few.repartition(1).mapInArrow(run, "counts binary").first()
+    return np.frombuffer(total["counts"], "<u4")
 
 
 def rare_keys(docs: DataFrame, width: int, percent: int, frequencies: np.ndarray) -> DataFrame:
     """The rarest shingles of each set, enough that similar sets share one: ``key, node, size``."""
-    known = docs.sparkSession.sparkContext.broadcast(np.minimum(frequencies, (1 << 24) - 1).astype(np.uint64))
+    known = docs.sparkSession.sparkContext.broadcast(frequencies)
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
@@ -99,7 +101,7 @@ def rare_keys(docs: DataFrame, width: int, percent: int, frequencies: np.ndarray
                 seen.add(node)
                 wanted = len(own) - -(-len(own) * percent // 100) + 1
                 # One order for all documents: rarer shingles first, then by hash.
-                rank = known.value[(own % np.uint64(COUNTERS)).astype(np.int64)] << np.uint64(40) | own >> np.uint64(24)
+                rank = known.value[(own % np.uint64(COUNTERS)).astype(np.int64)].astype(np.uint64) << np.uint64(40) | own >> np.uint64(24)
                 first = own[rank <= np.partition(rank, wanted - 1)[wanted - 1]]
                 keys.append(first)
                 nodes.append(np.full(len(first), node, np.int64))
