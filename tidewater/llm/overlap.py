@@ -88,12 +88,17 @@ def _frequencies(counts: DataFrame) -> np.ndarray:
 
 
 def rare_keys(docs: DataFrame, width: int, percent: int, frequencies: np.ndarray) -> DataFrame:
-    """The rarest shingles of each set, enough that similar sets share one: ``key, node, size``."""
+    """The rarest shingles of each set, enough that similar sets share one: ``key, node, size, reach``.
+
+    If a key is the rarest shingle that two sets share, they have none of the
+    rarer ones in common.  ``reach`` is the size of the largest set that can
+    still be similar then.
+    """
     known = docs.sparkSession.sparkContext.broadcast(frequencies)
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
-            keys, nodes, sizes, seen = [], [], [], set()
+            keys, nodes, sizes, reaches, seen = [], [], [], [], set()
             for own in shingle_sets(_texts(batch), width):
                 node = _node(own) if len(own) else None
                 if node is None or node in seen:
@@ -102,14 +107,16 @@ def rare_keys(docs: DataFrame, width: int, percent: int, frequencies: np.ndarray
                 wanted = len(own) - -(-len(own) * percent // 100) + 1
                 # One order for all documents: rarer shingles first, then by hash.
                 rank = known.value[(own % np.uint64(COUNTERS)).astype(np.int64)].astype(np.uint64) << np.uint64(40) | own >> np.uint64(24)
-                first = own[rank <= np.partition(rank, wanted - 1)[wanted - 1]]
+                rare = rank <= np.partition(rank, wanted - 1)[wanted - 1]
+                first, rarer = own[rare], np.searchsorted(np.sort(rank[rare]), rank[rare])
+                reaches.append(((100 + percent) * (len(own) - rarer) // percent - len(own)).astype(np.int32))
                 keys.append(first)
                 nodes.append(np.full(len(first), node, np.int64))
                 sizes.append(np.full(len(first), len(own), np.int32))
             if keys:
-                yield pa.RecordBatch.from_arrays([pa.array(np.concatenate(keys).view(np.int64)), pa.array(np.concatenate(nodes)), pa.array(np.concatenate(sizes))], names=["key", "node", "size"])
+                yield pa.RecordBatch.from_arrays([pa.array(np.concatenate(keys).view(np.int64)), pa.array(np.concatenate(nodes)), pa.array(np.concatenate(sizes)), pa.array(np.concatenate(reaches))], names=["key", "node", "size", "reach"])
 
-    return docs.select("text").mapInArrow(run, "key bigint, node bigint, size int")
+    return docs.select("text").mapInArrow(run, "key bigint, node bigint, size int, reach int")
 
 
 def _groups(batches: Iterator[pa.RecordBatch], rows: int = 50_000) -> Iterator[tuple[dict, np.ndarray]]:
@@ -132,25 +139,32 @@ def _groups(batches: Iterator[pa.RecordBatch], rows: int = 50_000) -> Iterator[t
 
 
 def shared_keys(keys: DataFrame) -> DataFrame:
-    """The rows whose key more than one set has; each task streams through its sorted keys."""
+    """The rows whose key another set within reach has; each task streams through its sorted keys."""
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        held = None  # the last row, with whether it is known to be shared
+        # The last row, whether it is known to stay, and the farthest reach and least size of its key so far.
+        held, stays, farthest, least = None, False, 0, 0
         for batch in batches:
-            table = pa.Table.from_batches([batch] if held is None else [held[0], batch]).combine_chunks()
+            table = pa.Table.from_batches([batch] if held is None else [held, batch]).combine_chunks()
             key, node = table["key"].to_numpy(), table["node"].to_numpy()
-            same = key[1:] == key[:-1]
-            fresh = np.concatenate([[True], ~same | (node[1:] != node[:-1])])  # equal sets of different batches
+            fresh = np.concatenate([[True], (key[1:] != key[:-1]) | (node[1:] != node[:-1])])  # equal sets of different batches
             table, key = table.filter(pa.array(fresh)), key[fresh]
-            same = np.concatenate([[held is not None and held[1]], key[1:] == key[:-1], [False]])
-            shared = same[:-1] | same[1:]
-            out = table.slice(0, len(key) - 1).filter(pa.array(shared[:-1]))
-            held = table.slice(len(key) - 1).combine_chunks().to_batches()[0], bool(same[-2])
-            yield from out.combine_chunks().to_batches()
-        if held is not None and held[1]:
-            yield held[0]
-
-    return keys.repartition("key").sortWithinPartitions("key", "size", "node").mapInArrow(run, keys.schema)
+            size, reach = (table[c].to_numpy().astype(np.int64) for c in ("size", "reach"))
+            same = key[1:] == key[:-1]
+            group = np.concatenate([[0], np.cumsum(~same)])
+            smallest, far = size[np.flatnonzero(np.concatenate([[True], ~same]))], np.maximum(reach, 0)
+            if held is not None:
+                smallest[0], far[0] = least, max(far[0], farthest)
+            far = np.maximum.accumulate(group << 32 | far) & 0xFFFFFFFF
+            keep = np.concatenate([[stays], same & (far[:-1] >= size[1:]) & (smallest[group[1:]] <= reach[1:])])
+            keep[:-1] |= same & (size[1:] <= reach[:-1])
+            yield from table.select(["key", "node", "size"]).slice(0, len(key) - 1).filter(pa.array(keep[:-1])).combine_chunks().to_batches()
+            held = table.slice(len(key) - 1).combine_chunks().to_batches()[0]
+            stays, farthest, least = bool(keep[-1]), int(far[-1]), int(smallest[-1])
+        if stays:
+            yield held.select(["key", "node", "size"])
+
+    return keys.repartition("key").sortWithinPartitions("key", "size", "node").mapInArrow(run, "key bigint, node bigint, size int")
 
 
 class CountTree:
