@@ -245,6 +245,21 @@ def open_pairs(rows: DataFrame, percent: int, nearest: bool) -> DataFrame:
     return rows.repartition("key").sortWithinPartitions("key", "component", "size", "rep").mapInArrow(run, "a bigint, b bigint").distinct()
 
 
+def possible(pairs: DataFrame, nodes: DataFrame, percent: int) -> DataFrame:
+    """The pairs ``a, b`` of representatives whose counts allow the similarity."""
+
+    def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            x, y = (np.frombuffer(b"".join(batch[c].to_pylist()), "<u8").reshape(-1, GROUPS // 64) for c in ("point_a", "point_b"))
+            sizes = [batch[c].to_numpy() for c in ("size_a", "size_b")]
+            beyond = [size - np.bitwise_count(p).sum(axis=1, dtype=np.int64) for size, p in zip(sizes, (x, y))]
+            most = np.bitwise_count(x & y).sum(axis=1, dtype=np.int64) + np.minimum(*beyond)
+            yield batch.select(["a", "b"]).filter(pa.array((100 + percent) * most >= percent * (sizes[0] + sizes[1])))
+
+    a, b = (nodes.select(F.col("rep").alias(x), F.col("point").alias(f"point_{x}"), F.col("n_shingles").alias(f"size_{x}")) for x in "ab")
+    return pairs.join(a, "a").join(b, "b").mapInArrow(run, "a bigint, b bigint")
+
+
 def similar(pairs: DataFrame, docs: DataFrame, nodes: DataFrame, width: int, percent: int) -> DataFrame:
     """The pairs of representatives ``a < b`` whose full texts are as similar as asked."""
 
@@ -286,7 +301,7 @@ def jaccard_join(docs: DataFrame, width: int = 5, percent: int = 80) -> DataFram
         frequencies = _frequencies(rows.where("counts is not null"))
         keys = stage_table(shared_keys(rare_keys(docs, width, percent, frequencies)), "shared-keys")
     rows = rows.where("counts is null").drop("counts")
-    nodes = stage_table(rows.where("node is not null").groupBy("node").agg(F.min("doc_id").alias("rep"), F.first("point").alias("point")), "nodes")
+    nodes = stage_table(rows.where("node is not null").groupBy("node").agg(F.min("doc_id").alias("rep"), F.first("point").alias("point"), F.first("n_shingles").alias("n_shingles")), "nodes")
 
     # Documents of about one size that share a key all try the one that shares most keys.
     degree = keys.groupBy("node").agg(F.count("*").alias("degree"))
@@ -296,7 +311,9 @@ def jaccard_join(docs: DataFrame, width: int = 5, percent: int = 80) -> DataFram
     tries = met.join(central, ["key", "band"]).groupBy("node").agg(F.max("centre").alias("centre")).select("node", F.col("centre.node").alias("other")).where("node != other")
     reps = nodes.select("node", "rep")
     named = tries.join(reps, "node").join(reps.toDF("other", "other_rep"), "other")
-    first = stage_table(named.select(F.least("rep", "other_rep").alias("a"), F.greatest("rep", "other_rep").alias("b")).distinct(), "first-pairs")
+    first = named.select(F.least("rep", "other_rep").alias("a"), F.greatest("rep", "other_rep").alias("b")).distinct()
+    with session_conf(spark, BATCH):
+        first = stage_table(possible(first, nodes, percent), "first-pairs")
     links = similar(first, docs, nodes, width, percent)
 
     # What is still apart is compared by key: each set with its nearest, then all that is left.
