@@ -6,7 +6,7 @@ from tests.conftest import table_dir
 from tidewater.plans import changes
 from tidewater.session import stage
 from tidewater.streaming.changes import ENVELOPE
-from tidewater.streaming.replica import apply_change_batch, live_rows, seed_replica
+from tidewater.streaming.replica import apply_change_batch, compact_replica, live_rows, seed_replica
 
 
 def _ev(db, table, kind, li, lo, before=None, after=None, ri=0):
@@ -42,18 +42,44 @@ def _state(spark, path):
 def test_replica_ignores_batch_split_order_and_replay(spark, scratch, split):
     path = f"{scratch}/shop/account"
     seed = spark.createDataFrame([(1, _img(1, "a")), (2, _img(2, "b"))], "id long, image string")
-    seed_replica(seed, path, n_buckets=4)
+    seed_replica(seed, path)
     for batch in split:
-        apply_change_batch(spark, spark.createDataFrame(batch, ENVELOPE), {("shop", "account"): path}, 4)
+        apply_change_batch(spark, spark.createDataFrame(batch, ENVELOPE), {("shop", "account"): path})
     assert _state(spark, path) == EXPECTED
 
 
 def test_empty_batch_changes_nothing(spark, scratch):
     path = f"{scratch}/t"
-    apply_change_batch(spark, spark.createDataFrame([], ENVELOPE), {("shop", "account"): path}, 4)
+    apply_change_batch(spark, spark.createDataFrame([], ENVELOPE), {("shop", "account"): path})
     assert _state(spark, path) == {}
 
 
+def test_batches_add_their_own_rows_and_compaction_keeps_the_state(spark, scratch):
+    path, compact = f"{scratch}/account", f"{scratch}/account-compact"
+    seed_replica(spark.createDataFrame([(1, _img(1, "a")), (2, _img(2, "b"))], "id long, image string"), path)
+    stored = []
+    for batch in (BATCH1, BATCH2):
+        apply_change_batch(spark, spark.createDataFrame(batch, ENVELOPE), {("shop", "account"): path})
+        stored.append(spark.read.parquet(path).count())
+    assert stored == [4, 7]
+    compact_replica(spark, path, compact)
+    assert spark.read.parquet(compact).count() == 4  # two live rows and two tombstones
+    apply_change_batch(spark, spark.createDataFrame(LATE, ENVELOPE), {("shop", "account"): compact})
+    assert _state(spark, compact) == EXPECTED
+
+
+def _replayed_accounts(events):
+    """Last image of each account that an event touched, None once deleted."""
+    last = {}
+    for e in sorted(events, key=lambda e: (e.log_index, e.log_offset, e.row_index)):
+        before, after = (json.loads(x) if x else {} for x in (e.before, e.after))
+        if before.get("id") is not None and e.event_type != "write_rows":
+            last[before["id"]] = None
+        if after.get("id") is not None and e.event_type != "delete_rows":
+            last[after["id"]] = after
+    return last
+
+
 def _brute_lineage(snapshot_ids, events):
     moves = []
     for e in events:
@@ -100,6 +126,9 @@ def test_replicate_seeds_snapshot_and_survives_restart(spark):
     accounts = {k[2]: v for k, v in got.items() if k[1] == "account"}
     state = {r.id: r for r in changes.apply_account_changes(spark, folder).collect()}
     assert set(accounts) == set(state)
+    events = changes.change_log(spark, folder).where("db = 'shop' and `table` = 'account' and event_type in ('write_rows', 'update_rows', 'delete_rows')")
+    last = _replayed_accounts(events.collect())
+    assert {i: image for i, image in accounts.items() if i in last} == {i: image for i, image in last.items() if image}
 
 
 def test_lineage_of_a_long_chain_takes_few_rounds(spark, monkeypatch):

@@ -163,26 +163,22 @@ def queue_report_stage_counts(spark: SparkSession, folder: str) -> DataFrame:
     """Row counts at each stage of the capacity report, computed in one job."""
     raw = settings(spark, folder)
     kept = report_settings(raw)
-    queues = kept.select("queue").distinct()
     entries = explode_records(owner_docs(spark, folder), "busqueues")
     owners = canonical_owner_queues(spark, folder)
     # Rows of the left join of queues with kept entries, counted without
     # building it: each queue contributes its matching entries, or one row.
     per_queue = owners.groupBy("canonical_queue").agg(F.count(F.lit(1)).alias("_n"))
+    queues = kept.groupBy("queue").agg(F.count(F.lit(1)).alias("_settings"))
     matched = queues.join(per_queue, queues["queue"] == per_queue["canonical_queue"], "left")
-    joined_rows = matched.agg(F.sum(F.coalesce(F.col("_n"), F.lit(1))).alias("rows")).select(
-        F.lit("joined_rows").alias("stage"), F.coalesce(F.col("rows"), F.lit(0)).cast("bigint").alias("rows")
-    )
-    return stage_counts(
-        {
-            "settings_rows": raw,
-            "kept_setting_rows": kept,
-            "queues": queues,
-            "owner_entries": entries,
-            "owner_entries_kept": owners,
-            "report_rows": queues,
-        }
-    ).unionByName(joined_rows)
+    counts = {
+        "kept_setting_rows": F.sum("_settings"),
+        "queues": F.count(F.lit(1)),
+        "report_rows": F.count(F.lit(1)),
+        "joined_rows": F.sum(F.coalesce("_n", F.lit(1))),
+    }
+    totals = matched.agg(*[F.coalesce(n, F.lit(0)).alias(name) for name, n in counts.items()])
+    report = totals.select(F.inline(F.array(*[F.struct(F.lit(name).alias("stage"), F.col(name).alias("rows")) for name in counts])))
+    return stage_counts({"settings_rows": raw, "owner_entries": entries, "owner_entries_kept": owners}).unionByName(report)
 
 
 def settings_quarantine(spark: SparkSession, folder: str) -> DataFrame:
