@@ -1,11 +1,11 @@
-"""Quality filter: perplexity under an n-gram model of trusted text.
-
-The model is interpolated modified Kneser-Ney over symbol classes (letters,
-capitals, digits, groups of other signs), four symbols long.  All trusted text
-is counted, in shards: each task counts its texts, Spark adds the counts by
-n-gram, and the discounts, context weights and continuation counts come from
-joins of those tables.  With 64 classes the model has at most 64**4 entries
-whatever the corpus, so every task can hold it and score whole texts in place.
+"""Quality filter: perplexity under a word-pair model of trusted text, and repetition.
+
+The model is interpolated modified Kneser-Ney over pairs of words.  Its counts
+are tables that grow with the trusted text; discounts, context weights and
+continuation counts come from joins of those tables, and so do the chances of
+the documents' own pairs.  Texts fall into two halves by their hash, and each is
+scored by the trusted text of the other half: otherwise trusted texts would find
+all their pairs in the model, and the limits taken from them would be too low.
 """
 
 from __future__ import annotations
@@ -14,148 +14,164 @@ from collections.abc import Iterator
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from tidewater.llm.text import blocks
+from tidewater.llm.text import blocks, mixed, words
 from tidewater.session import session_conf, stage_table
 
-CLASSES, ORDER = 64, 4
-BATCH = {"spark.sql.execution.arrow.maxRecordsPerBatch": "2000"}
+#: Words of average text that are added to each document, so that a few rare words do not condemn a short one.
+PRIOR = 10
+#: Words whose pairs are put together before they leave a task.
+GROUP = 2_000_000
+PAIRS = "half int, before bigint, word bigint, texts array<bigint>, times array<int>"
 #: Lets Spark drop documents that no label names before it shuffles their texts.
 ID_FILTER = {"spark.sql.optimizer.runtime.bloomFilter.applicationSideScanSizeThreshold": "0"}
 
 
-def _classes() -> np.ndarray:
-    """Class of each byte: 0 white space, 1-26 letters, 27 capitals, 28 digits, then other signs and non-ASCII bytes."""
-    of = np.zeros(256, np.uint32)
-    signs = [b for b in range(33, 127) if not chr(b).isalnum()]
-    of[signs] = 29 + np.arange(len(signs)) % 15
-    of[128:] = 44 + np.arange(128) % 20
-    of[ord("a") : ord("z") + 1] = np.arange(1, 27)
-    of[ord("A") : ord("Z") + 1] = 27
-    of[ord("0") : ord("9") + 1] = 28
-    return of
+def _text_key(text: Column) -> Column:
+    return F.xxhash64(text.cast("string"))
 
 
-def _grams(joined: bytes) -> np.ndarray:
-    """Code of the n-gram that ends at each byte; the text before a block counts as white space."""
-    symbols = np.concatenate([np.zeros(ORDER - 1, np.uint32), _CLASS[np.frombuffer(joined, np.uint8)]])
-    code = np.zeros(len(joined), np.uint32)
-    for i in range(ORDER):
-        code = code * np.uint32(CLASSES) + symbols[i : i + len(joined)]
-    return code
-
-
-_CLASS = _classes()
+def word_pairs(texts: DataFrame) -> DataFrame:
+    """Pairs of words of ``key, text``, each with the texts that have it and how many times.
 
+    A pair comes once for each group of texts, so the rows of a common pair do
+    not grow with every text.  The word before the first is 0.
+    """
 
-def count_grams(texts: DataFrame) -> DataFrame:
-    """How often each n-gram occurs in the column ``text``: ``gram, n``."""
+    def pairs(parts: list[tuple[np.ndarray, ...]]) -> pa.RecordBatch:
+        keys, rows, before, word = (np.concatenate(x) for x in zip(*parts))
+        half = keys & 1
+        pair = mixed(mixed(before) + word) << np.uint64(1) | half.astype(np.uint64)
+        order = np.lexsort((rows, pair))
+        pair, rows = pair[order], rows[order]
+        new = np.concatenate([[True], pair[1:] != pair[:-1]])
+        own = np.flatnonzero(new | np.concatenate([[True], rows[1:] != rows[:-1]]))
+        times = np.diff(np.append(own, len(pair))).astype(np.int32)
+        first = order[np.flatnonzero(new)]
+        edges = pa.array(np.append(np.flatnonzero(new[own]), len(own)).astype(np.int32))
+        columns = [half[first].astype(np.int32), before[first].view(np.int64), word[first].view(np.int64)]
+        lists = [pa.ListArray.from_arrays(edges, pa.array(x)) for x in (keys[order[own]], times)]
+        return pa.RecordBatch.from_arrays([*map(pa.array, columns), *lists], names=["half", "before", "word", "texts", "times"])
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        seen = np.zeros(CLASSES**ORDER, np.uint32)
+        parts, held, seen = [], 0, 0
         for batch in batches:
-            for _, _, joined, _ in blocks(batch["text"].cast(pa.binary()).to_pylist()):
-                grams, n = np.unique(_grams(joined), return_counts=True)
-                seen[grams] += n.astype(np.uint32)
-        grams = np.flatnonzero(seen)
-        for i in range(0, len(grams), 100_000):
-            part = grams[i : i + 100_000]
-            yield pa.RecordBatch.from_arrays([pa.array(part), pa.array(seen[part].astype(np.int64))], names=["gram", "n"])
-
-    return texts.mapInArrow(run, "gram bigint, n bigint").groupBy("gram").agg(F.sum("n").alias("n"))
-
-
-def kneser_ney(counts: DataFrame) -> np.ndarray:
-    """Bits needed for the last symbol of every possible n-gram, from the counts of the full ones."""
-    levels = [counts]
-    for size in range(ORDER - 1, 0, -1):  # shorter grams count the distinct symbols seen before them
-        levels.append(levels[-1].groupBy((F.col("gram") % CLASSES**size).alias("gram")).agg(F.count("*").alias("n")))
-    chance = np.full(CLASSES, 1 / CLASSES, np.float32)
-    for size, level in enumerate(reversed(levels), 1):
-        level = stage_table(level, "gram-counts")
-        ones = {r["n"]: r["k"] for r in level.where("n <= 4").groupBy("n").agg(F.count("*").alias("k")).collect()}
-        n1, n2, n3, n4 = (ones.get(i, 0) for i in (1, 2, 3, 4))
+            keys = batch["key"].to_numpy()
+            for first, last, joined, starts in blocks(batch["text"].cast(pa.binary()).to_pylist()):
+                at, _, word = words(np.frombuffer(joined.lower(), np.uint8), marks=True)
+                if not len(word):
+                    continue
+                row = np.searchsorted(starts, at, side="right") - 1
+                before = np.concatenate([[np.uint64(0)], word[:-1]])
+                before[np.concatenate([[True], row[1:] != row[:-1]])] = 0
+                parts.append((keys[first + row], seen + row, before, word))
+                held, seen = held + len(word), seen + last - first
+                if held >= GROUP:
+                    yield pairs(parts)
+                    parts, held = [], 0
+        if parts:
+            yield pairs(parts)
+
+    return texts.mapInArrow(run, PAIRS)
+
+
+def _discounted(level: DataFrame) -> DataFrame:
+    """Add the ``discount`` of each count ``n``, estimated for each half from how many counts are 1 to 4."""
+    found = {(r["half"], r["n"]): r["k"] for r in level.where("n <= 4").groupBy("half", "n").agg(F.count("*").alias("k")).collect()}
+    cuts = []
+    for half in (0, 1):
+        n1, n2, n3, n4 = (found.get((half, i), 0) for i in (1, 2, 3, 4))
         y = n1 / (n1 + 2 * n2) if n1 and n2 else 0.5
-        cut = [max(0.0, min(i, i - (i + 1) * y * b / a)) if a and b else 0.5 * i for i, a, b in ((1, n1, n2), (2, n2, n3), (3, n3, n4))]
-        discount = F.when(F.col("n") == 1, cut[0]).when(F.col("n") == 2, cut[1]).otherwise(cut[2])
-        context = F.floor(F.col("gram") / CLASSES).alias("context")
-        contexts = level.groupBy(context).agg(F.sum("n").alias("all"), F.sum(discount).alias("left"))
-        seen = level.withColumn("context", context).join(contexts, "context").select(F.col("gram").cast("int"), ((F.col("n") - discount) / F.col("all")).cast("float").alias("share")).toPandas()
-        left = contexts.select("context", (F.col("left") / F.col("all")).alias("left")).toPandas()
-        rest = np.ones(CLASSES ** (size - 1), np.float32)
-        rest[left["context"].to_numpy(np.int64)] = left["left"]
-        # An n-gram's shorter form drops its first symbol, so the lower level repeats for each of them.
-        lower = chance.reshape(-1, CLASSES) if size > 1 else chance[None]
-        chance = (rest.reshape(-1, len(lower), 1) * lower[None]).reshape(-1)
-        chance[seen["gram"].to_numpy()] += seen["share"].to_numpy()
-    # In place: the table is the largest thing that the driver holds.
-    np.log2(np.maximum(chance, 1e-9, out=chance), out=chance)
-    return np.negative(chance, out=chance).astype(np.float16)
-
-
-def _perplexity(texts: pa.Array, bits: np.ndarray) -> np.ndarray:
-    """Perplexity of each whole text; NaN for texts without a symbol."""
-    out = [np.zeros(0)]
-    for _, _, joined, starts in blocks(texts.cast(pa.binary()).to_pylist()):
-        after = np.concatenate([[0.0], np.cumsum(bits[_grams(joined)], dtype=np.float64)])
-        size = np.diff(starts) - 1
-        mean = (after[starts[1:] - 1] - after[starts[:-1]]) / np.maximum(size, 1)
-        out.append(np.where(size > 0, 2**mean, np.nan))
-    return np.concatenate(out)
+        cuts.append([max(0.0, min(i, i - (i + 1) * y * b / a)) if a and b else 0.5 * i for i, a, b in ((1, n1, n2), (2, n2, n3), (3, n3, n4))])
+    by_half = [F.when(F.col("n") == 1, c[0]).when(F.col("n") == 2, c[1]).otherwise(c[2]) for c in cuts]
+    return level.withColumn("discount", F.when(F.col("half") == 0, by_half[0]).otherwise(by_half[1]))
+
+
+def _chances(pairs: DataFrame, counts: DataFrame) -> DataFrame:
+    """Add to ``pairs`` the ``bits`` that each word needs after the one before it, by the trusted ``counts`` of its half."""
+    level = _discounted(counts)
+    totals = F.sum("n").alias("all"), F.sum("discount").alias("left")
+    contexts = stage_table(level.groupBy("half", "before").agg(*totals), "pair-contexts")
+    seen = level.join(contexts, ["half", "before"]).select("half", "before", "word", ((F.col("n") - F.col("discount")) / F.col("all")).alias("share"))
+    # A word's own chance comes from the number of different words before it.
+    single = _discounted(stage_table(counts.groupBy("half", "word").agg(F.count("*").alias("n")), "word-counts"))
+    unknown = [1.0, 1.0]
+    sums = {r["half"]: r for r in single.groupBy("half").agg(*totals, F.count("*").alias("words")).collect()}
+    for half, r in sums.items():
+        unknown[half] = max(r["left"], 0.5) / r["all"] / (r["words"] + 1)
+    of_half = lambda values: F.when(F.col("half") == 0, float(values[0])).otherwise(float(values[1]))
+    all_words = of_half([sums[h]["all"] if h in sums else 1 for h in (0, 1)])
+    single = single.select("half", "word", ((F.col("n") - F.col("discount")) / all_words + of_half(unknown)).alias("alone"))
+
+    rest = contexts.select("half", "before", (F.col("left") / F.col("all")).alias("rest"))
+    joined = pairs.join(single, ["half", "word"], "left").join(rest, ["half", "before"], "left").join(seen, ["half", "before", "word"], "left")
+    chance = F.coalesce("share", F.lit(0.0)) + F.coalesce("rest", F.lit(1.0)) * F.coalesce(F.col("alone"), of_half(unknown))
+    return joined.select("before", "texts", "times", (-F.log2(F.greatest(chance, F.lit(1e-12)))).alias("bits"))
+
+
+def _by_language(values: dict[str, float], default: float) -> Column:
+    if not values:
+        return F.lit(default)
+    table = F.create_map(*[F.lit(x) for pair in values.items() for x in pair])
+    return F.coalesce(F.try_element_at(table, F.coalesce("lang", F.lit(""))), F.lit(default))
 
 
 class QualityModel:
-    """An n-gram model of trusted texts and the highest perplexity allowed in each language.
+    """A word-pair model of trusted texts and the limits that it sets in each language.
 
     ``labels`` names trusted documents by ``quality = 1``; all of them are
-    counted.  The limit of a language is the ``share`` quantile of its trusted
-    documents.  Languages without any, null among them, get the limit of all
-    trusted documents together.  Without trusted documents every text passes.
+    counted.  The limits of a language are the ``share`` quantiles of its trusted
+    documents: of the perplexity, and of the share of repeated pairs.  Languages
+    without any, null among them, get the limits of all trusted documents
+    together.  Without trusted documents every text with a word passes.
     """
 
     def __init__(self, docs: DataFrame, labels: DataFrame, share: float = 0.999) -> None:
-        spark = docs.sparkSession
-        docs = docs.select("doc_id", F.col("lang").cast("string").alias("lang"), F.col("text").cast("string").alias("text"))
+        docs = docs.select("doc_id", F.col("lang").cast("string").alias("lang"), F.col("text").cast("string").alias("text"), _text_key(F.col("text")).alias("key"))
         trusted = labels.where("quality = 1").select("doc_id").distinct()
-        with session_conf(spark, ID_FILTER | BATCH):
-            counts = stage_table(count_grams(docs.join(trusted, "doc_id").select("text")), "gram-counts")
-            self.bits = spark.sparkContext.broadcast(kneser_ney(counts))
-            self.scores = stage_table(self._score(docs), "perplexities")
-        known = self.scores.join(trusted, "doc_id").where("perplexity is not null")
-        limit = F.percentile_approx("perplexity", share, 100_000).alias("limit")
-        self.limits = {r["lang"]: r["limit"] for r in known.where("lang is not null").groupBy("lang").agg(limit).collect()}
-        self.default = known.agg(limit).first()["limit"]
-        if self.default is None:
-            self.default = float("inf")
-
-    def _score(self, docs: DataFrame) -> DataFrame:
-        model = self.bits
-
-        def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-            for batch in batches:
-                score = _perplexity(batch["text"], model.value)
-                yield pa.RecordBatch.from_arrays([batch["doc_id"], batch["lang"], pa.array(score, mask=np.isnan(score))], names=["doc_id", "lang", "perplexity"])
-
-        return docs.mapInArrow(run, f"doc_id {docs.schema['doc_id'].dataType.simpleString()}, lang string, perplexity double")
+        with session_conf(docs.sparkSession, ID_FILTER):
+            counted = word_pairs(docs.join(trusted, "doc_id").select("key", "text"))
+            times = F.aggregate("times", F.lit(0).cast("long"), lambda a, b: a + b)
+            counts = counted.groupBy((1 - F.col("half")).alias("half"), "before", "word").agg(F.sum(times).alias("n"))
+            counts = stage_table(counts, "pair-counts")
+        chances = _chances(word_pairs(docs.select("key", "text")), counts)
+        each = chances.select("before", "bits", F.explode(F.arrays_zip("texts", "times")).alias("of"))
+        n = F.col("of.times")
+        # Copies of a text share its key; each of them has one first word.
+        sums = each.groupBy(F.col("of.texts").alias("key")).agg(
+            F.sum(n * F.col("bits")).alias("bits"), F.sum(n).alias("words"), F.sum(n - 1).alias("again"), F.sum(F.when(F.col("before") == 0, n)).alias("copies")
+        )
+        texts = sums.select("key", *[(F.col(c) / F.col("copies")).alias(c) for c in ("bits", "words", "again")])
+        rows = stage_table(docs.select("doc_id", "lang", "key").join(texts, "key", "left"), "text-bits")
+
+        known = stage_table(rows.join(trusted, "doc_id").where("words > 0"), "trusted-bits")
+        usual = self._quantiles(known, {"usual": F.col("bits") / F.col("words")}, 0.5)["usual"]
+        size = F.col("words") + PRIOR
+        measures = {"perplexity": F.pow(F.lit(2.0), (F.col("bits") + PRIOR * _by_language(*usual)) / size), "repeated": F.col("again") / size}
+        limits = self._quantiles(known, measures, share)
+        rows = rows.select("doc_id", "lang", "key", *[m.alias(name) for name, m in measures.items()])
+        self.scores = rows.withColumn("highest", _by_language(*limits["perplexity"])).withColumn("most_repeated", _by_language(*limits["repeated"]))
+
+    @staticmethod
+    def _quantiles(known: DataFrame, measures: dict[str, Column], share: float) -> dict[str, tuple[dict[str, float], float]]:
+        """The quantile of each measure by language, and of all languages together."""
+        found = [F.percentile_approx(m, share, 100_000).alias(name) for name, m in measures.items()]
+        each, together = known.where("lang is not null").groupBy("lang").agg(*found).collect(), known.agg(*found).first()
+        return {name: ({r["lang"]: r[name] for r in each}, float("inf") if together[name] is None else together[name]) for name in measures}
+
+    def _judged(self) -> DataFrame:
+        good = F.col("perplexity") <= F.col("highest")
+        return self.scores.withColumn("kept", F.coalesce(good, F.lit(False)))
 
     def verdicts(self) -> DataFrame:
-        """``doc_id, lang, perplexity, highest, kept`` for each document; texts without a symbol are not kept."""
-        highest = F.lit(self.default)
-        if self.limits:
-            table = F.create_map(*[F.lit(x) for pair in self.limits.items() for x in pair])
-            highest = F.coalesce(F.try_element_at(table, F.coalesce("lang", F.lit(""))), highest)
-        rows = self.scores.withColumn("highest", highest)
-        return rows.withColumn("kept", F.coalesce(F.col("perplexity") <= F.col("highest"), F.lit(False)))
+        """``doc_id, lang``, both measures with their limits, and ``kept`` for each document; texts without a word are not kept."""
+        return self._judged().drop("key")
 
     def keep(self, docs: DataFrame) -> DataFrame:
-        """The rows of ``docs`` that pass, with all their columns; nothing is shuffled."""
-        model, limits, default = self.bits, self.limits, self.default
-
-        def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-            for batch in batches:
-                highest = np.array([limits.get(x, default) for x in batch["lang"].to_pylist()], float)
-                yield batch.filter(pa.array(_perplexity(batch["text"], model.value) <= highest))
-
-        return docs.mapInArrow(run, docs.schema)
+        """The rows of ``docs`` that pass, with all their columns."""
+        lang = F.coalesce(F.col("lang").cast("string"), F.lit("")).alias("its_lang")
+        dropped = stage_table(self._judged().where("not kept").select("key", lang).distinct(), "dropped-texts")
+        whole = docs.select(F.struct(*[F.col(f"`{c}`") for c in docs.columns]).alias("doc"), _text_key(F.col("text")).alias("key"), lang)
+        return whole.join(dropped, ["key", "its_lang"], "left_anti").select("doc.*")
