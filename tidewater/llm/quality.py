@@ -6,6 +6,9 @@ continuation counts come from joins of those tables, and so do the chances of
 the documents' own pairs.  Texts fall into two halves by their hash, and each is
 scored by the trusted text of the other half: otherwise trusted texts would find
 all their pairs in the model, and the limits taken from them would be too low.
+
+A text that repeats a common word has a low perplexity, so the share of its pairs
+that it has had before is limited too.
 """
 
 from __future__ import annotations
@@ -162,7 +165,7 @@ class QualityModel:
         return {name: ({r["lang"]: r[name] for r in each}, float("inf") if together[name] is None else together[name]) for name in measures}
 
     def _judged(self) -> DataFrame:
-        good = F.col("perplexity") <= F.col("highest")
+        good = (F.col("perplexity") <= F.col("highest")) & (F.col("repeated") <= F.col("most_repeated"))
         return self.scores.withColumn("kept", F.coalesce(good, F.lit(False)))
 
     def verdicts(self) -> DataFrame:
