@@ -8,7 +8,7 @@ value of the question must stand for one value in the document throughout.
 
 from __future__ import annotations
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from tidewater.session import session_conf, stage_table
@@ -17,6 +17,8 @@ from tidewater.session import session_conf, stage_table
 ID_FILTER = {"spark.sql.optimizer.runtime.bloomFilter.applicationSideScanSizeThreshold": "0"}
 UNITS = "mm|cm|m|km|mg|g|kg|t|ml|l|s|sec|seconds?|min|minutes?|h|hours?|days?|weeks?|months?|years?|inch|inches|feet|foot|miles?|meters?|metres?|grams?|liters?|litres?|dollars?|euros?|cents?|percent|degrees?|mph|kmh"
 WINDOW = 8
+#: Words that a copy may have more or fewer than the item, up to any place in it.
+SLACK = 5
 
 
 def plain_words(text: Column) -> Column:
@@ -24,6 +26,12 @@ def plain_words(text: Column) -> Column:
     return F.trim(F.regexp_replace(text, r"(?:[^\p{L}\p{M}\p{N}.,]|[.,](?!\p{N})|(?<!\p{N})[.,])+", " "))
 
 
+def joined_values(words: Column) -> Column:
+    """The same words with neighbouring names, and neighbouring numbers, joined to one: ``New_York``."""
+    names = F.regexp_replace(words, r"(?<![^ ])(\p{Lu}[^ ]*) (?=\p{Lu})", "$1_")
+    return F.regexp_replace(names, r"(?<![^ ])(\p{N}[^ ]*) (?=\p{N})", "$1_")
+
+
 def template_words(words: Column) -> Column:
     """The same words with ``<number>``, ``<name>`` (capitalised words) and ``<unit>`` (after a number) in place of values."""
     typed = F.regexp_replace(words, r"(?<![^ ])\p{N}[^ ]*", "<number>")
@@ -31,17 +39,40 @@ def template_words(words: Column) -> Column:
     return F.lower(F.regexp_replace(typed, r"(?<![^ ])\p{Lu}[^ ]*", "<name>"))
 
 
-def _windows(rows: DataFrame) -> DataFrame:
-    """Replace ``words`` by one row for each window of template words: its first word ``at`` and its ``hash``.
+def _windows(rows: DataFrame, words: Column, widths: list[int]) -> DataFrame:
+    """Replace ``words`` by one row for each window of these ``words``: its first word ``at`` and its ``hash``.
 
     Each step is a column of its own, so that it is computed once for a text
     and not once for each of its windows.
     """
-    rows = rows.withColumn("each", F.transform(F.split(template_words(F.col("words")), " "), lambda w: F.xxhash64(w))).drop("words")
-    each = F.col("each")
-    starts = F.sequence(F.lit(0), F.size(each) - WINDOW)
-    windows = F.when(F.size(each) >= WINDOW, F.transform(starts, lambda i: F.xxhash64(*[F.get(each, i + j) for j in range(WINDOW)])))
-    return rows.select(*[c for c in rows.columns if c != "each"], F.posexplode(windows).alias("at", "hash"))
+    rows = rows.withColumn("each", F.transform(F.split(words, " "), lambda w: F.xxhash64(w))).drop("words")
+    each, found = F.col("each"), []
+    for width in widths:
+        starts = F.sequence(F.lit(0), F.size(each) - width)
+        hashes = F.transform(starts, lambda i: F.struct(i.alias("at"), F.xxhash64(F.slice(each, i + 1, width)).alias("hash")))
+        found.append(F.when(F.size(each) >= width, hashes).otherwise(F.array().cast("array<struct<at:int,hash:bigint>>")))
+    windows = found[0] if len(found) == 1 else F.concat(*found)
+    return rows.withColumn("each", F.explode(windows)).select(*[c for c in rows.columns if c != "each"], "each.at", "each.hash")
+
+
+def _matches(docs: DataFrame, listed: DataFrame) -> DataFrame:
+    """``doc_id, item_id, shift, places, windows``: the item's windows found at one distance, and how many it has."""
+    sizes = listed.groupBy("item_id").agg(F.count_distinct("place").alias("windows"))
+    matches = docs.join(listed, "hash").groupBy("doc_id", "item_id", (F.col("at") - F.col("place")).alias("shift")).agg(F.collect_set("place").alias("places"))
+    return matches.join(sizes, "item_id")
+
+
+def _with_neighbours(matches: DataFrame) -> DataFrame:
+    """Replace ``places`` by ``found``, pairs of place and shift; add rows that take in up to ``SLACK`` larger shifts."""
+    pairs = F.transform("places", lambda p: F.struct(p.alias("place"), F.col("shift").alias("shift")))
+    near = Window.partitionBy("doc_id", "item_id").orderBy("shift").rangeBetween(0, SLACK)
+    rows = matches.withColumn("found", pairs).drop("places").withColumn("near", F.flatten(F.collect_list("found").over(near)))
+    # A place found at several shifts keeps the smallest.
+    ordered = F.array_sort("near")
+    once = F.filter(ordered, lambda x, i: (i == 0) | (F.get(ordered, i - 1)["place"] != x["place"]))
+    more = F.size("near") > F.size("found")
+    rows = rows.withColumn("each", F.when(more, F.array("found", once)).otherwise(F.array("found")))
+    return rows.select("doc_id", "item_id", "shift", "windows", F.explode("each").alias("found"))
 
 
 def contaminated(docs: DataFrame, benchmark: DataFrame, least: float = 0.5, conflicts: float = 0.2) -> DataFrame:
@@ -49,35 +80,41 @@ def contaminated(docs: DataFrame, benchmark: DataFrame, least: float = 0.5, conf
 
     ``docs`` has ``doc_id, text`` and ``benchmark`` ``item_id, text``.  An item
     is found if at least the share ``least`` of its windows stands in a document
-    at one distance from the item's own places and at most the share
-    ``conflicts`` of the slot values contradict each other.  Windows with fewer
-    than four words outside slots say too little and are not used; items without
-    any other window are never found.  Rows without an id or text take no part.
+    at nearly one distance from the item's own places and at most the share
+    ``conflicts`` of the slot values contradict each other.  Template windows
+    with fewer than four words outside slots say too little and are not used.
+    Items of fewer than eight words are never found.
+    Rows without an id or text take no part.
 
     Returns ``doc_id, item_id, share`` with the largest share of each pair.
     """
-    items = benchmark.where("item_id is not null and text is not null").select("item_id", plain_words(F.col("text")).alias("words")).distinct()
-    literal = F.posexplode(F.split(template_words(F.col("words")), " ")).alias("place", "word")
+    items = benchmark.where("item_id is not null and text is not null").select("item_id", plain_words(F.col("text")).alias("plain")).where("plain != ''").distinct()
+    items = stage_table(items.withColumn("words", joined_values(F.col("plain"))), "benchmark-words")
+    own = docs.where("doc_id is not null and text is not null").select("doc_id", "text")
+    plain = own.select("doc_id", plain_words(F.col("text")).alias("words"))
+
+    template = template_words(F.col("words"))
+    literal = F.posexplode(F.split(template, " ")).alias("place", "word")
     literal = items.select("item_id", literal).where("word not like '<%'").select("item_id", F.explode(F.sequence(F.greatest(F.lit(0), F.col("place") - WINDOW + 1), "place")).alias("at"))
     telling = literal.groupBy("item_id", "at").count().where("count >= 4").select("item_id", "at")
-    listed = stage_table(_windows(items).join(telling, ["item_id", "at"]).withColumnRenamed("at", "place"), "benchmark-windows")
-    sizes = listed.groupBy("item_id").agg(F.count_distinct("place").alias("windows"))
-
-    own = docs.where("doc_id is not null and text is not null").select("doc_id", "text")
-    placed = _windows(own.select("doc_id", plain_words(F.col("text")).alias("words")))
-    matches = placed.join(listed, "hash").groupBy("doc_id", "item_id", (F.col("at") - F.col("place")).alias("shift")).agg(F.collect_set("place").alias("places"))
-    shares = matches.join(sizes, "item_id").withColumn("share", F.size("places") / F.col("windows")).drop("windows")
-    found = stage_table(shares.where(F.col("share") >= least), "template-matches")
+    listed = stage_table(_windows(items.select("item_id", "words"), template, [WINDOW]).join(telling, ["item_id", "at"]).withColumnRenamed("at", "place"), "benchmark-windows")
+    placed = _windows(plain.withColumn("words", joined_values(F.col("words"))), template, [WINDOW])
+    share = F.size("found") / F.col("windows")
+    found = _with_neighbours(_matches(placed, listed)).withColumn("share", share).where(F.col("share") >= least).drop("windows")
+    found = stage_table(found, "template-matches")
 
     # The words of the item and those that stand in their places in the document.
     first = F.greatest(F.col("shift"), F.lit(0))
-    theirs, ours = F.split("words", " "), F.split(plain_words(F.col("text")), " ")
+    theirs, ours = F.split("words", " "), F.split(joined_values(plain_words(F.col("text"))), " ")
     with session_conf(docs.sparkSession, ID_FILTER):
         both = found.where(F.col("share") >= least).join(own, "doc_id").join(items, "item_id")
-        both = both.select("doc_id", "item_id", "share", "shift", "places", theirs.alias("theirs"), F.split(template_words(F.col("words")), " ").alias("slots"), F.slice(ours, first + 1, F.size(theirs)).alias("ours"))
+        both = both.select("doc_id", "item_id", "share", "found", first.alias("first"), theirs.alias("theirs"), F.split(template, " ").alias("slots"), F.slice(ours, first + 1, F.size(theirs) + SLACK).alias("ours"))
         both = stage_table(both, "template-slots")
-    used = F.array_distinct(F.flatten(F.transform("places", lambda p: F.sequence(p, p + WINDOW - 1))))
-    slots = F.filter(used, lambda i: F.get("slots", i).startswith("<"))
-    pairs = F.array_distinct(F.transform(slots, lambda i: F.struct(F.get("theirs", i).alias("a"), F.get("ours", i + F.col("shift") - first).alias("b"))))
+    used = F.flatten(F.transform("found", lambda x: F.transform(F.sequence(x["place"], x["place"] + WINDOW - 1), lambda i: F.struct(i.alias("i"), (i + x["shift"] - F.col("first")).alias("j")))))
+    slots = F.filter(F.array_distinct(used), lambda x: F.get("slots", x["i"]).startswith("<"))
+    # Joined values of the same number of words stand for each other word by word.
+    values = F.transform(slots, lambda x: F.struct(F.split(F.get("theirs", x["i"]), "_").alias("a"), F.split(F.get("ours", x["j"]), "_").alias("b")))
+    pairs = F.array_distinct(F.flatten(F.transform(values, lambda x: F.when(F.size(x["a"]) == F.size(x["b"]), F.arrays_zip(x["a"].alias("a"), x["b"].alias("b"))).otherwise(F.array(F.struct(F.array_join(x["a"], "_").alias("a"), F.array_join(x["b"], "_").alias("b")))))))
     checked = both.select("doc_id", "item_id", "share", F.size(pairs).alias("pairs"), F.size(F.array_distinct(F.transform(pairs, lambda p: p["a"]))).alias("values"))
-    return checked.where(F.col("pairs") - F.col("values") <= conflicts * F.col("pairs")).groupBy("doc_id", "item_id").agg(F.max("share").alias("share"))
+    agreed = checked.where(F.col("pairs") - F.col("values") <= conflicts * F.col("pairs")).select("doc_id", "item_id", "share")
+    return agreed.groupBy("doc_id", "item_id").agg(F.max("share").alias("share"))
