@@ -4,6 +4,7 @@ Numbers, names and units become typed placeholders, so a question keeps its
 template when its parameters are changed.  Windows of eight template words are
 hash-joined with the benchmark's.  A match counts only if its slots agree: each
 value of the question must stand for one value in the document throughout.
+Windows of the literal words, in lower case, find copies in any letter case.
 """
 
 from __future__ import annotations
@@ -83,6 +84,7 @@ def contaminated(docs: DataFrame, benchmark: DataFrame, least: float = 0.5, conf
     at nearly one distance from the item's own places and at most the share
     ``conflicts`` of the slot values contradict each other.  Template windows
     with fewer than four words outside slots say too little and are not used.
+    Windows of literal words, in any letter case, need no such test.
     Items of fewer than eight words are never found.
     Rows without an id or text take no part.
 
@@ -103,6 +105,12 @@ def contaminated(docs: DataFrame, benchmark: DataFrame, least: float = 0.5, conf
     found = _with_neighbours(_matches(placed, listed)).withColumn("share", share).where(F.col("share") >= least).drop("windows")
     found = stage_table(found, "template-matches")
 
+    # Copies of the literal words.
+    lower = F.lower("words")
+    exact = stage_table(_windows(items.select("item_id", F.col("plain").alias("words")), lower, [WINDOW]).withColumnRenamed("at", "place"), "benchmark-literals")
+    copies = _with_neighbours(_matches(_windows(plain, lower, [WINDOW]), exact)).withColumn("share", share)
+    copies = copies.where(F.col("share") >= least).select("doc_id", "item_id", "share")
+
     # The words of the item and those that stand in their places in the document.
     first = F.greatest(F.col("shift"), F.lit(0))
     theirs, ours = F.split("words", " "), F.split(joined_values(plain_words(F.col("text"))), " ")
@@ -117,4 +125,4 @@ def contaminated(docs: DataFrame, benchmark: DataFrame, least: float = 0.5, conf
     pairs = F.array_distinct(F.flatten(F.transform(values, lambda x: F.when(F.size(x["a"]) == F.size(x["b"]), F.arrays_zip(x["a"].alias("a"), x["b"].alias("b"))).otherwise(F.array(F.struct(F.array_join(x["a"], "_").alias("a"), F.array_join(x["b"], "_").alias("b")))))))
     checked = both.select("doc_id", "item_id", "share", F.size(pairs).alias("pairs"), F.size(F.array_distinct(F.transform(pairs, lambda p: p["a"]))).alias("values"))
     agreed = checked.where(F.col("pairs") - F.col("values") <= conflicts * F.col("pairs")).select("doc_id", "item_id", "share")
-    return agreed.groupBy("doc_id", "item_id").agg(F.max("share").alias("share"))
+    return agreed.unionByName(copies).groupBy("doc_id", "item_id").agg(F.max("share").alias("share"))
