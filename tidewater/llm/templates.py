@@ -9,6 +9,8 @@ Windows of the literal words, in lower case, find copies in any letter case.
 
 from __future__ import annotations
 
+from functools import reduce
+
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
@@ -84,8 +86,8 @@ def contaminated(docs: DataFrame, benchmark: DataFrame, least: float = 0.5, conf
     at nearly one distance from the item's own places and at most the share
     ``conflicts`` of the slot values contradict each other.  Template windows
     with fewer than four words outside slots say too little and are not used.
-    Windows of literal words, in any letter case, need no such test.
-    Items of fewer than eight words are never found.
+    Windows of literal words, in any letter case, need no such test.  An item of
+    fewer than eight words is one window, so it is found only word for word.
     Rows without an id or text take no part.
 
     Returns ``doc_id, item_id, share`` with the largest share of each pair.
@@ -105,10 +107,13 @@ def contaminated(docs: DataFrame, benchmark: DataFrame, least: float = 0.5, conf
     found = _with_neighbours(_matches(placed, listed)).withColumn("share", share).where(F.col("share") >= least).drop("windows")
     found = stage_table(found, "template-matches")
 
-    # Copies of the literal words.
+    # Copies of the literal words; an item shorter than a window is a window of its own width.
+    size = F.least(F.size(F.split("plain", " ")), F.lit(WINDOW)).alias("width")
+    widths = sorted(r["width"] for r in items.select(size).distinct().collect()) or [WINDOW]
     lower = F.lower("words")
-    exact = stage_table(_windows(items.select("item_id", F.col("plain").alias("words")), lower, [WINDOW]).withColumnRenamed("at", "place"), "benchmark-literals")
-    copies = _with_neighbours(_matches(_windows(plain, lower, [WINDOW]), exact)).withColumn("share", share)
+    exact = [_windows(items.where(size == w).select("item_id", F.col("plain").alias("words")), lower, [w]) for w in widths]
+    exact = stage_table(reduce(DataFrame.unionByName, exact).withColumnRenamed("at", "place"), "benchmark-literals")
+    copies = _with_neighbours(_matches(_windows(plain, lower, widths), exact)).withColumn("share", share)
     copies = copies.where(F.col("share") >= least).select("doc_id", "item_id", "share")
 
     # The words of the item and those that stand in their places in the document.
