@@ -2,6 +2,7 @@
 micro-batches (one file per batch) and restarts in the middle."""
 
 import json
+import os
 import shutil
 
 import pyarrow.parquet as pq
@@ -9,6 +10,8 @@ import pytest
 
 from tests.conftest import duck_rows, table_dir
 from tidewater.plans import changes
+from tidewater.streaming.hourly import archive_batch, event_hour, read_archive, start_archive
+from tidewater.streaming.sinks import run_to_end, stop_after_first_batch
 
 
 @pytest.fixture()
@@ -16,8 +19,10 @@ def split_log(scratch):
     src = table_dir("odd")
     log = pq.read_table(f"{src}/change_events.parquet")
     n = log.num_rows
+    os.mkdir(f"{scratch}/change_events.parquet")
     for i in range(4):
-        pq.write_table(log.slice(i * n // 4, (i + 1) * n // 4 - i * n // 4), f"{scratch}/change_events_{i}.parquet")
+        pq.write_table(log.slice(i * n // 4, (i + 1) * n // 4 - i * n // 4), f"{scratch}/change_events.parquet/part-{i}.parquet")
+    pq.write_table(log, f"{scratch}/change_events_old.parquet")  # another table, not read
     shutil.copy(f"{src}/account_snapshot.parquet", f"{scratch}/account_snapshot.parquet")
     return scratch
 
@@ -56,3 +61,20 @@ def test_replicas_over_several_batches_match_one_batch_replay(spark, split_log):
 def test_stream_results_do_not_depend_on_batching(spark, split_log, job, sql):
     _, expected = duck_rows(table_dir("odd"), sql, ["change_events"])
     assert _rows(job(spark, split_log, 1)) == sorted(expected, key=repr)
+
+
+def test_archive_survives_a_restart_and_a_repeated_batch(spark, scratch):
+    # Ten days of the log, so that the archive has some hundred hours, and the events without a time.
+    days = spark.read.parquet(f"{table_dir('odd')}/change_events.parquet").where("ts_ms < 1704931200000 or ts_ms is null")
+    days.repartition(3).write.parquet(f"{scratch}/change_events.parquet")
+    base = f"{scratch}/archive"
+    stream = lambda: changes.change_stream(spark, scratch, 1)
+    stop_after_first_batch(start_archive(stream(), f"{base}/events", f"{base}/checkpoint", {"processingTime": "1 second"}))
+    # Everything once more, as if a batch had been written but not recorded.
+    archive_batch(spark, days, f"{base}/events")
+    run_to_end(start_archive(stream(), f"{base}/events", f"{base}/checkpoint", {"availableNow": True}))
+    expected = {tuple(r) for r in event_hour(days).collect()}
+    got = read_archive(spark, f"{base}/events").select(*days.columns, "phour").collect()
+    assert len(got) == len(expected) and {tuple(r) for r in got} == expected
+    assert {f"phour={r.phour}" for r in got if r.phour} <= set(os.listdir(f"{base}/events"))
+    assert _rows(changes.hourly_change_archive(spark, scratch, 1)) == _rows(read_archive(spark, f"{base}/events"))

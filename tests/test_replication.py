@@ -1,12 +1,15 @@
+import glob
 import json
+import os
 
 import pytest
 
-from tests.conftest import table_dir
+from tests.conftest import assert_matches_sql, table_dir
 from tidewater.plans import changes
 from tidewater.session import stage
 from tidewater.streaming.changes import ENVELOPE
-from tidewater.streaming.replica import apply_change_batch, compact_replica, live_rows, seed_replica
+from tidewater.streaming import replica
+from tidewater.streaming.replica import apply_change_batch, create_replica, live_rows, read_replica, seed_replica, superseded_folders
 
 
 def _ev(db, table, kind, li, lo, before=None, after=None, ri=0):
@@ -54,18 +57,47 @@ def test_empty_batch_changes_nothing(spark, scratch):
     assert _state(spark, path) == {}
 
 
-def test_batches_add_their_own_rows_and_compaction_keeps_the_state(spark, scratch):
-    path, compact = f"{scratch}/account", f"{scratch}/account-compact"
+def _files(path):
+    """Each bucket's files, by the rows that are read now."""
+    return {f: os.stat(f).st_mtime_ns for f in glob.glob(f"{path}/rows/**/*.parquet", recursive=True)}
+
+
+def test_a_batch_rewrites_only_the_buckets_it_touches(spark, scratch):
+    path = f"{scratch}/account"
+    create_replica(path, 32)
+    seed_replica(spark.createDataFrame([(i, _img(i, "a")) for i in range(400)], "id long, image string"), path)
+    before = {r.id: (r.bucket, r.file) for r in read_replica(spark, path).selectExpr("id", "bucket", "input_file_name() as file").collect()}
+    files = _files(path)
+    assert len({bucket for bucket, _ in before.values()}) == 32
+    apply_change_batch(spark, spark.createDataFrame(BATCH2, ENVELOPE), {("shop", "account"): path})
+    after = {r.id: (r.bucket, r.file) for r in read_replica(spark, path).selectExpr("id", "bucket", "input_file_name() as file").collect()}
+    touched = {before[i][0] for i in (2, 3, 4)}
+    assert {i: b for i, (b, _) in before.items()} == {i: b for i, (b, _) in after.items()}  # ids keep their buckets
+    assert all((before[i] == after[i]) == (before[i][0] not in touched) for i in before)
+    assert files.items() <= _files(path).items()  # nothing that was stored is changed in place
+    assert superseded_folders(path) == []  # the first folder still holds the other buckets
+
+
+def test_a_batch_that_fails_before_the_switch_changes_nothing(spark, scratch, monkeypatch):
+    path, tables = f"{scratch}/account", {("shop", "account"): f"{scratch}/account"}
     seed_replica(spark.createDataFrame([(1, _img(1, "a")), (2, _img(2, "b"))], "id long, image string"), path)
-    stored = []
-    for batch in (BATCH1, BATCH2):
-        apply_change_batch(spark, spark.createDataFrame(batch, ENVELOPE), {("shop", "account"): path})
-        stored.append(spark.read.parquet(path).count())
-    assert stored == [4, 7]
-    compact_replica(spark, path, compact)
-    assert spark.read.parquet(compact).count() == 4  # two live rows and two tombstones
-    apply_change_batch(spark, spark.createDataFrame(LATE, ENVELOPE), {("shop", "account"): compact})
-    assert _state(spark, compact) == EXPECTED
+    batch = spark.createDataFrame(BATCH1 + BATCH2, ENVELOPE)
+    with monkeypatch.context() as patch:
+        patch.setattr(replica, "_switch", lambda *_: 1 / 0)
+        with pytest.raises(ZeroDivisionError):
+            apply_change_batch(spark, batch, tables)
+    assert _state(spark, path) == {1: "a", 2: "b"}
+    apply_change_batch(spark, batch, tables)
+    assert _state(spark, path) == EXPECTED
+    assert len(superseded_folders(path)) >= 1  # what the failed batch wrote
+
+
+@pytest.mark.parametrize("data", ["odd", "sf0.01"])
+def test_bucket_layout_holds_the_positions_of_live_rows(spark, data):
+    folder = table_dir(data)
+    layout = changes.replica_bucket_layout(spark, folder)
+    assert layout.columns == ["db", "table", "id", "bucket", "log_index", "log_offset", "row_index"]
+    assert_matches_sql(layout.drop("bucket"), folder, changes.REPLICATED_POSITIONS_SQL, ["account_snapshot", "change_events"])
 
 
 def _replayed_accounts(events):
@@ -73,7 +105,8 @@ def _replayed_accounts(events):
     last = {}
     for e in sorted(events, key=lambda e: (e.log_index, e.log_offset, e.row_index)):
         before, after = (json.loads(x) if x else {} for x in (e.before, e.after))
-        if before.get("id") is not None and e.event_type != "write_rows":
+        moved = after.get("id") is not None and after["id"] != before.get("id")
+        if before.get("id") is not None and (e.event_type == "delete_rows" or e.event_type == "update_rows" and moved):
             last[before["id"]] = None
         if after.get("id") is not None and e.event_type != "delete_rows":
             last[after["id"]] = after

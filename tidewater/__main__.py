@@ -22,9 +22,9 @@ if not __package__:  # started as a file, by spark-submit: the package lies besi
 
 def jobs() -> dict:
     """Every public ``job(spark, folder)`` function of the plans modules, by name."""
-    from tidewater.plans import changes, drift, holidays, members, order_tables, orders, queues
+    from tidewater.plans import changes, drift, history, holidays, members, order_tables, orders, queues
 
-    modules = (orders, order_tables, queues, members, holidays, drift, changes)
+    modules = (orders, order_tables, queues, members, holidays, drift, changes, history)
     return {name: getattr(module, name) for module in modules for name in module.JOBS}
 
 

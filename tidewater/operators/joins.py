@@ -35,3 +35,20 @@ def enrich_dimensions(df: DataFrame, lookups: Sequence[tuple[DataFrame, str, str
 def join_on_keys(left: DataFrame, right: DataFrame, keys: Sequence[str]) -> DataFrame:
     """Left join of two tables already aggregated by the same keys."""
     return left.join(right, list(keys), "left")
+
+
+def pairs_within(df: DataFrame, group: Sequence[str], item: str, size: str, page: int = 500) -> DataFrame:
+    """Every pair of items of a group once, the smaller first: ``group, <item>_a, <item>_b``.
+
+    ``df`` has one row for each item of a group, and in ``size`` the number of its
+    items.  A group of more than ``page`` items is cut into pages, and each pair of
+    pages is joined apart, so that one large group is spread over many tasks.  Its
+    items are sent once for each page; a small group's items are sent once.
+    """
+    pages = F.ceil(F.col(size) / page).cast("int")
+    own = F.pmod(F.xxhash64(item), pages).cast("int")
+    other = F.explode(F.sequence(F.lit(0), pages - 1))
+    first = df.select(*group, F.col(item).alias(f"{item}_a"), own.alias("_page"), other.alias("_with"))
+    second = df.select(*group, F.col(item).alias(f"{item}_b"), own.alias("_with"), other.alias("_page"))
+    pairs = first.join(second, [*group, "_page", "_with"]).where(F.col(f"{item}_a") < F.col(f"{item}_b"))
+    return pairs.select(*group, f"{item}_a", f"{item}_b")

@@ -8,6 +8,8 @@ micro-batches, or as one batch aggregation), and report on the log.
 
 from __future__ import annotations
 
+import functools
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.window import Window
@@ -29,7 +31,8 @@ from tidewater.streaming.changes import (
     read_changes,
     row_touches,
 )
-from tidewater.streaming.replica import live_rows, seed_replica, start_replication
+from tidewater.streaming.hourly import read_archive, start_archive
+from tidewater.streaming.replica import live_rows, read_replica, seed_replica, start_replication
 from tidewater.streaming.sinks import CSV_READ_OPTIONS, run_to_end, stop_after_first_batch, stream_to_sink
 
 ACCOUNT_IMAGE = "id bigint, first_name string, level string, balance double, updated_at bigint"
@@ -54,8 +57,9 @@ def row_events(spark: SparkSession, folder: str) -> DataFrame:
 
 
 def change_stream(spark: SparkSession, folder: str, max_files_per_trigger: int | None = None) -> DataFrame:
-    """The change log read as a stream from ``<folder>/change_events*.parquet``, each a file or a folder of files."""
-    return read_changes(spark, f"{folder.rstrip('/')}/change_events*.parquet", "parquet", max_files_per_trigger=max_files_per_trigger)
+    """The change log read as a stream from ``<folder>/change_events.parquet``, a file or a folder of files."""
+    # A stream takes a single file only by a pattern; this one fits no other name.
+    return read_changes(spark, f"{folder.rstrip('/')}/change_events.[p]arquet", "parquet", max_files_per_trigger=max_files_per_trigger)
 
 
 def account_images(snapshot: DataFrame) -> DataFrame:
@@ -321,7 +325,15 @@ def change_volume_by_day(spark: SparkSession, folder: str, files_per_trigger: in
     return spark.read.parquet(f"{base}/out").select("db", "table", "event_type", "day", "events")
 
 
-def _replicate(spark: SparkSession, folder: str, tables, seeds, restart: bool, files_per_trigger: int) -> DataFrame:
+def hourly_change_archive(spark: SparkSession, folder: str, files_per_trigger: int = FILES_PER_TRIGGER) -> DataFrame:
+    """Every event of the log once, archived as it streams in, in a table partitioned by event hour."""
+    base = scratch_dir(spark, "hourly-archive")
+    run_to_end(start_archive(change_stream(spark, folder, files_per_trigger), f"{base}/events", f"{base}/checkpoint", {"availableNow": True}))
+    return read_archive(spark, f"{base}/events")
+
+
+def _replicas(spark: SparkSession, folder: str, tables, seeds, restart: bool, files_per_trigger: int) -> dict[tuple[str, str], str]:
+    """Bring a replica of each table up to date with the log; returns the path of each."""
     base = scratch_dir(spark, "replicas")
     paths = {t: f"{base}/{t[0]}/{t[1]}" for t in tables}
     for t, images in seeds.items():
@@ -333,14 +345,18 @@ def _replicate(spark: SparkSession, folder: str, tables, seeds, restart: bool, f
         stop_after_first_batch(first)
     q = start_replication(change_stream(spark, folder, files_per_trigger), paths, cp, trigger={"availableNow": True})
     run_to_end(q)
-    parts = [
-        live_rows(spark, p).select(F.lit(db).alias("db"), F.lit(tb).alias("table"), "id", "image")
-        for (db, tb), p in paths.items()
-    ]
-    out = parts[0]
-    for p in parts[1:]:
-        out = out.unionByName(p)
-    return out
+    return paths
+
+
+def _of_all(paths: dict[tuple[str, str], str], rows) -> DataFrame:
+    """The ``rows`` of every replica, with their ``db`` and ``table``."""
+    parts = [rows(p).select(F.lit(db).alias("db"), F.lit(table).alias("table"), "*") for (db, table), p in paths.items()]
+    return functools.reduce(DataFrame.unionByName, parts)
+
+
+def _replicate(spark: SparkSession, *how) -> DataFrame:
+    """The live rows of all replicas that ``_replicas`` keeps."""
+    return _of_all(_replicas(spark, *how), lambda path: live_rows(spark, path))
 
 
 def apply_account_changes(spark: SparkSession, folder: str, files_per_trigger: int = FILES_PER_TRIGGER) -> DataFrame:
@@ -362,6 +378,14 @@ def replicate_change_tables(spark: SparkSession, folder: str, files_per_trigger:
     return _replicate(spark, folder, [ACCOUNT, STOCK], {ACCOUNT: account_images(snapshot)}, True, files_per_trigger)
 
 
+def replica_bucket_layout(spark: SparkSession, folder: str, files_per_trigger: int = FILES_PER_TRIGGER) -> DataFrame:
+    """The bucket of each live replicated row and the log position of the event that wrote it, null for snapshot rows."""
+    snapshot = read_table(spark, folder, "account_snapshot")
+    paths = _replicas(spark, folder, [ACCOUNT, STOCK], {ACCOUNT: account_images(snapshot)}, False, files_per_trigger)
+    position = [F.when(F.col("origin") == 1, F.col(c)).alias(c) for c in POSITION]
+    return _of_all(paths, lambda path: read_replica(spark, path).where(~F.col("deleted")).select("id", "bucket", *position))
+
+
 def snapshot_load(source: DataFrame, path: str, key: str = "id", n: int = 8) -> None:
     """Overwrite a path table with ``source`` clustered into ``n`` disjoint key ranges."""
     source.repartitionByRange(n, F.col(key)).sortWithinPartitions(key).write.mode("overwrite").parquet(path)
@@ -379,7 +403,7 @@ _ENV = 'db, "table", event_type, log_index, log_offset, row_index, ts_ms, before
 _BID = "try_cast(json_extract_string(before, '$.id') as bigint)"
 _AID = "try_cast(json_extract_string(after, '$.id') as bigint)"
 
-_TOUCHES_SQL = f"""
+TOUCHES_SQL = f"""
   with e as (select distinct db, "table", event_type, log_index, log_offset, row_index, before, after
              from change_events where event_type in ('write_rows', 'update_rows', 'delete_rows'))
   select db, "table", {_AID} as id, log_index, log_offset, row_index, false as deleted, after as image
@@ -387,17 +411,17 @@ _TOUCHES_SQL = f"""
   union all
   select db, "table", {_BID} as id, log_index, log_offset, row_index, true as deleted, null as image
   from e where {_BID} is not null
-    and (event_type = 'delete_rows' or (event_type = 'update_rows' and {_BID} is distinct from {_AID}))
+    and (event_type = 'delete_rows' or (event_type = 'update_rows' and {_BID} <> {_AID}))
 """
 
 _LATEST_SQL = f"""
-  select * from ({_TOUCHES_SQL})
+  select * from ({TOUCHES_SQL})
   qualify row_number() over (partition by db, "table", id
                              order by log_index desc, log_offset desc, row_index desc) = 1
 """
 
 
-def _decoded_sql(fields: str) -> str:
+def decoded_sql(fields: str) -> str:
     cols = []
     for f in fields.split(","):
         name, typ = f.split()
@@ -429,7 +453,7 @@ with e as (select *, case when event_type = 'delete_rows' then before else after
   from change_events where db = 'shop' and "table" = 'account'
   and event_type in ('write_rows', 'update_rows', 'delete_rows'))
 select log_index, log_offset, row_index, kind,
-  {_decoded_sql('id bigint, first_name varchar, level varchar, balance double, updated_at bigint')}
+  {decoded_sql('id bigint, first_name varchar, level varchar, balance double, updated_at bigint')}
 from e
 """
 
@@ -438,7 +462,7 @@ select db, "table", id, log_index, log_offset, row_index, deleted, image from ({
 """
 
 STOCK_LEVELS_SQL = f"""
-select {_decoded_sql('id bigint, sku varchar, qty bigint, updated_at bigint')}
+select {decoded_sql('id bigint, sku varchar, qty bigint, updated_at bigint')}
 from ({_LATEST_SQL}) where db = 'shop' and "table" = 'stock' and not deleted
 """
 
@@ -450,12 +474,12 @@ with s as (select id, 0 as origin, -1 as log_index, -1 as log_offset, -1 as row_
                                  updated_at := epoch_ms(updated_at))) as image
            from account_snapshot),
 t as (select id, 1 as origin, log_index, log_offset, row_index, deleted, image
-      from ({_TOUCHES_SQL.replace('from change_events where', 'from change_events where ' + event_filter + ' and')})
+      from ({TOUCHES_SQL.replace('from change_events where', 'from change_events where ' + event_filter + ' and')})
       where db = 'shop' and "table" = 'account'),
 l as (select * from (select * from s union all select * from t)
       qualify row_number() over (partition by id order by origin desc, log_index desc, log_offset desc,
                                  row_index desc) = 1)
-select {_decoded_sql('id bigint, first_name varchar, level varchar, balance double, updated_at bigint')}
+select {decoded_sql('id bigint, first_name varchar, level varchar, balance double, updated_at bigint')}
 from l where not deleted
 """
 
@@ -478,6 +502,15 @@ with d as (select distinct db, "table", event_type, log_index, log_offset, row_i
 select db, "table", event_type, epoch_ms(ts_ms)::date as day, count(*) as events from d group by all
 """
 
+# Without the bucket, which is the layout's own choice.
+REPLICATED_POSITIONS_SQL = f"""
+with t as (select "table", id, log_index, log_offset, row_index, deleted from ({_LATEST_SQL}) where db = 'shop'),
+s as (select 'account' as "table", id, null, null, null, false from account_snapshot
+      where id not in (select id from t where "table" = 'account'))
+select 'shop' as db, * exclude (deleted) from (select * from t union all select * from s)
+where "table" in ('account', 'stock') and not deleted
+"""
+
 ROUTE_CHANGE_TABLES_SQL = f"""
 select db, "table", id, image from ({_LATEST_SQL})
 where not deleted and ((db = 'shop' and "table" in ('account', 'stock')) or (db = 'shop_test' and "table" = 'account'))
@@ -492,6 +525,11 @@ where (log_index > 2 or (log_index = 2 and log_offset >= 0))
   and regexp_full_match(db, 'shop') and regexp_full_match("table", 'account|stock')
 """
 
+# An event's copies are equal in all columns.
+HOURLY_CHANGE_ARCHIVE_SQL = f"""
+select distinct {_ENV}, strftime(epoch_ms(ts_ms), '%Y%m%d%H') as phour from change_events
+"""
+
 ACCOUNT_SNAPSHOT_LOAD_SQL = "select id, first_name, level, balance, updated_at from account_snapshot"
 
 
@@ -513,5 +551,7 @@ JOBS = (
     "apply_account_changes",
     "route_change_tables",
     "replicate_change_tables",
+    "replica_bucket_layout",
+    "hourly_change_archive",
     "account_snapshot_load",
 )

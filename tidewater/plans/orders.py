@@ -12,6 +12,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tidewater.operators.aggregates import SUM_TYPE, distinct_id_sum, exact_sum
+from tidewater.operators.joins import pairs_within
 from tidewater.operators.ordering import number_rows
 from tidewater.session import read_table
 
@@ -76,6 +77,16 @@ def brand_type_share(spark: SparkSession, folder: str) -> DataFrame:
     return joined.select("barnd", "type", "type_value", "brand_value", share.alias("share"))
 
 
+def brand_pair_order_value(spark: SparkSession, folder: str) -> DataFrame:
+    """Per pair of brands: the orders that contain both, and their total value, each order once."""
+    lines = order_lines(spark, folder).where("orderid is not null")
+    per_brand = lines.groupBy("orderid", "barnd").agg(F.max("price").alias("price"))
+    value = F.coalesce(F.max("price"), F.lit(0.0))
+    orders = per_brand.groupBy("orderid").agg(value.alias("value"), F.count("*").alias("brands")).where("brands > 1")
+    pairs = pairs_within(per_brand.select("orderid", "barnd").join(orders, "orderid"), ["orderid", "value"], "barnd", "brands")
+    return pairs.groupBy("barnd_a", "barnd_b").agg(F.count("*").alias("orders"), exact_sum("value").alias("order_value"))
+
+
 def sorted_order():
     """Global order of order lines: price descending (nulls last), then
     orderid, brand and type ascending (nulls first)."""
@@ -132,6 +143,13 @@ select t.barnd, t.type, type_value, brand_value,
 from t left join b using (barnd)
 """
 
+BRAND_PAIR_ORDER_VALUE_SQL = """
+with v as (select orderid, coalesce(max(price), 0) as value from order_lines where orderid is not null group by orderid),
+b as (select distinct orderid, barnd from order_lines where orderid is not null)
+select x.barnd as barnd_a, y.barnd as barnd_b, count(*) as orders, sum(value::decimal(38,10))::double as order_value
+from b x join b y on x.orderid = y.orderid and x.barnd < y.barnd join v on v.orderid = x.orderid group by all
+"""
+
 SORTED_ORDERS_SQL = """
 select row_number() over (order by price desc nulls last, orderid asc nulls first,
                                    barnd asc nulls first, type asc nulls first) as pos,
@@ -146,5 +164,6 @@ JOBS = (
     "brand_type_order_value",
     "brand_value_comparison",
     "brand_type_share",
+    "brand_pair_order_value",
     "sorted_orders",
 )

@@ -40,6 +40,23 @@ def new_file(uri: str) -> Iterator[pa.NativeFile]:
     """
     system, path = locate(uri)
     partial = f"{path}.{uuid.uuid4().hex}.tmp"
+    system.create_dir(path.rpartition("/")[0], recursive=True)
     with system.open_output_stream(partial, compression=None) as out:
         yield out
     system.move(partial, path)
+
+
+def read_file(uri: str) -> bytes | None:
+    """The contents of a small file, or None where there is none."""
+    system, path = locate(uri)
+    if system.get_file_info(path).type != fs.FileType.File:
+        return None
+    with system.open_input_stream(path, compression=None) as source:
+        return source.read()
+
+
+def child_folders(uri: str) -> list[str]:
+    """Names of the folders right below a folder."""
+    system, path = locate(uri)
+    found = system.get_file_info(fs.FileSelector(path, allow_not_found=True))
+    return sorted(f.base_name for f in found if f.type == fs.FileType.Directory)

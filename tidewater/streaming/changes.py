@@ -132,8 +132,8 @@ def row_touches(df: DataFrame, keys: Sequence[str] = ("db", "table")) -> DataFra
     """Each row event as the key changes it makes: ``keys, id, position, deleted, image``.
 
     Inserts and updates upsert the after image under its id; deletes remove
-    the before image's id; an update that changes the id also removes the
-    before id.  Statement and bookkeeping events touch nothing.
+    the before image's id, and so does an update from one id to another.  A null
+    image neither upserts nor removes; other event types touch nothing.
     """
     ids = df.where(F.col("event_type").isin(*ROW_EVENTS)).select(
         *keys,
@@ -149,7 +149,7 @@ def row_touches(df: DataFrame, keys: Sequence[str] = ("db", "table")) -> DataFra
         F.struct(aid.alias("id"), F.lit(False).alias("deleted"), F.col("after").alias("image")),
     )
     removal = F.when(
-        bid.isNotNull() & ((et == F.lit("delete_rows")) | ((et == F.lit("update_rows")) & ~bid.eqNullSafe(aid))),
+        bid.isNotNull() & ((et == F.lit("delete_rows")) | ((et == F.lit("update_rows")) & (bid != aid))),
         F.struct(bid.alias("id"), F.lit(True).alias("deleted"), F.lit(None).cast("string").alias("image")),
     )
     rows = ids.select(*keys, *POSITION, F.filter(F.array(upsert, removal), lambda t: t.isNotNull()).alias("_t"))
