@@ -7,7 +7,7 @@ import os
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from tidewater.llm import captures, chains, nearest, overlap, packing, quality, repeats, templates, toxicity, urls
+from tidewater.llm import alignment, captures, chains, licenses, nearest, negatives, overlap, packing, quality, repeats, templates, toxicity, urls
 from tidewater.session import read_table, scratch_dir
 
 URL_RULES = (
@@ -82,6 +82,30 @@ def repeated_passages(spark: SparkSession, folder: str) -> DataFrame:
     return chains.repeated_passages(read_table(spark, folder, "documents"))
 
 
+def aligned_tokens(spark: SparkSession, folder: str) -> DataFrame:
+    """How every document's tokens in a byte-level vocabulary line up with those of a piece vocabulary."""
+    files = [os.path.join(os.environ["TOKENIZER_DIR"], name) for name in ("byte_bpe_50k.json", "piece_bpe_32k.model")]
+    return alignment.align_tokens(read_table(spark, folder, "documents"), *files)
+
+
+def mined_negatives(spark: SparkSession, folder: str) -> DataFrame:
+    """For every fiftieth vector, rows of other labels that score a little less than its best rows of its own.
+
+    Every seventh label is moved on by one, so that rows of one kind stand on both sides.
+    """
+    x, vec_id, label = F.col("embedding"), F.col("vec_id"), F.col("label")
+    good = F.forall(x, lambda v: v.isNotNull() & ~F.isnan(v) & (F.abs(v) < float("inf")))
+    moved = F.when(vec_id % 7 == 0, (label + 1) % 10).otherwise(label)
+    whole = F.transform(x, lambda v: F.floor(v.cast("double") * 256))
+    vectors = read_table(spark, folder, "embeddings").where(good).select(vec_id, moved.alias("label"), whole.alias("vector"))
+    return negatives.hard_negatives(vectors, vectors.where("vec_id % 50 = 0"))
+
+
+def license_notices(spark: SparkSession, folder: str) -> DataFrame:
+    """Licenses that every document names or quotes."""
+    return licenses.scan_licenses(read_table(spark, folder, "documents"))
+
+
 def keep_good_quality(spark: SparkSession, docs: DataFrame, folder: str) -> DataFrame:
     """Stage: drop documents that do not read like trusted text."""
     return quality.QualityModel(docs, read_table(spark, folder, "labels")).keep(docs)
