@@ -85,6 +85,7 @@ class Aligner:
         # Pieces come after the single bytes and win over them.
         by_bytes = {token: i for i, token in enumerate(self.second_bytes) if not (model.is_control(i) or model.is_unknown(i))}
         self.same = [by_bytes.get(token, SAME) if token else SAME for token in self.first_bytes]
+        self.same_text = [f"{x}|{y}" for x, y in enumerate(self.same)]
         self.known: dict[str, tuple | None] = {}
 
     def _align(self, word: str, a: Sequence[int], b: Sequence[int]) -> tuple | None:
@@ -93,8 +94,14 @@ class Aligner:
         if not b"".join(size_a) == b"".join(size_b) == b" " + word.encode():
             return None
         groups, same, pairs, links = [], [], [], 0
-        i = j = 0
+        i, j, alike, text = 0, 0, self.same, self.same_text
         while i < len(a):
+            x = a[i]
+            if alike[x] == b[j]:  # both begin here and have the same bytes, so they are a group
+                groups.append(text[x])
+                same.append(x)
+                i, j, links = i + 1, j + 1, links + 1
+                continue
             from_i, from_j, end_a, end_b = i, j, len(size_a[i]), len(size_b[j])
             i, j = i + 1, j + 1
             while end_a != end_b:
@@ -107,7 +114,7 @@ class Aligner:
             links += len(own_a) * len(own_b)
             for x in own_a:
                 for y in own_b:
-                    if self.same[x] == y:
+                    if alike[x] == y:
                         same.append(x)
                     else:
                         pairs.append(x << 32 | y)
