@@ -161,3 +161,48 @@ def test_repacking_keeps_records_that_span_lines(spark, scratch):
         assert archive.read("all.csv").decode() == 'k,v\na,"x\ny"\nb,"c\r\nd"\ne,"f\rg"\n'
     with pytest.raises(ValueError):
         export_zip_csv(spark.range(1), "nosuchstore://bucket/out", "x", [])
+
+
+def test_parts_are_cut_at_records_wherever_blocks_begin(spark, scratch, monkeypatch):
+    from tidewater.sinks import archive
+    from tidewater.sinks.csvfiles import write_csv_parts
+
+    # Texts made up for the test: quotes, line ends, empty and null, and letters that GBK lacks.
+    texts = ["a'b", "'", "''", "x,\n'y", "a\r\nb", "\r", "", None, " pad ", "back\\slash", "名字", "é😀", '"q"', "\n\n\n"]
+    rows = [(i, texts[i % len(texts)], texts[i * 5 % 13]) for i in range(400)]
+    write_csv_parts(spark.createDataFrame(rows, "i int, a string, b string").repartition(5), f"{scratch}/parts")
+    in_order = [r.i for r in archive.read_zip_parts(spark, _repacked(spark, scratch, "whole", 10_000), "i int, a string, b string", quote="'").collect()]
+    monkeypatch.setattr(archive, "BLOCK", 7)
+    manifest = repack_csv_parts(spark, f"{scratch}/parts", f"{scratch}/cut", "m", ["i", "a", "b"], quote="'", max_rows=90).collect()
+    assert sorted((r.first_record, r.records, r.entry) for r in manifest) == [
+        (1, 90, "m.csv"), (91, 90, "m_2.csv"), (181, 90, "m_3.csv"), (271, 90, "m_4.csv"), (361, 40, "m_5.csv")
+    ]
+    monkeypatch.undo()
+    as_gbk = lambda t: t if t is None else t.encode("gbk", "replace").decode("gbk")
+    expected, seen = {i: (as_gbk(a), as_gbk(b)) for i, a, b in rows}, []
+    for n in range(1, 6):
+        back = archive.read_zip_parts(spark, f"{scratch}/cut/m{'' if n == 1 else f'_{n}'}.zip", "i int, a string, b string", quote="'").collect()
+        assert all((r.a, r.b) == expected[r.i] for r in back)
+        seen += [r.i for r in back]
+    assert seen == in_order and sorted(seen) == list(range(400))
+
+
+def _repacked(spark, scratch, name, max_rows):
+    repack_csv_parts(spark, f"{scratch}/parts", f"{scratch}/{name}", "m", ["i", "a", "b"], quote="'", max_rows=max_rows)
+    return f"{scratch}/{name}/*.zip"
+
+
+def test_repacking_nothing_gives_a_header(spark, scratch):
+    os.makedirs(f"{scratch}/parts")
+    manifest = repack_csv_parts(spark, f"{scratch}/parts", f"{scratch}/out", "m", ["k", "v"]).collect()
+    assert [tuple(r) for r in manifest] == [("m.csv", 1, 0)]
+    with zipfile.ZipFile(f"{scratch}/out/m.zip") as archive:
+        assert archive.read("m.csv") == b"k,v\n"
+
+
+@pytest.mark.parametrize("data", ["sf0.01", "odd"])
+def test_repacked_member_export_keeps_all_rows(spark, data):
+    rows, back = members.member_export_rows(spark, table_dir(data)), members.member_export_repacked(spark, table_dir(data))
+    as_gbk = lambda v: v.encode("gbk", "replace").decode("gbk") if isinstance(v, str) else v
+    assert back.columns == rows.columns and back.dtypes == rows.dtypes
+    assert sorted(map(repr, (tuple(r) for r in back.collect()))) == sorted(repr(tuple(map(as_gbk, r))) for r in rows.collect())

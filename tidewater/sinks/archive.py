@@ -22,15 +22,20 @@ import os
 import zipfile
 from collections.abc import Sequence
 
+import numpy as np
 import pandas as pd
-from pyspark.sql import Column, DataFrame, SparkSession
+import pyarrow as pa
+import pyarrow.csv as pacsv
+from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
-from tidewater.operators.ordering import number_rows
-from tidewater.session import stage
+from tidewater.operators.ordering import number_rows, sum_before
+from tidewater.session import session_conf, stage
 from tidewater.storage import locate, make_folder, new_file
 
+#: Bytes of a part file that are read at a time.
+BLOCK = 8 << 20
 MANIFEST_SCHEMA = "entry string, first_record bigint, records bigint"
 
 # CSV formatting of one record: standard quoting with doubled quotes, spaces kept.
@@ -46,9 +51,9 @@ def entry_name(name: str, chunk: int) -> str:
     return f"{name}.csv" if chunk == 1 else f"{name}_{chunk}.csv"
 
 
-def _csv_header(labels: Sequence[str]) -> str:
+def _csv_header(labels: Sequence[str], quote: str = '"') -> str:
     buf = io.StringIO()
-    csv.writer(buf, lineterminator="").writerow(list(labels))
+    csv.writer(buf, lineterminator="", quotechar=quote).writerow(list(labels))
     return buf.getvalue()
 
 
@@ -137,6 +142,51 @@ def read_zip_csv(
     )
 
 
+def _record_ends(data: bytes, quote: str, quoted: bool, last: bool) -> np.ndarray:
+    """Places right after each record that ends in a block of CSV text.
+
+    A line break ends a record unless it is quoted; ``quoted`` tells whether the
+    block starts inside quotes.  The end of a file ends its last record too.
+    """
+    text = np.frombuffer(data, np.uint8)
+    inside = (np.cumsum(text == ord(quote), dtype=np.uint8) & 1).astype(bool) ^ quoted
+    ends = np.flatnonzero((text == ord("\n")) & ~inside) + 1
+    return np.append(ends, len(text)) if last and (not len(ends) or ends[-1] < len(text)) else ends
+
+
+def _read_range(path: str, offset: int, size: int) -> bytes:
+    system, inner = locate(path)
+    with system.open_input_file(inner) as source:
+        return source.read_at(size, offset)
+
+
+def _scan_blocks(spark: SparkSession, src_dir: str, quote: str) -> DataFrame:
+    """Each block of the part files with the number of records that end before it and in it.
+
+    Whether a block starts inside quotes shows only once the quotes before it are
+    counted, so its records are counted for both cases.
+    """
+    files = spark.read.format("binaryFile").load(src_dir).where("length > 0").select("path", "length")
+    starts = F.explode(F.sequence(F.lit(0).cast("long"), F.col("length") - 1, F.lit(BLOCK).cast("long")))
+    blocks = stage(files.select("path", "length", starts.alias("offset")))
+
+    def scan(batches):
+        for pdf in batches:
+            rows = []
+            for path, length, offset in zip(pdf["path"], pdf["length"], pdf["offset"]):
+                data, last = _read_range(path, offset, BLOCK), offset + BLOCK >= length
+                found = [len(_record_ends(data, quote, quoted, last)) for quoted in (False, True)]
+                rows.append((path, offset, last, data.count(quote.encode()), *found))
+            yield pd.DataFrame(rows, columns=["path", "offset", "last", "quotes", "outside", "inside"])
+
+    schema = "path string, offset bigint, last boolean, quotes bigint, outside bigint, inside bigint"
+    scanned = stage(blocks.repartition(max(1, min(blocks.count(), 10_000))).mapInPandas(scan, schema))
+    before = F.sum("quotes").over(Window.partitionBy("path").orderBy("offset").rowsBetween(Window.unboundedPreceding, -1))
+    quoted = F.coalesce(before % 2 == 1, F.lit(False))
+    known = scanned.select("path", "offset", "last", quoted.alias("quoted"), F.when(quoted, F.col("inside")).otherwise(F.col("outside")).alias("ends"))
+    return stage(sum_before(known, [F.col("path").asc(), F.col("offset").asc()], "ends", "first"))
+
+
 def repack_csv_parts(
     spark: SparkSession,
     src_dir: str,
@@ -145,39 +195,69 @@ def repack_csv_parts(
     header: Sequence[str],
     encoding: str = "GBK",
     quote: str = '"',
+    max_rows: int = 500_000,
 ) -> DataFrame:
-    """Merge headerless CSV part files in file-name order into one headered, transcoded ZIP archive.
+    """Repack headerless CSV part files, in file-name order, into headered, transcoded ZIP archives.
 
-    Every byte between the parts' first and last record keeps its place; hidden
-    files such as the ``_SUCCESS`` marker are ignored and empty parts add
-    nothing.  One archive is one file, so one task writes it; it streams the
-    parts through, whatever their size.  The source is only read, never deleted.
-    Returns the manifest; records are counted, not lines.
+    Each archive holds one entry of at most ``max_rows`` records and is written by a
+    task of its own.  A first pass counts the records in every block of the parts, so
+    that the task reads only the blocks that hold its records, wherever they begin or
+    end.  Records are copied as they are; quotes inside them must be doubled.  Hidden
+    files such as the ``_SUCCESS`` marker and empty parts add nothing, and the source
+    is only read.  Returns the manifest, as ``export_zip_csv`` does.
     """
     make_folder(out_dir)
-    parts = spark.read.format("binaryFile").load(src_dir).select("path").agg(F.array_sort(F.collect_list("path")).alias("paths"))
-    first = (_csv_header(header) + "\n").encode(encoding, errors="replace")
+    blocks = _scan_blocks(spark, src_dir, quote)
+    total = blocks.agg(F.sum("ends")).first()[0] or 0
+    # What follows a block's last end belongs to the next record, unless the file ends there.
+    latest = F.col("first") + F.col("ends") - F.col("last").cast("int")
+    number = lambda record: F.floor(record / max_rows).cast("int")
+    placed = blocks.select("*", F.explode(F.sequence(number(F.col("first")), number(latest))).alias("number"))
+    if not total:
+        placed = spark.createDataFrame([(None, 0, True, False, 0, 0, 0)], placed.schema)
+    entries = max(1, -(-total // max_rows))
+    first_line = (_csv_header(header, quote) + "\n").encode(encoding, errors="replace")
 
-    def write(batches):
-        for pdf in batches:
-            for paths in pdf["paths"]:
-                entry, records = entry_name(name, 1), 0
-                with new_file(f"{out_dir}/{name}.zip") as out, zipfile.ZipFile(out, "w", zipfile.ZIP_DEFLATED) as zf:
-                    with zf.open(entry, "w", force_zip64=True) as body:
-                        body.write(first)
-                        for path in paths:
-                            system, inner = locate(path)
-                            decode, quoted, text = codecs.getincrementaldecoder("utf-8")("replace"), False, ""
-                            with system.open_input_stream(inner, compression=None) as source:
-                                while chunk := source.read(1 << 20):
-                                    text = decode.decode(chunk)
-                                    for i, piece in enumerate(text.split(quote)):
-                                        quoted ^= i > 0
-                                        records += 0 if quoted else piece.count("\n")
-                                    body.write(text.encode(encoding, errors="replace"))
-                            if text and not text.endswith("\n"):
-                                body.write(b"\n")
-                                records += 1
-                yield pd.DataFrame({"entry": [entry], "first_record": [1], "records": [records]})
-
-    return stage(parts.mapInPandas(write, MANIFEST_SCHEMA))
+    def write(pdf: pd.DataFrame) -> pd.DataFrame:
+        number, records = int(pdf["number"].iloc[0]), 0
+        start, stop = number * max_rows, (number + 1) * max_rows
+        entry = entry_name(name, number + 1)
+        decode = codecs.getincrementaldecoder("utf-8")("replace")
+        with new_file(f"{out_dir}/{entry[: -len('.csv')]}.zip") as out, zipfile.ZipFile(out, "w", zipfile.ZIP_DEFLATED) as zf:
+            with zf.open(entry, "w", force_zip64=True) as body:
+                body.write(first_line)
+                for row in pdf.dropna(subset="path").sort_values(["path", "offset"]).itertuples():
+                    data = _read_range(row.path, row.offset, BLOCK)
+                    ends = _record_ends(data, quote, row.quoted, row.last)
+                    since = ends[start - row.first - 1] if row.first < start else 0
+                    until = ends[stop - row.first - 1] if row.first + len(ends) >= stop else len(data)
+                    body.write(decode.decode(data[since:until]).encode(encoding, errors="replace"))
+                    if row.last and until == len(data) and data[-1:] != b"\n":
+                        body.write(b"\n")
+                    records += int(((ends > since) & (ends <= until)).sum())
+        return pd.DataFrame({"entry": [entry], "first_record": [start + 1], "records": [records]})
+
+    return stage(placed.repartitionById(entries, "number").groupBy("number").applyInPandas(write, MANIFEST_SCHEMA))
+
+
+def read_zip_parts(spark: SparkSession, path_glob: str, schema: T.StructType | str, encoding: str = "GBK", quote: str = '"') -> DataFrame:
+    """Read repacked archives back, typed by ``schema``; an unquoted empty field is null, a quoted one is empty text."""
+    st = schema if isinstance(schema, T.StructType) else T.StructType.fromDDL(schema)
+    cols = st.fieldNames()
+
+    def read(batches):
+        text = pacsv.ConvertOptions(
+            column_types={c: pa.string() for c in cols}, null_values=[""], strings_can_be_null=True, quoted_strings_can_be_null=False
+        )
+        parse = pacsv.ParseOptions(quote_char=quote, double_quote=True, newlines_in_values=True, ignore_empty_lines=False)
+        options = pacsv.ReadOptions(column_names=cols, skip_rows=1, encoding=encoding, block_size=BLOCK)
+        for batch in batches:
+            for content in batch["content"]:
+                with zipfile.ZipFile(io.BytesIO(content.as_py())) as zf:
+                    for info in zf.infolist():
+                        with zf.open(info) as source:
+                            yield from pacsv.open_csv(source, options, parse, text)
+
+    with session_conf(spark, {"spark.sql.execution.arrow.maxRecordsPerBatch": "1"}):
+        rows = spark.read.format("binaryFile").load(path_glob).select("content").mapInArrow(read, T.StructType([T.StructField(c, T.StringType()) for c in cols]))
+        return stage(rows.select(*[F.col(f"`{f.name}`").cast(f.dataType).alias(f.name) for f in st.fields]))

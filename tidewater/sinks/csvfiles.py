@@ -40,11 +40,12 @@ def write_csv_parts(df: DataFrame, path: str, quote: str = "'", header: bool = F
     """Overwrite a folder of parallel CSV part files.
 
     Empty strings are written as an empty quoted field and nulls as nothing,
-    so the two stay distinct; spaces are kept.
+    so the two stay distinct; spaces are kept, and a quote inside a value is doubled.
     """
     (
         df.write.mode("overwrite")
         .option("quote", quote)
+        .option("escape", quote)
         .option("header", str(header).lower())
         .option("emptyValue", quote + quote)
         .option("ignoreLeadingWhiteSpace", "false")
@@ -60,6 +61,7 @@ def read_csv_parts(
     return (
         spark.read.schema(schema)
         .option("quote", quote)
+        .option("escape", quote)
         .option("header", str(header).lower())
         .option("multiLine", "true")
         .option("lineSep", "\n")  # else a carriage return in a text can pass for the end of a line
