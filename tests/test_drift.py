@@ -114,3 +114,47 @@ def test_load_documents_appends_and_quarantines(spark, scratch):
     bad = drift.bad_payloads(d).count()
     assert spark.read.parquet(f"{scratch}/t").count() == 2 * n
     assert spark.read.parquet(f"{scratch}/q").count() == 2 * bad
+
+
+def test_no_field_is_lost(spark, scratch):
+    # Documents made up for the test: repeated keys, and whole numbers of more than 38 digits.
+    long = "9" * 45
+    texts = [
+        '{"zz":1,"zz":2,"w":3}',
+        f'{{"n":{long},"m":[-{long},1.5,"{long}","a\\"{long}"],"s":"x:{long}","e":1{long[:3]}e2,"v":7}}',
+        f'{{"f":0.{long},"d":{{"x":{long},"y":null}}, "a-b" : -3}}',
+    ]
+    rows = [(i, dt.datetime(2024, 1, 1), text) for i, text in enumerate(texts)]
+    spark.createDataFrame(rows, "doc_id long, received_at timestamp_ntz, payload string").write.parquet(f"{scratch}/drift_docs.parquet")
+    expected = [{"w": 3, "zz": 2}, {k: v for k, v in json.loads(texts[1]).items() if k != "v"}, {**json.loads(texts[2]), "d": {"x": int(long)}}]
+    for job in (drift.pack_extra_fields, drift.conform_drift_documents):
+        got = {r.doc_id: json.loads(r.cd_maps) for r in job(spark, scratch).collect()}
+        assert got == dict(enumerate(expected))
+    keys = {r.key_name: r.docs for r in drift.drift_key_inventory(spark, scratch).collect()}
+    assert keys["zz"] == keys["w"] == 1
+
+
+def test_promotion_moves_only_values_that_fit(spark, scratch, monkeypatch):
+    from tidewater.sinks import tables
+
+    # Overflow objects made up for the test.
+    maps = ['{"event_ts":"2024-02-29 01:02:03.5","t":"a","tags":{"x":1},"z":[1]}', '{"event_ts":"2023-02-29 01:02:03","t":5,"t1":"","tags":"no"}',
+            "{}", None, '{"T":"x","event_ts":"2024-01-01"}', '{"t":"only"}']
+    path = f"{scratch}/documents"
+    tables.save_version(spark.createDataFrame(list(enumerate(maps)), "doc_id int, cd_maps string"), path)
+    with monkeypatch.context() as patch:  # a crash before the switch
+        patch.setattr(tables, "new_file", lambda *_: 1 / 0)
+        with pytest.raises(ZeroDivisionError):
+            drift.promote_overflow(spark, path)
+    assert tables.load_version(spark, path).columns == ["doc_id", "cd_maps"]
+    drift.promote_overflow(spark, path)
+    rows = sorted(map(tuple, tables.load_version(spark, path).select("doc_id", "t", "t1", "event_ts", "tags", "cd_maps").collect()))
+    assert rows == [
+        (0, "a", None, dt.datetime(2024, 2, 29, 1, 2, 3, 500000), '{"x":1}', '{"z":[1]}'),
+        (1, None, "", None, None, '{"event_ts":"2023-02-29 01:02:03","t":5,"tags":"no"}'),
+        (2, None, None, None, None, "{}"), (3, None, None, None, None, None),
+        (4, None, None, None, None, maps[4]), (5, "only", None, None, None, "{}"),
+    ]
+    stored = open(f"{path}/current").read()
+    drift.promote_overflow(spark, path)
+    assert open(f"{path}/current").read() == stored

@@ -52,3 +52,10 @@ def test_pairs_of_a_large_group_are_spread_over_tasks(spark):
         assert sum(counts) == 1500 * 1499 // 2 + 4
     assert pairs.distinct().count() == sum(counts)
     assert {tuple(r) for r in pairs.where("o != 'big'").collect()} == {("x", "p", "q"), ("x", "p", "r"), ("x", "q", "r"), ("y", "p", "q")}
+
+
+def test_comparison_of_extreme_prices(spark, scratch):
+    rows = [("a", "1", "x", 1e30), ("b", "1", "x", float("inf")), ("c", "1", "x", 1e-12), ("c", "1", "y", 2e-12), ("c", "1", "z", 2e-12), ("d", "1", None, None)]
+    spark.createDataFrame(rows, "barnd string, type string, orderid string, price double").write.parquet(f"{scratch}/order_lines.parquet")
+    got = {r.barnd: tuple(r)[1:] for r in orders.brand_value_comparison(spark, scratch).collect()}
+    assert got == {"a": (1e30,) * 3, "b": (float("inf"),) * 3, "c": (pytest.approx(5e-12), pytest.approx(3e-12), pytest.approx(5e-12)), "d": (0.0,) * 3}

@@ -80,3 +80,16 @@ def test_owner_list_from_json_lines(spark, scratch):
                  '{"doc_id": 3, "busqueues": []}\n')
     got = sorted(map(tuple, queues.owner_list_from_json(spark, path).collect()), key=repr)
     assert got == sorted([("Sales", "etl_vip"), ("NULL", None)], key=repr)
+
+
+@pytest.mark.parametrize("data", ["sf0.01", "odd"])
+def test_writing_the_report_counts_its_stages(spark, scratch, data):
+    counted = queues.write_capacity_report(spark, table_dir(data), f"{scratch}/report")
+    expected = {r.stage: r.rows for r in queues.queue_report_stage_counts(spark, table_dir(data)).collect()}
+    del expected["joined_rows"]  # the report joins each owner once per queue
+    assert counted == expected
+
+
+def test_a_line_break_after_the_last_dot_is_a_part(spark, scratch):
+    spark.createDataFrame([("root.capacity.\n", "1"), ("root.capacity..", "1")], "name string, value string").write.parquet(f"{scratch}/queue_settings.parquet")
+    assert [(r.name, r.reason) for r in queues.settings_quarantine(spark, scratch).collect()] == [("root.capacity.\n", "too_many_parts")]

@@ -56,7 +56,7 @@ def explode_records(df: DataFrame, column: str, keep: Sequence[str] = ()) -> Dat
 
 def dotted_parts(name: Column) -> Column:
     """Parts of a dotted name after trailing dots are stripped (empty parts kept)."""
-    return F.split(F.regexp_replace(name, r"\.+$", ""), r"\.", -1)
+    return F.split(F.regexp_replace(name, r"\.+\z", ""), r"\.", -1)
 
 
 def parse_dotted_keys(

@@ -30,6 +30,15 @@ OVERFLOW_COLUMN = "cd_maps"
 _STRING = r'"[^"\\]*+(?:\\.[^"\\]*+)*+"'
 
 
+# Read when an expression is built: a repeated key keeps its last value instead of making the text unreadable.
+REPEATED_KEYS = {"spark.sql.variant.allowDuplicateKeys": "true"}
+
+# Whole numbers that a variant would round.  They are read as strings with a mark, which is taken off again.
+_LONG = r"\d{39}"
+_MARK = "\\u0001whole:"
+_BEFORE_LONG = rf'\G((?:{_STRING}|[^"\d-]++|-?\d{{1,38}}+(?!\d)|(?<=\.)\d++|-?\d++(?=[.eE])|-(?!\d))*+)(-?\d{{39,}}+)'
+
+
 def _as_schema(target: T.StructType | str) -> T.StructType:
     return target if isinstance(target, T.StructType) else T.StructType.fromDDL(target)
 
@@ -101,9 +110,13 @@ def conform_schema(
 
 
 def json_object(text: Column | str) -> Column:
-    """JSON object text as ``map<string,variant>``; null for arrays, scalars or broken text."""
+    """JSON object text as ``map<string,variant>``; null for arrays, scalars or broken text.
+
+    Use it with the ``REPEATED_KEYS`` setting where documents may repeat a key.
+    """
     col = F.col(text) if isinstance(text, str) else text
-    return F.try_variant_get(F.try_parse_json(col), "$", "map<string,variant>")
+    marked = F.when(col.rlike(_LONG), F.regexp_replace(col, _BEFORE_LONG, rf'$1"\{_MARK}$2"')).otherwise(col)
+    return F.try_variant_get(F.try_parse_json(marked), "$", "map<string,variant>")
 
 
 def _json_key(k: Column) -> Column:
@@ -131,4 +144,5 @@ def json_overflow(obj: Column, exclude: Sequence[str]) -> Column:
         F.array_sort(F.map_keys(kept)),
         lambda k: F.concat(_json_key(k), F.lit(":"), F.to_json(F.element_at(kept, k))),
     )
-    return F.when(obj.isNotNull(), drop_null_fields(F.concat(F.lit("{"), F.array_join(members, ","), F.lit("}"))))
+    text = drop_null_fields(F.concat(F.lit("{"), F.array_join(members, ","), F.lit("}")))
+    return F.when(obj.isNotNull(), F.regexp_replace(text, rf'"\{_MARK}(-?\d+)"', "$1"))

@@ -9,6 +9,7 @@ micro-batches, or as one batch aggregation), and report on the log.
 from __future__ import annotations
 
 import functools
+from collections.abc import Mapping
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -23,6 +24,7 @@ from tidewater.streaming.changes import (
     before_position,
     changes_from_position,
     classify_changes,
+    decode_charsets,
     decode_image,
     filter_change_tables,
     image_id,
@@ -37,6 +39,8 @@ from tidewater.streaming.sinks import CSV_READ_OPTIONS, run_to_end, stop_after_f
 
 ACCOUNT_IMAGE = "id bigint, first_name string, level string, balance double, updated_at bigint"
 STOCK_IMAGE = "id bigint, sku string, qty bigint, updated_at bigint"
+# Charsets of account texts where the source logs them as bytes.
+ACCOUNT_CHARSETS = {"first_name": "UTF-8", "level": "GBK"}
 ROCKSDB_STATE_STORE = "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider"
 
 # Log files taken per micro-batch: large enough to catch up quickly on a
@@ -366,6 +370,17 @@ def apply_account_changes(spark: SparkSession, folder: str, files_per_trigger: i
     return decode_accounts(rows)
 
 
+def replicate_encoded_accounts(
+    spark: SparkSession, snapshot: DataFrame, changes: DataFrame, charsets: Mapping[str, str] = ACCOUNT_CHARSETS
+) -> DataFrame:
+    """The account replica after streaming onto the snapshot a log whose texts are bytes, each field in its own charset."""
+    base = scratch_dir(spark, "encoded-replica")
+    seed_replica(account_images(snapshot), f"{base}/account")
+    readable = decode_charsets(changes, *ACCOUNT, ACCOUNT_IMAGE, charsets)
+    run_to_end(start_replication(readable, {ACCOUNT: f"{base}/account"}, f"{base}/checkpoint", {"availableNow": True}))
+    return decode_accounts(live_rows(spark, f"{base}/account"))
+
+
 def route_change_tables(spark: SparkSession, folder: str, files_per_trigger: int = FILES_PER_TRIGGER) -> DataFrame:
     """Replicas of shop.account, shop.stock and shop_test.account, each from empty."""
     return _replicate(spark, folder, [ACCOUNT, STOCK, ("shop_test", "account")], {}, False, files_per_trigger)

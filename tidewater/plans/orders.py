@@ -11,8 +11,8 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from tidewater.operators.aggregates import SUM_TYPE, distinct_id_sum, exact_sum
-from tidewater.operators.joins import pairs_within
+from tidewater.operators.aggregates import distinct_id_sum, exact_sum
+from tidewater.operators.joins import join_on_keys, pairs_within
 from tidewater.operators.ordering import number_rows
 from tidewater.session import read_table
 
@@ -39,28 +39,14 @@ def brand_value_comparison(spark: SparkSession, folder: str) -> DataFrame:
     """Per brand: plain line sum, sum of distinct prices and once-per-order value.
 
     The three figures differ when orders span several lines; the gap shows how
-    much a naive sum double counts.  Line sum and order value come from one
-    (brand, order) pre-aggregate; the distinct-price sum is Spark's two-phase
-    distinct aggregate.  Both results hold one row per brand, so joining them
-    is cheap.
+    much a naive sum double counts.  Each sum has one row per brand,
+    so joining them is cheap.
     """
     lines = order_lines(spark, folder)
-    per_id = lines.groupBy("barnd", "orderid").agg(
-        F.max(F.when(F.col("orderid").isNotNull(), F.col("price"))).alias("_value"),
-        F.sum(F.col("price").cast(SUM_TYPE)).alias("_line_sum"),
-    )
-    per_brand = per_id.groupBy("barnd").agg(
-        F.coalesce(F.sum("_line_sum").cast("double"), F.lit(0.0)).alias("line_sum"),
-        F.coalesce(exact_sum("_value"), F.lit(0.0)).alias("order_value"),
-    )
-    distinct_prices = lines.groupBy("barnd").agg(
-        F.coalesce(F.sum_distinct(F.col("price").cast(SUM_TYPE)).cast("double"), F.lit(0.0)).alias(
-            "distinct_price_sum"
-        )
-    )
-    return per_brand.join(distinct_prices, "barnd").select(
-        "barnd", "line_sum", "distinct_price_sum", "order_value"
-    )
+    total = lambda rows, name: rows.groupBy("barnd").agg(F.coalesce(exact_sum("price"), F.lit(0.0)).alias(name))
+    per_line, per_price = total(lines, "line_sum"), total(lines.select("barnd", "price").distinct(), "distinct_price_sum")
+    per_order = distinct_id_sum(lines, ["barnd"], "orderid", "price", out="order_value")
+    return per_line.join(per_price, "barnd").join(per_order, "barnd").select("barnd", "line_sum", "distinct_price_sum", "order_value")
 
 
 def brand_type_share(spark: SparkSession, folder: str) -> DataFrame:
@@ -72,7 +58,7 @@ def brand_type_share(spark: SparkSession, folder: str) -> DataFrame:
     lines = order_lines(spark, folder)
     per_type = distinct_id_sum(lines, ["barnd", "type"], "orderid", "price", out="type_value")
     per_brand = distinct_id_sum(lines, ["barnd"], "orderid", "price", out="brand_value")
-    joined = per_type.join(per_brand, "barnd", "left")
+    joined = join_on_keys(per_type, per_brand, ["barnd"])
     share = F.when(F.col("brand_value") != 0, F.col("type_value") / F.col("brand_value"))
     return joined.select("barnd", "type", "type_value", "brand_value", share.alias("share"))
 

@@ -11,7 +11,9 @@ top-level queues: aliases are resolved first, then tier suffixes are removed.
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession
+from collections.abc import Callable
+
+from pyspark.sql import DataFrame, Observation, SparkSession
 from pyspark.sql import functions as F
 
 from tidewater.functions.numbers import parse_number
@@ -22,6 +24,8 @@ from tidewater.operators.ordering import top_n
 from tidewater.operators.reshape import dotted_parts, drop_sentinel, explode_records, parse_dotted_keys, relabel_columns
 from tidewater.session import read_table, stage
 
+Watch = Callable[[str, DataFrame], DataFrame]
+
 # Setting attributes the report uses.
 REPORT_ATTRIBUTES = ("capacity", "maximum-capacity", "priority")
 
@@ -64,7 +68,11 @@ def alias_targets(aliases: DataFrame) -> DataFrame:
     return aliases.groupBy("alias").agg(F.min_by("target", "ord").alias("_alias_target"))
 
 
-def canonical_owners(owner_df: DataFrame, aliases: DataFrame) -> DataFrame:
+def _unwatched(stage: str, rows: DataFrame) -> DataFrame:
+    return rows
+
+
+def canonical_owners(owner_df: DataFrame, aliases: DataFrame, watch: Watch = _unwatched) -> DataFrame:
     """Owner elements without placeholder owners, each with its canonical queue.
 
     Canonical queue: a null name becomes ``""``; an exact alias match becomes
@@ -72,11 +80,11 @@ def canonical_owners(owner_df: DataFrame, aliases: DataFrame) -> DataFrame:
     The alias table is small; Spark broadcasts it when its measured size is
     under the broadcast threshold and shuffles otherwise.
     """
-    entries = drop_sentinel(explode_records(owner_df, "busqueues"), "busname", "NULL")
+    entries = drop_sentinel(watch("owner_entries", explode_records(owner_df, "busqueues")), "busname", "NULL")
     named = entries.withColumn("_qn", F.coalesce(F.col("queuename"), F.lit("")))
     joined = named.join(alias_targets(aliases), named["_qn"] == F.col("alias"), "left")
     canonical = strip_tokens(F.coalesce(F.col("_alias_target"), F.col("_qn")))
-    return joined.select("busname", "queuename", canonical.alias("canonical_queue"))
+    return watch("owner_entries_kept", joined.select("busname", "queuename", canonical.alias("canonical_queue")))
 
 
 # Declared schema of an owner document stored as a JSON line.
@@ -138,20 +146,26 @@ def queues_without_owner(spark: SparkSession, folder: str) -> DataFrame:
     return wide.join(claimed, "queue", "left_anti").select("queue", "capacity")
 
 
-def capacity_report_rows(spark: SparkSession, folder: str) -> DataFrame:
-    """One row per queue: capacity, maximum capacity, priority and owning groups."""
-    wide = pivot_queue_settings(spark, folder)
+def capacity_report_rows(spark: SparkSession, folder: str, watch: Watch = _unwatched) -> DataFrame:
+    """One row per queue: capacity, maximum capacity, priority and owning groups.
+
+    ``watch`` gets the name and the rows of each stage, and returns the rows.
+    """
+    kept = watch("kept_setting_rows", report_settings(watch("settings_rows", settings(spark, folder))))
+    wide = watch("queues", pivot_settings(kept))
     # Distinct (group, queue) pairs: the report needs each group once per queue,
     # and de-duplicating first keeps a queue listed by millions of documents
     # from skewing the join.
-    owners = canonical_owner_queues(spark, folder).select("busname", "canonical_queue").distinct()
+    owners = canonical_owners(owner_docs(spark, folder), read_table(spark, folder, "queue_aliases"), watch)
+    owners = owners.select("busname", "canonical_queue").distinct()
     joined = join_on_canonical(wide, owners, "queue", owners["canonical_queue"])
-    return joined.groupBy("queue").agg(
+    report = joined.groupBy("queue").agg(
         F.max("capacity").alias("capacity"),
         F.max("maximum_capacity").alias("maximum_capacity"),
         F.max("priority").alias("priority"),
         concat_distinct("busname").alias("busnames"),
     )
+    return watch("report_rows", report)
 
 
 def capacity_report(spark: SparkSession, folder: str) -> DataFrame:
@@ -283,14 +297,25 @@ from w left join o on w.queue = o.canonical_queue group by queue
 """
 
 
-def write_capacity_report(spark: SparkSession, folder: str, path: str, encoding: str = "GB2312") -> None:
+def write_capacity_report(spark: SparkSession, folder: str, path: str, encoding: str = "GB2312") -> dict[str, int]:
     """Write the capacity report as one CSV file sorted by priority (highest first),
-    ties by queue name, in ``encoding``.  The report holds one row per queue."""
+    ties by queue name, in ``encoding``.  The report holds one row per queue.
+
+    Returns the number of rows at each stage, counted while they were written.
+    """
     from tidewater.sinks.csvfiles import write_csv_report
 
-    report = capacity_report(spark, folder)
+    seen: dict[str, Observation] = {}
+
+    def watch(stage: str, rows: DataFrame) -> DataFrame:
+        seen[stage] = Observation(stage)
+        return rows.observe(seen[stage], F.count(F.lit(1)).alias("rows"))
+
+    report = relabel_columns(capacity_report_rows(spark, folder, watch), REPORT_LABELS)
     prio, queue = REPORT_LABELS["priority"], REPORT_LABELS["queue"]
     write_csv_report(report, path, [F.col(f"`{prio}`").desc(), F.col(f"`{queue}`").asc()], encoding)
+    # A stage that Spark could skip, for want of rows elsewhere, has no count.
+    return {stage: counted.get.get("rows", 0) for stage, counted in seen.items()}
 
 
 def capacity_report_file(spark: SparkSession, folder: str) -> DataFrame:

@@ -11,12 +11,14 @@ rows equal in position are copies of one event.
 
 from __future__ import annotations
 
-from collections.abc import Sequence
+from collections.abc import Mapping, Sequence
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tidewater.functions.dates import epoch_millis_to_timestamp
+from tidewater.operators.reshape import filter_equals
+from tidewater.session import session_conf
 
 ENVELOPE = (
     "db string, table string, event_type string, log_index bigint, log_offset bigint, row_index int, "
@@ -87,7 +89,7 @@ def filter_change_tables(df: DataFrame, db_pattern: str, table_pattern: str) ->
 
 def only_table(df: DataFrame, db: str, table: str) -> DataFrame:
     """Events of exactly one table."""
-    return df.where((F.col("db") == F.lit(db)) & (F.col("table") == F.lit(table)))
+    return filter_equals(df, {"db": db, "table": table})
 
 
 def change_kind(event_type: Column) -> Column:
@@ -128,6 +130,26 @@ def decode_image(
     )
 
 
+def decode_charsets(df: DataFrame, db: str, table: str, schema: str, charsets: Mapping[str, str]) -> DataFrame:
+    """Row images of one table with readable texts, where the log holds them as bytes in Base64.
+
+    ``charsets`` names the charset of each such field; ``schema`` declares all fields.
+    Bytes that a charset lacks become U+FFFD and fail nothing.  Null fields stay null
+    and other tables' events stay as they are.
+    """
+    names = [f.strip().split(" ")[0] for f in schema.split(",")]
+
+    def readable(image: Column) -> Column:
+        fields = F.from_json(image, schema)
+        as_text = lambda n: F.decode(F.try_to_binary(fields[n], F.lit("base64")), charsets[n])
+        return F.to_json(F.struct(*[(as_text(n) if n in charsets else fields[n]).alias(n) for n in names]))
+
+    own = F.coalesce((F.col("db") == db) & (F.col("table") == table), F.lit(False))
+    # Both settings are read when the expressions are built.
+    with session_conf(df.sparkSession, {"spark.sql.legacy.javaCharsets": "true", "spark.sql.legacy.codingErrorAction": "true"}):
+        return df.withColumns({c: F.when(own & F.col(c).isNotNull(), readable(F.col(c))).otherwise(F.col(c)) for c in ("before", "after")})
+
+
 def row_touches(df: DataFrame, keys: Sequence[str] = ("db", "table")) -> DataFrame:
     """Each row event as the key changes it makes: ``keys, id, position, deleted, image``.
 
