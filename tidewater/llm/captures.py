@@ -29,6 +29,8 @@ from tidewater.storage import locate, make_folder, new_file
 
 ARCHIVES = "first_key string, last_key string, archive string, index string, directory string, records bigint"
 CAPTURES = "page_id bigint, payload_bytes bigint, payload_digest string, record_type string, refers_to bigint"
+#: Captures that a task reads.
+READ = 10_000
 HTTP = b"HTTP/1.1 200 OK\r\nContent-Type: text/html; charset=utf-8\r\n\r\n"
 SAME_PAYLOAD = "http://netpreserve.org/warc/1.1/revisit/identical-payload-digest"
 BATCH = {"spark.sql.execution.arrow.maxRecordsPerBatch": "1000"}
@@ -84,6 +86,7 @@ def write_captures(pages: DataFrame, folder: str, block_lines: int = 1000) -> Da
         base = f"{folder}/{uuid.uuid4().hex}"
         lines: list[tuple] = []
         directory, first, last, count, at, placed = [], None, None, 0, 0, 0
+        firsts, last_told = {}, None
         with new_file(f"{base}.warc.gz") as archive, new_file(f"{base}.cdx") as index:
 
             def close_block() -> None:
@@ -95,8 +98,12 @@ def write_captures(pages: DataFrame, folder: str, block_lines: int = 1000) -> Da
                 lines.clear()
 
             for batch in batches:
-                for key, *row in zip(*(c.to_pylist() for c in batch.columns)):
-                    record = _record(*row, date)
+                for key, page_id, url, payload, digest, found in zip(*(c.to_pylist() for c in batch.columns)):
+                    if payload is None:  # tells of the page's first capture, and comes before it
+                        firsts = {} if key != last_told else firsts
+                        last_told, firsts[page_id, digest] = key, found
+                        continue
+                    record = _record(page_id, url, payload, digest, firsts.get((page_id, digest)) if key == last_told else None, date)
                     archive.write(record)
                     if len(lines) >= block_lines and key != last:  # equal keys stay in one block
                         close_block()
@@ -112,13 +119,19 @@ def write_captures(pages: DataFrame, folder: str, block_lines: int = 1000) -> Da
             yield pa.RecordBatch.from_pydict({name: [x] for name, x in zip(names, row)})
 
     payload = F.coalesce(F.encode("html", "UTF-8"), F.lit(b""))
-    rows = pages.select(F.col("page_id").cast("long"), F.col("url").cast("string"), payload.alias("payload"))
+    page_id, url = F.col("page_id").cast("long"), F.col("url").cast("string")
+    rows = pages.select(url_key(url, page_id).alias("key"), page_id.alias("page_id"), url.alias("url"), payload.alias("payload"))
     rows = rows.withColumn("digest", F.unhex(F.sha1("payload")))
     firsts = rows.groupBy("digest").agg(F.min("page_id").alias("first"), F.count("*").alias("copies"))
     shared = firsts.where("copies > 1").select("digest", "first")  # most payloads are alone and need no partner
-    rows = rows.join(shared, "digest", "left").select(url_key(F.col("url"), F.col("page_id")).alias("key"), "page_id", "url", "payload", "digest", "first")
+    # Payloads move once, to their place in the archives; what is joined by digest has only their keys.
+    told = rows.select("key", "page_id", "digest").join(shared, "digest").distinct()
+    none = lambda kind: F.lit(None).cast(kind)
+    told = told.select("key", "page_id", none("string").alias("url"), none("binary").alias("payload"), "digest", "first")
+    both = rows.withColumn("first", none("long")).unionByName(told)
     with session_conf(pages.sparkSession, BATCH):
-        return stage_table(rows.repartitionByRange("key").sortWithinPartitions("key").mapInArrow(run, ARCHIVES), "archives")
+        placed = both.repartitionByRange("key").sortWithinPartitions("key", F.col("payload").isNotNull())
+        return stage_table(placed.mapInArrow(run, ARCHIVES), "archives")
 
 
 def _parse(record: bytes) -> tuple:
@@ -142,7 +155,7 @@ def read_captures(archives: DataFrame, keys: DataFrame) -> DataFrame:
     Repeated keys count once, and keys without a capture give no row.  A revisit
     takes its payload's length from the response it refers to.
     """
-    shards = sorted(archives.select("first_key", "last_key", "archive", "index", "directory").collect())
+    shards = sorted(archives.select("first_key", "last_key", "archive", "index", "directory", "records").collect())
     starts = [s["first_key"] for s in shards]
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
@@ -165,7 +178,7 @@ def read_captures(archives: DataFrame, keys: DataFrame) -> DataFrame:
                 shard = bisect.bisect_right(starts, key) - 1
                 if shard < 0 or key > shards[shard]["last_key"]:
                     continue
-                _, _, archive, index, sparse = shards[shard]
+                _, _, archive, index, sparse, _ = shards[shard]
                 near = directory(sparse)
                 lines = block(index, *near[bisect.bisect_right(near, key, key=lambda x: x[0]) - 1][1:])
                 for line in lines[bisect.bisect_left(lines, key, key=lambda x: x[0]) :]:
@@ -176,7 +189,8 @@ def read_captures(archives: DataFrame, keys: DataFrame) -> DataFrame:
             kinds = [pa.int64(), pa.int64(), pa.string(), pa.string(), pa.int64()]
             yield pa.RecordBatch.from_arrays([pa.array(c, k) for c, k in zip(columns, kinds)], names=[x.split()[0] for x in CAPTURES.split(", ")])
 
-    wanted = keys.select("key").distinct().repartitionByRange("key").sortWithinPartitions("key")
+    tasks = 1 + sum(s["records"] for s in shards) // READ
+    wanted = keys.select("key").distinct().repartitionByRange(tasks, "key").sortWithinPartitions("key")
     with session_conf(keys.sparkSession, BATCH):
         read = stage_table(wanted.mapInArrow(run, CAPTURES), "captures")
     full = read.where("record_type = 'response'").groupBy(F.col("page_id").alias("origin"), F.col("payload_digest").alias("same")).agg(F.max("payload_bytes").alias("full"))

@@ -23,6 +23,7 @@ from pyspark.sql import functions as F
 from tidewater.llm.text import blocks, hash_between, running_hash, words
 from tidewater.session import session_conf, stage_table
 
+SURE = 3.0  # standard errors
 STEM = 5  # bytes at the start of a word
 #: Second-person pronouns in English, German, French and Spanish.
 YOU = "you your yours yourself u du dich dir dein deine ihr euch sie tu te toi ton ta vous votre tú ti tu tus usted ustedes vosotros".split()
@@ -37,7 +38,12 @@ def _stems(data: np.ndarray) -> tuple[np.ndarray, ...]:
 
 
 def learn_lexicon(texts: DataFrame, most: int = 2000, support: int = 3) -> dict[int, float]:
-    """Stems with their log-odds in toxic documents (``text, toxic``), the strongest ``most`` of them."""
+    """Stems with their log-odds in toxic documents (``text, toxic``), the surest ``most`` of them.
+
+    A stem counts if its log-odds are more than ``SURE`` standard errors above 0.  So
+    the words of a language with few toxic documents are found too, though other
+    languages' documents, which never have them, keep their log-odds low.
+    """
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
@@ -53,7 +59,9 @@ def learn_lexicon(texts: DataFrame, most: int = 2000, support: int = 3) -> dict[
     bad, good = (sum(r["count"] for r in sizes if r["toxic"] == x) for x in (1, 0))
     stems = texts.select("text", "toxic").mapInArrow(run, "stem bigint, toxic bigint").groupBy("stem").agg(F.sum("toxic").alias("bad"), F.count("*").alias("all"))
     odds = F.log((F.col("bad") + 0.5) / (bad + 1)) - F.log((F.col("all") - F.col("bad") + 0.5) / (good + 1))
-    strong = stems.where(F.col("bad") >= support).withColumn("odds", odds).where("odds > 2").orderBy(F.desc("odds"), "stem").limit(most)
+    error = F.sqrt(1 / (F.col("bad") + 0.5) + 1 / (F.col("all") - F.col("bad") + 0.5))
+    sure = stems.where(F.col("bad") >= support).withColumn("odds", odds).withColumn("sure", odds / error)
+    strong = sure.where(F.col("sure") > SURE).orderBy(F.desc("sure"), "stem").limit(most)
     return {r["stem"]: r["odds"] for r in strong.collect()}
 
 

@@ -24,21 +24,29 @@ def path_of(url: Column) -> Column:
     return F.coalesce(F.regexp_extract(url, r"(?s)^.*?://[^/?#]*([^?#]*)", 1), F.lit(""))
 
 
+def same_page(url: Column) -> Column:
+    """A url as it is compared with others: no fragment, and scheme and host lower-cased."""
+    start = r"(?s)^([^:/?#]*://[^/?#]*)"
+    plain = F.regexp_replace(url, r"(?s)#.*$", "")
+    return F.concat(F.lower(F.regexp_extract(plain, start, 1)), F.regexp_replace(plain, start, ""))
+
+
 def alias_links(pages: DataFrame) -> DataFrame:
     """Links between urls that lead to one page: ``url, alias``.
 
     A canonical link or an immediate redirect in the html names the other url;
-    without ``://`` it is taken on the page's own host.  Fragments are ignored.
+    without ``://`` it is taken on the page's own host.  Both are written as
+    ``same_page`` does, and an ``&amp;`` in the html is an ``&``.
     """
-    url = F.regexp_replace("url", r"(?s)#.*$", "")
+    url = same_page(F.col("url"))
     ends = [F.regexp_extract("html", pattern, 1) for pattern in (LINK, REFRESH)]
     found = pages.where("url like '%://%'").select(url.alias("url"), F.explode(F.array(*ends)).alias("to")).where("to != ''")
     site = F.regexp_extract("url", r"(?s)^(.*?://[^/?#]*)", 1)
-    to = F.regexp_replace("to", r"(?s)#.*$", "")
+    to = F.regexp_replace(F.regexp_replace("to", "(?i)&(amp|#38|#x26);", "&"), r"(?s)#.*$", "")
     scheme = F.regexp_extract("url", r"(?s)^(.*?:)//", 1)
     whole = F.when(to.contains("://"), to).when(to.startswith("//"), F.concat(scheme, to)).when(to.startswith("/"), F.concat(site, to))
     folder = F.regexp_replace(F.regexp_replace("url", r"(?s)\?.*$", ""), r"(?s)(?<![/:])/[^/]*$", "")
-    return found.select("url", F.coalesce(whole, F.concat(folder, F.lit("/"), to)).alias("alias"))
+    return found.select("url", same_page(F.coalesce(whole, F.concat(folder, F.lit("/"), to))).alias("alias"))
 
 
 def judge_urls(pages: DataFrame, rules: Sequence[tuple[str, str]]) -> DataFrame:
@@ -66,7 +74,7 @@ def judge_urls(pages: DataFrame, rules: Sequence[tuple[str, str]]) -> DataFrame:
     groups = components(alias_links(pages))
     blocked = ruled(groups.select(F.col("node").alias("url"), "component")).where("found.action = 'block'").select("component").distinct()
     aliases = groups.join(blocked, "component").select(F.col("node").alias("alias"))
-    judged = ruled(pages.select("page_id", "url")).withColumn("plain", F.regexp_replace("url", r"(?s)#.*$", ""))
+    judged = ruled(pages.select("page_id", "url")).withColumn("plain", same_page(F.col("url")))
     judged = judged.join(aliases, F.col("plain") == F.col("alias"), "left")
     other = F.when(F.col("alias").isNotNull(), F.lit("block")).otherwise(F.lit("allow"))
     return judged.select("page_id", "host", "path", F.col("found.rule").alias("rule"), F.coalesce("found.action", other).alias("verdict"))
