@@ -22,6 +22,8 @@ UNITS = "mm|cm|m|km|mg|g|kg|t|ml|l|s|sec|seconds?|min|minutes?|h|hours?|days?|we
 WINDOW = 8
 #: Words that a copy may have more or fewer than the item, up to any place in it.
 SLACK = 5
+#: Items of fewer words are found only where they are a whole line or sentence.
+LEAST_INSIDE = 4
 
 
 def plain_words(text: Column) -> Column:
@@ -78,6 +80,13 @@ def _with_neighbours(matches: DataFrame) -> DataFrame:
     return rows.select("doc_id", "item_id", "shift", "windows", F.explode("each").alias("found"))
 
 
+def _standing_alone(docs: DataFrame, items: DataFrame) -> DataFrame:
+    """Documents of which a whole line or sentence has the words of an item."""
+    parts = F.array_union(F.split("text", r"[\r\n]+"), F.split("text", r"[\r\n!?:;\"]+|[.](?!\p{N})"))
+    parts = docs.select("doc_id", F.explode(parts).alias("part")).select("doc_id", F.lower(plain_words(F.col("part"))).alias("words"))
+    return parts.join(items.select("item_id", F.lower("plain").alias("words")), "words").select("doc_id", "item_id", F.lit(1.0).alias("share")).distinct()
+
+
 def contaminated(docs: DataFrame, benchmark: DataFrame, least: float = 0.5, conflicts: float = 0.2) -> DataFrame:
     """Documents that hold a benchmark item or a re-parameterised copy of it.
 
@@ -87,7 +96,8 @@ def contaminated(docs: DataFrame, benchmark: DataFrame, least: float = 0.5, conf
     ``conflicts`` of the slot values contradict each other.  Template windows
     with fewer than four words outside slots say too little and are not used.
     Windows of literal words, in any letter case, need no such test.  An item of
-    fewer than eight words is one window, so it is found only word for word.
+    fewer than eight words is one window, so it is found only word for word; one of
+    fewer than four, such as "Yes", must be a whole line or sentence of the document.
     Rows without an id or text take no part.
 
     Returns ``doc_id, item_id, share`` with the largest share of each pair.
@@ -109,12 +119,15 @@ def contaminated(docs: DataFrame, benchmark: DataFrame, least: float = 0.5, conf
 
     # Copies of the literal words; an item shorter than a window is a window of its own width.
     size = F.least(F.size(F.split("plain", " ")), F.lit(WINDOW)).alias("width")
-    widths = sorted(r["width"] for r in items.select(size).distinct().collect()) or [WINDOW]
+    sizes = sorted(r["width"] for r in items.select(size).distinct().collect())
+    widths = [w for w in sizes if w >= LEAST_INSIDE] or [WINDOW]
     lower = F.lower("words")
     exact = [_windows(items.where(size == w).select("item_id", F.col("plain").alias("words")), lower, [w]) for w in widths]
     exact = stage_table(reduce(DataFrame.unionByName, exact).withColumnRenamed("at", "place"), "benchmark-literals")
     copies = _with_neighbours(_matches(_windows(plain, lower, widths), exact)).withColumn("share", share)
     copies = copies.where(F.col("share") >= least).select("doc_id", "item_id", "share")
+    if sizes and sizes[0] < LEAST_INSIDE:
+        copies = copies.unionByName(_standing_alone(own, items.where(F.size(F.split("plain", " ")) < LEAST_INSIDE)))
 
     # The words of the item and those that stand in their places in the document.
     first = F.greatest(F.col("shift"), F.lit(0))
