@@ -13,6 +13,8 @@ from pyspark.sql import functions as F
 CASES = [
     (history.account_history, history.ACCOUNT_HISTORY_SQL),
     (history.daily_stock_movements, history.DAILY_STOCK_MOVEMENTS_SQL),
+    (history.statement_effects, history.STATEMENT_EFFECTS_SQL),
+    (history.daily_level_balances, history.DAILY_LEVEL_BALANCES_SQL),
 ]
 TABLES = ["account_snapshot", "change_events", "holiday_responses"]
 
@@ -81,3 +83,42 @@ def test_stock_movements_add_up_to_the_stock(spark):
     total = history.daily_stock_movements(spark, folder).groupBy("id").agg(F.sum(F.col("received") - F.col("issued")).alias("n"))
     left = {r.id: r.qty or 0 for r in stock_levels(spark, folder).collect()}
     assert {r.id: r.n for r in total.collect() if r.n} == {i: q for i, q in left.items() if q}
+
+
+def test_first_contradiction_of_each_event_is_reported(spark):
+    # A made-up log, replayed in plain Python; every seventh event is lost.
+    rng = random.Random(9)
+    live, events = {1: 5, 2: 6}, []
+    image = lambda i, n, number=float: json.dumps({"id": i, "first_name": "a", "balance": number(n), "updated_at": rng.randrange(99)})
+    for n in range(400):
+        i, j = rng.randrange(8), rng.randrange(8)
+        if i not in live:
+            events.append((n, "write_rows", None, image(i, n)))
+            live[i] = n
+        elif n % 3 == 0:
+            events.append((n, "delete_rows", image(i, live.pop(i), int), None))
+        elif j == i or j not in live:
+            events.append((n, "update_rows", image(i, live.pop(i), int), image(j, n)))
+            live[j] = n
+    events += [(500, "update_rows", None, image(1, 7)), (501, "update_rows", image(99, 7), None), (502, "delete_rows", None, None)]
+    kept = [e for e in events if e[0] % 7]
+    held, expected = {1: 5, 2: 6}, {}
+    for n, kind, before, after in kept:
+        old, new = (json.loads(x) if x else None for x in (before, after))
+        moved = old and new and old["id"] != new["id"]
+        if old and old["id"] not in held:
+            expected[n] = (old["id"], "missing")
+        elif old and held[old["id"]] != old["balance"]:
+            expected[n] = (old["id"], "changed")
+        elif new and new["id"] in held and (kind == "write_rows" or moved):
+            expected[n] = (new["id"], "taken")
+        if old and (kind == "delete_rows" or moved):
+            held.pop(old["id"], None)
+        if new:
+            held[new["id"]] = new["balance"]
+    rows = [("shop", "account", kind, 1, n, 0, 0, before, after, None) for n, kind, before, after in kept + kept[::5]]
+    rng.shuffle(rows)
+    snap = spark.createDataFrame([(1, 5.0), (2, 6.0)], "id long, balance double").selectExpr("*", "'a' first_name", "string(null) level", "timestamp_ntz'2020-01-01 00:00:00' updated_at")
+    got = history.contradicting_changes(snap, spark.createDataFrame(rows, ENVELOPE)).collect()
+    assert {r.log_offset: (r.id, r.reason) for r in got} == expected and len(got) == len(expected)
+    assert {reason for _, reason in expected.values()} == {"missing", "changed", "taken"}
