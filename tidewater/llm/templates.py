@@ -33,8 +33,7 @@ def plain_words(text: Column) -> Column:
 
 def joined_values(words: Column) -> Column:
     """The same words with neighbouring names, and neighbouring numbers, joined to one: ``New_York``."""
-    names = F.regexp_replace(words, r"(?<![^ ])(\p{Lu}[^ ]*) (?=\p{Lu})", "$1_")
-    return F.regexp_replace(names, r"(?<![^ ])(\p{N}[^ ]*) (?=\p{N})", "$1_")
+    return F.regexp_replace(words, r"(?<![^ ])(?:(\p{Lu}[^ ]*) (?=\p{Lu})|(\p{N}[^ ]*) (?=\p{N}))", "$1$2_")
 
 
 def template_words(words: Column) -> Column:
@@ -44,27 +43,31 @@ def template_words(words: Column) -> Column:
     return F.lower(F.regexp_replace(typed, r"(?<![^ ])\p{Lu}[^ ]*", "<name>"))
 
 
-def _windows(rows: DataFrame, words: Column, widths: list[int]) -> DataFrame:
-    """Replace ``words`` by one row for each window of these ``words``: its first word ``at`` and its ``hash``.
+def _windows(rows: DataFrame, forms: dict[str, tuple[Column, list[int]]]) -> DataFrame:
+    """Replace ``words`` by one row for each window: its first word ``at`` and its ``hash``, which depends on its form too.
 
-    Each step is a column of its own, so that it is computed once for a text
-    and not once for each of its windows.
+    ``forms`` gives the words of each form of a text and the widths of its windows.
+    Only numbers are exploded, which name the kind of window and its place; hashing
+    after that stays in compiled code, unlike in a function over an array.
     """
-    rows = rows.withColumn("each", F.transform(F.split(words, " "), lambda w: F.xxhash64(w))).drop("words")
-    each, found = F.col("each"), []
-    for width in widths:
-        starts = F.sequence(F.lit(0), F.size(each) - width)
-        hashes = F.transform(starts, lambda i: F.struct(i.alias("at"), F.xxhash64(F.slice(each, i + 1, width)).alias("hash")))
-        found.append(F.when(F.size(each) >= width, hashes).otherwise(F.array().cast("array<struct<at:int,hash:bigint>>")))
-    windows = found[0] if len(found) == 1 else F.concat(*found)
-    return rows.withColumn("each", F.explode(windows)).select(*[c for c in rows.columns if c != "each"], "each.at", "each.hash")
+    kept = [c for c in rows.columns if c != "words"]
+    rows = rows.select(*kept, *[F.transform(F.split(words, " "), lambda w: F.xxhash64(w)).alias(form) for form, (words, _) in forms.items()])
+    kinds, places, hashes = [(form, width) for form, (_, widths) in forms.items() for width in widths], [], []
+    at = F.col("code").bitwiseAND((1 << 32) - 1).cast("int")
+    for i, (form, width) in enumerate(kinds):
+        first = F.lit(i << 32).cast("bigint")
+        places.append(F.when(F.size(form) >= width, F.sequence(first, first + F.size(form) - width)).otherwise(F.array().cast("array<bigint>")))
+        hashes.append(F.when(F.shiftright("code", 32) == i, F.xxhash64(*[F.get(form, at + j) for j in range(width)], F.lit(form))))
+    rows = rows.select(*kept, *forms, F.explode(F.concat(*places)).alias("code"))
+    return rows.select(*kept, at.alias("at"), F.coalesce(*hashes).alias("hash"))
 
 
 def _matches(docs: DataFrame, listed: DataFrame) -> DataFrame:
-    """``doc_id, item_id, shift, places, windows``: the item's windows found at one distance, and how many it has."""
-    sizes = listed.groupBy("item_id").agg(F.count_distinct("place").alias("windows"))
-    matches = docs.join(listed, "hash").groupBy("doc_id", "item_id", (F.col("at") - F.col("place")).alias("shift")).agg(F.collect_set("place").alias("places"))
-    return matches.join(sizes, "item_id")
+    """``form, doc_id, item_id, shift, places, windows``: the item's windows found at one distance, and how many it has."""
+    sizes = listed.groupBy("form", "item_id").agg(F.count_distinct("place").alias("windows"))
+    shift = (F.col("at") - F.col("place")).alias("shift")
+    matches = docs.join(listed, "hash").groupBy("form", "doc_id", "item_id", shift).agg(F.collect_set("place").alias("places"))
+    return matches.join(sizes, ["form", "item_id"])
 
 
 def _with_neighbours(matches: DataFrame) -> DataFrame:
@@ -111,21 +114,22 @@ def contaminated(docs: DataFrame, benchmark: DataFrame, least: float = 0.5, conf
     literal = F.posexplode(F.split(template, " ")).alias("place", "word")
     literal = items.select("item_id", literal).where("word not like '<%'").select("item_id", F.explode(F.sequence(F.greatest(F.lit(0), F.col("place") - WINDOW + 1), "place")).alias("at"))
     telling = literal.groupBy("item_id", "at").count().where("count >= 4").select("item_id", "at")
-    listed = stage_table(_windows(items.select("item_id", "words"), template, [WINDOW]).join(telling, ["item_id", "at"]).withColumnRenamed("at", "place"), "benchmark-windows")
-    placed = _windows(plain.withColumn("words", joined_values(F.col("words"))), template, [WINDOW])
-    share = F.size("found") / F.col("windows")
-    found = _with_neighbours(_matches(placed, listed)).withColumn("share", share).where(F.col("share") >= least).drop("windows")
-    found = stage_table(found, "template-matches")
+    listed = _windows(items.select("item_id", "words"), {"template": (template, [WINDOW])}).join(telling, ["item_id", "at"]).withColumn("form", F.lit("template"))
 
     # Copies of the literal words; an item shorter than a window is a window of its own width.
     size = F.least(F.size(F.split("plain", " ")), F.lit(WINDOW)).alias("width")
     sizes = sorted(r["width"] for r in items.select(size).distinct().collect())
     widths = [w for w in sizes if w >= LEAST_INSIDE] or [WINDOW]
     lower = F.lower("words")
-    exact = [_windows(items.where(size == w).select("item_id", F.col("plain").alias("words")), lower, [w]) for w in widths]
-    exact = stage_table(reduce(DataFrame.unionByName, exact).withColumnRenamed("at", "place"), "benchmark-literals")
-    copies = _with_neighbours(_matches(_windows(plain, lower, widths), exact)).withColumn("share", share)
-    copies = copies.where(F.col("share") >= least).select("doc_id", "item_id", "share")
+    exact = [_windows(items.where(size == w).select("item_id", F.col("plain").alias("words")), {"literal": (lower, [w])}).withColumn("form", F.lit("literal")) for w in widths]
+    listed = stage_table(reduce(DataFrame.unionByName, exact, listed).withColumnRenamed("at", "place"), "benchmark-windows")
+
+    placed = _windows(plain, {"template": (template_words(joined_values(F.col("words"))), [WINDOW]), "literal": (lower, widths)})
+    matches = stage_table(_matches(placed, listed), "window-matches")
+    share = F.size("found") / F.col("windows")
+    enough = lambda form: _with_neighbours(matches.where(F.col("form") == form).drop("form")).withColumn("share", share).where(F.col("share") >= least).drop("windows")
+    found = stage_table(enough("template"), "template-matches")
+    copies = enough("literal").select("doc_id", "item_id", "share")
     if sizes and sizes[0] < LEAST_INSIDE:
         copies = copies.unionByName(_standing_alone(own, items.where(F.size(F.split("plain", " ")) < LEAST_INSIDE)))
 
