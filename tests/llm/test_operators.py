@@ -100,6 +100,15 @@ def test_top_k_equals_all_scores(spark):
     assert {tuple(r) for r in got.collect()} == expected
 
 
+def test_top_k_sends_no_vectors_through_the_driver(spark, monkeypatch, capsys):
+    staged = nearest.stage_table
+    monkeypatch.setattr(nearest, "stage_table", lambda df, name: (df.explain(), staged(df, name))[1])
+    df = spark.createDataFrame([(i, [i % 7, i % 5]) for i in range(90)], "vec_id long, vector array<long>")
+    nearest.top_k(df, df.where("vec_id % 9 = 0"), k=3, shard_rows=30).explain()
+    plans = capsys.readouterr().out
+    assert "MapInArrow" in plans and "Broadcast" not in plans
+
+
 def test_aliases_of_blocked_urls_are_blocked(spark):
     canonical, refresh = '<link rel="canonical" href="{}">', '<meta http-equiv="refresh" content="0; url={}">'
     pages = [

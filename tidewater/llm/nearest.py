@@ -1,21 +1,20 @@
 """Exact top-k search by inner product with one ball tree for each shard.
 
 A ball holds a group of vectors; the inner product of a query with any of them
-is at most ``query . centre + |query| * radius``.  A search visits the better
-child first and leaves out every ball that cannot beat the query's kth score so
-far.  Each block of queries searches one shard first, and the kth scores found
-there are the bar that all other shards start from.
+is at most ``query . centre + |query| * radius``.  A search visits the child first
+that is better for most queries of a block, and leaves out every ball that cannot
+beat a query's kth score so far.  Each query searches one shard first, and the kth
+score found there is the bar that all other shards start from.
 """
 
 from __future__ import annotations
 
-import pickle
 from collections.abc import Iterator
 
 import numpy as np
-import pandas as pd
 import pyarrow as pa
-from pyspark.sql import DataFrame, Window
+import pyarrow.compute as pc
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from tidewater.session import stage_table
@@ -43,14 +42,14 @@ def ball_tree(ids: np.ndarray, points: np.ndarray) -> dict:
         return me
 
     build(0, len(ids))
-    return {"ids": ids[order], "points": points[order], "nodes": nodes}
+    return {"ids": ids[order], "points": points[order], "floats": points[order].astype(float), "nodes": nodes}
 
 
 def search(tree: dict, query_ids: np.ndarray, queries: np.ndarray, bar: np.ndarray, k: int) -> tuple[np.ndarray, ...]:
     """Query, vector and score of each query's best ``k`` in one tree, without scores below ``bar``."""
     ids, points, nodes = tree["ids"], tree["points"], tree["nodes"]
     n = len(ids)
-    largest = np.sqrt((queries.astype(float) ** 2).sum(axis=1).max() * (points.astype(float) ** 2).sum(axis=1).max())
+    largest = np.sqrt((queries.astype(float) ** 2).sum(axis=1).max() * np.einsum("ij,ij->i", tree["floats"], tree["floats"]).max())
     if largest * n >= 2**62:
         raise ValueError("components are too large for 64-bit scores")
     # One integer orders by score, then by smaller id: score * n + rank of the id from the end.
@@ -65,23 +64,27 @@ def search(tree: dict, query_ids: np.ndarray, queries: np.ndarray, bar: np.ndarr
 
     def visit(node: int, who: np.ndarray) -> None:
         least = best[who].min(axis=1)
-        who = who[bounds[who, node] >= np.maximum(bar[who], np.where(least == LOWEST, LOWEST, least // n))]
+        floor = np.maximum(bar[who], np.where(least == LOWEST, LOWEST, least // n))
+        near = bounds[who, node] >= floor
+        who, floor = who[near], floor[near]
         if not len(who):
             return
         start, end, left, right = nodes[node][:4]
         if left < 0:
             for a in range(start, end, 4 * LEAF):  # equal vectors can make a large leaf
                 b = min(end, a + 4 * LEAF)
-                scores = (floats[who] @ points[a:b].T.astype(float)).astype(np.int64) if exact else queries[who] @ points[a:b].T
+                scores = floats[who] @ tree["floats"][a:b].T if exact else queries[who] @ points[a:b].T
+                hit = np.flatnonzero(scores.max(axis=1) >= floor)  # most queries find nothing new in most balls
+                some, scores = who[hit], scores[hit].astype(np.int64)
                 keys = scores * n + rank[a:b]
-                keys[(scores < bar[who][:, None]) | (query_ids[who][:, None] == ids[a:b])] = LOWEST
-                both = np.concatenate([best[who], keys], axis=1)
-                best[who] = np.partition(both, both.shape[1] - k, axis=1)[:, -k:]
+                keys[(scores < bar[some][:, None]) | (query_ids[some][:, None] == ids[a:b])] = LOWEST
+                both = np.concatenate([best[some], keys], axis=1)
+                best[some] = np.partition(both, both.shape[1] - k, axis=1)[:, -k:]
             return
-        first = bounds[who, left] >= bounds[who, right]
-        for group, order in ((who[first], (left, right)), (who[~first], (right, left))):
-            for child in order if len(group) else ():
-                visit(child, group)
+        # Queries stay together, so that each ball takes one product: most of them choose the way.
+        first = 2 * np.count_nonzero(bounds[who, left] >= bounds[who, right]) >= len(who)
+        for child in (left, right) if first else (right, left):
+            visit(child, who)
 
     visit(0, np.arange(len(queries)))
     who, at = np.nonzero(best != LOWEST)
@@ -91,20 +94,11 @@ def search(tree: dict, query_ids: np.ndarray, queries: np.ndarray, bar: np.ndarr
     return query_ids[who], by_rank[keys % n], keys // n
 
 
-def _packed(rows: DataFrame, group: str, make) -> DataFrame:
-    """One row for each group, holding what ``make`` builds from its rows."""
+def _matrix(vectors: pa.ListArray) -> np.ndarray:
+    return vectors.flatten().to_numpy(zero_copy_only=False).reshape(len(vectors), -1)
 
-    def run(key: tuple, own: pd.DataFrame) -> pd.DataFrame:
-        return pd.DataFrame({group: [key[0]], "packed": [pickle.dumps(make(own))]})
 
-    return rows.groupBy(group).applyInPandas(run, f"{group} bigint, packed binary")
-
-
-def _array(column: pd.Series) -> np.ndarray:
-    return np.stack([np.asarray(x, np.int64) for x in column])
-
-
-def top_k(vectors: DataFrame, queries: DataFrame, k: int = 20, shard_rows: int = 8192, block_rows: int = 512) -> DataFrame:
+def top_k(vectors: DataFrame, queries: DataFrame, k: int = 20, shard_rows: int = 32768, block_rows: int = 512) -> DataFrame:
     """The ``k`` vectors with the highest inner products for each query, exactly.
 
     Both frames have ``vec_id`` and ``vector`` (whole numbers, of one length).
@@ -113,38 +107,41 @@ def top_k(vectors: DataFrame, queries: DataFrame, k: int = 20, shard_rows: int =
     several vectors, the smallest counts.  Scores must stay below 2**49, else
     the search stops with an error.
 
-    Returns ``query_id, rank, vec_id, score``.  Shards and blocks have bounded
-    sizes; only queries are sent to every shard.
+    Returns ``query_id, rank, vec_id, score``.  A task holds the tree of one shard,
+    about ``shard_rows`` vectors, and the queries stream past it, ``block_rows`` at a
+    time; only queries are sent to every shard.
     """
-    spark = vectors.sparkSession
     clean = lambda df: df.where("vec_id is not null and vector is not null").groupBy("vec_id").agg(F.min("vector").alias("vector"))
     vectors, queries = stage_table(clean(vectors), "vectors"), stage_table(clean(queries), "query-vectors")
-    shards, parts = (max(1, -(-df.count() // size)) for df, size in ((vectors, shard_rows), (queries, block_rows)))
-    spread = lambda n: F.pmod(F.xxhash64("vec_id"), F.lit(n)).cast("long")
-    trees = stage_table(_packed(vectors.withColumn("shard", spread(shards)), "shard", lambda x: ball_tree(x["vec_id"].to_numpy(), _array(x["vector"]))), "ball-trees")
-    trees = trees.withColumnRenamed("packed", "tree")
+    shards = max(1, -(-vectors.count() // shard_rows))
+    own = F.pmod(F.xxhash64("vec_id"), F.lit(shards)).cast("int")
+    held = vectors.select(own.alias("shard"), F.lit(False).alias("asks"), "vec_id", "vector", F.lit(int(LOWEST)).alias("bar"))
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        parts, tree = [], None
         for batch in batches:
-            for tree, block in zip(batch["tree"], batch["packed"]):
-                found = search(pickle.loads(tree.as_py()), *pickle.loads(block.as_py()), k)
-                yield pa.RecordBatch.from_arrays([pa.array(x, pa.int64()) for x in found], names=["query_id", "vec_id", "score"])
-
-    def searched(asked: DataFrame, home: bool) -> DataFrame:
-        """Search each block's home shard, or all others."""
-        blocks = _packed(asked.withColumn("block", spread(parts)), "block", lambda x: (x["vec_id"].to_numpy(), _array(x["vector"]), x["bar"].to_numpy(np.int64)))
-        own = F.col("block") % shards
-        wanted = F.array(own) if home else F.array_remove(F.sequence(F.lit(0).cast("long"), F.lit(shards - 1).cast("long")), own)
-        pairs = blocks.withColumn("shard", F.explode(wanted)).join(trees, "shard")
-        return pairs.select("tree", "packed").repartition(min(4096, shards * parts)).mapInArrow(run, HITS)
-
-    from tidewater.session import session_conf
-
-    with session_conf(spark, {"spark.sql.execution.arrow.maxRecordsPerBatch": "8"}):
-        near = stage_table(searched(queries.withColumn("bar", F.lit(int(LOWEST)).cast("long")), True), "near-hits")
-        bars = near.groupBy("query_id").agg(F.when(F.count("*") >= k, F.min("score")).alias("found"))
-        asked = queries.join(bars, F.col("vec_id") == F.col("query_id"), "left").select("vec_id", "vector", F.coalesce("found", F.lit(int(LOWEST))).alias("bar"))
-        far = stage_table(searched(asked, False), "far-hits")
+            first = batch.num_rows - (pc.sum(batch["asks"]).as_py() or 0)  # a shard's vectors come before all queries
+            if first:
+                parts.append((batch["vec_id"].to_numpy()[:first], _matrix(batch["vector"].slice(0, first))))
+            for at in range(first, batch.num_rows, block_rows):
+                if tree is None and parts:
+                    tree, parts = ball_tree(*(np.concatenate(x) for x in zip(*parts))), []
+                if tree:
+                    block = batch.slice(at, block_rows)
+                    found = search(tree, block["vec_id"].to_numpy(), _matrix(block["vector"]), block["bar"].to_numpy(), k)
+                    yield pa.RecordBatch.from_arrays([pa.array(x, pa.int64()) for x in found], names=["query_id", "vec_id", "score"])
+
+    def searched(asked: DataFrame, wanted: Column) -> DataFrame:
+        """Search each query in the shards ``wanted``."""
+        sent = asked.select(F.explode(wanted).alias("shard"), F.lit(True).alias("asks"), "vec_id", "vector", "bar")
+        dealt = held.unionByName(sent).repartitionById(shards, "shard").sortWithinPartitions("asks")
+        return dealt.drop("shard").mapInArrow(run, HITS)
+
+    near = stage_table(searched(queries.withColumn("bar", F.lit(int(LOWEST))), F.array(own)), "near-hits")
+    bars = near.groupBy("query_id").agg(F.when(F.count("*") >= k, F.min("score")).alias("found"))
+    asked = queries.join(bars.hint("merge"), F.col("vec_id") == F.col("query_id"), "left").select("vec_id", "vector", F.coalesce("found", F.lit(int(LOWEST))).alias("bar"))
+    others = F.array_remove(F.sequence(F.lit(0), F.lit(shards - 1)), own)
+    far = stage_table(searched(asked, others), "far-hits")
     best = Window.partitionBy("query_id").orderBy(F.desc("score"), "vec_id")
     ranked = near.unionByName(far).withColumn("rank", F.row_number().over(best)).where(F.col("rank") <= k)
     return ranked.select("query_id", "rank", "vec_id", "score")
