@@ -7,11 +7,12 @@ import shutil
 
 import pyarrow.parquet as pq
 import pytest
+from pyspark.sql import functions as F
 
 from tests.conftest import duck_rows, table_dir
 from tidewater.plans import changes
 from tidewater.streaming.hourly import archive_batch, event_hour, read_archive, start_archive
-from tidewater.streaming.sinks import run_to_end, stop_after_first_batch
+from tidewater.streaming.sinks import run_to_end, stop_after_first_batch, stream_to_sink
 
 
 @pytest.fixture()
@@ -78,3 +79,11 @@ def test_archive_survives_a_restart_and_a_repeated_batch(spark, scratch):
     assert len(got) == len(expected) and {tuple(r) for r in got} == expected
     assert {f"phour={r.phour}" for r in got if r.phour} <= set(os.listdir(f"{base}/events"))
     assert _rows(changes.hourly_change_archive(spark, scratch, 1)) == _rows(read_archive(spark, f"{base}/events"))
+
+
+def test_csv_files_of_a_stream_are_bounded(spark, scratch):
+    spark.range(0, 120_000, 1, 1).write.parquet(f"{scratch}/in")
+    stream = spark.readStream.schema("id long").parquet(f"{scratch}/in")
+    run_to_end(stream_to_sink(stream, "csv", f"{scratch}/out", f"{scratch}/checkpoint", {"availableNow": True}))
+    sizes = [r["count"] for r in spark.read.csv(f"{scratch}/out", header=True).groupBy(F.input_file_name()).count().collect()]
+    assert sum(sizes) == 120_000 and max(sizes) <= 50_000
