@@ -1,13 +1,15 @@
 import glob
 import os
+import weakref
 import zipfile
 
+import pandas as pd
 import pyarrow.parquet as pq
 import pytest
 
 from tests.conftest import assert_matches_sql, table_dir
 from tidewater.plans import members, order_tables
-from tidewater.sinks.archive import export_zip_csv, read_zip_csv, repack_csv_parts
+from tidewater.sinks.archive import _zip_writer, export_zip_csv, read_zip_csv, repack_csv_parts
 from tidewater.sinks.tables import append_table, drop_partition, overwrite_table, reload_partition
 from tidewater.sources.catalog import scan_table
 
@@ -107,6 +109,23 @@ def test_export_chunks_and_round_trip(spark, scratch):
         assert zf.read("e.csv").decode("gbk") == "n,name,note\n"
 
 
+def test_export_holds_one_batch_of_a_chunk_at_a_time(scratch):
+    held = []
+
+    def batches():
+        for i in range(5):
+            pdf = pd.DataFrame({"_chunk": [1, 1], "_rec": [2 * i + 1, 2 * i + 2], "_line": [f"a{i}", f"b{i}"]})
+            held.append(weakref.ref(pdf))
+            yield pdf
+            del pdf
+            assert sum(x() is not None for x in held) <= 1
+
+    (manifest,) = _zip_writer(scratch, "x", "n", "GBK")(batches())
+    assert manifest.values.tolist() == [["x.csv", 1, 10]]
+    with zipfile.ZipFile(f"{scratch}/x.zip") as zf:
+        assert zf.read("x.csv").decode().split() == ["n", *(f"{c}{i}" for i in range(5) for c in "ab")]
+
+
 def test_repack_merges_parts_in_name_order(spark, scratch):
     src = f"{scratch}/parts"
     os.makedirs(src)

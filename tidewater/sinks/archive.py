@@ -2,10 +2,9 @@
 
 Records are numbered in a global order without gathering them into one
 partition (see ``number_rows``); record ``r`` goes to chunk
-``(r - 1) // max_rows + 1``.  Each chunk is one group of a grouped-map Pandas
-stage: its task joins the already formatted CSV lines, encodes them and
-writes one ZIP file holding one entry.  A chunk's size is bounded by
-``max_rows``, so no task holds more than one chunk.
+``(r - 1) // max_rows + 1``.  Each chunk has a task of its own, which encodes the
+already formatted CSV lines as they arrive in order and writes one ZIP file holding
+one entry.  A task holds one batch of lines at a time, however large the chunk.
 
 Entry names follow the chunk number: ``name.csv``, ``name_2.csv``, ... and
 each ZIP file is named after its entry.  Files are written under a temporary
@@ -16,11 +15,13 @@ output folder must be shared storage visible to all executors.
 from __future__ import annotations
 
 import codecs
+import contextlib
 import csv
 import io
 import os
+import time
 import zipfile
-from collections.abc import Sequence
+from collections.abc import Iterator, Sequence
 
 import numpy as np
 import pandas as pd
@@ -58,19 +59,25 @@ def _csv_header(labels: Sequence[str], quote: str = '"') -> str:
 
 
 def _zip_writer(out_dir: str, name: str, header: str, encoding: str):
-    def write(pdf: pd.DataFrame) -> pd.DataFrame:
-        pdf = pdf.sort_values("_rec", na_position="first")
-        chunk = int(pdf["_chunk"].iloc[0])
-        lines = pdf["_line"].dropna()
-        body = "\n".join([header, *lines.tolist()]) + "\n"
-        data = body.encode(encoding, errors="replace")
-        entry = entry_name(name, chunk)
-        with new_file(f"{out_dir}/{entry[: -len('.csv')]}.zip") as out:
-            with zipfile.ZipFile(out, "w", compression=zipfile.ZIP_DEFLATED) as zf:
-                zf.writestr(entry, data)
-        n = int(lines.shape[0])
-        first = int(pdf["_rec"].dropna().min()) if n else 1
-        return pd.DataFrame({"entry": [entry], "first_record": [first], "records": [n]})
+    def write(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
+        """Write the one chunk of a task, batch by batch."""
+        encode = codecs.getincrementalencoder(encoding)("replace").encode
+        body, records = None, 0
+        with contextlib.ExitStack() as files:
+            for pdf in batches:
+                if body is None:
+                    entry, first = entry_name(name, int(pdf["_chunk"].iloc[0])), pdf["_rec"].iloc[0]
+                    out = files.enter_context(new_file(f"{out_dir}/{entry[: -len('.csv')]}.zip"))
+                    zf = files.enter_context(zipfile.ZipFile(out, "w"))
+                    info = zipfile.ZipInfo(entry, time.localtime()[:6])
+                    info.compress_type = zipfile.ZIP_DEFLATED
+                    body = files.enter_context(zf.open(info, "w", force_zip64=True))
+                    body.write(encode(header + "\n"))
+                lines = pdf["_line"].dropna().tolist()
+                body.write(encode("".join(f"{line}\n" for line in lines)))
+                records += len(lines)
+        if body is not None:
+            yield pd.DataFrame({"entry": [entry], "first_record": [int(first) if records else 1], "records": [records]})
 
     return write
 
@@ -102,10 +109,11 @@ def export_zip_csv(
         "_rec",
         line.alias("_line"),
     )
-    if numbered.isEmpty():
+    total = numbered.count()
+    if not total:
         chunks = spark.createDataFrame([(1, None, None)], "_chunk long, _rec long, _line string")
-    manifest = chunks.groupBy("_chunk").applyInPandas(_zip_writer(out_dir, name, header, encoding), MANIFEST_SCHEMA)
-    return stage(manifest)
+    dealt = chunks.repartitionById(max(1, -(-total // max_rows)), F.col("_chunk").cast("int") - 1).sortWithinPartitions("_rec")
+    return stage(dealt.mapInPandas(_zip_writer(out_dir, name, header, encoding), MANIFEST_SCHEMA))
 
 
 def _zip_reader(encoding: str, columns: Sequence[str]):
