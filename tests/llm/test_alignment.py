@@ -70,3 +70,23 @@ def test_no_documents(spark):
     assert alignment.align_tokens(df, *FILES).collect() == []
     only_empty = spark.createDataFrame([(1, None), (2, "")], "doc_id long, text string")
     assert sorted(map(tuple, alignment.align_tokens(only_empty, *FILES).collect())) == [(1, *[0] * 6, ""), (2, *[0] * 6, "")]
+
+
+def test_words_are_encoded_in_rows():
+    align, encoded = alignment.Aligner(*FILES), []
+
+    class Pieces:
+        def encode(self, texts, **options):
+            encoded.extend(texts)
+            return pieces.encode(texts, **options)
+
+    pieces, align.second = align.second, Pieces()
+    plain = [f"word{i}" for i in range(1000)]
+    # The full-width letter and the spaces at the ends are made up to break a row.
+    words = [*plain[:500], "Ａ", "a ", *plain[500:]]
+    got = align(words)
+    assert len(encoded) < 300
+    alone = [align([w]) for w in words]
+    assert got.texts == [x.texts[0] for x in alone] and got.good.tolist() == [bool(x.good[0]) for x in alone]
+    assert got.totals.tolist() == [[int(x.totals[i][0]) for x in alone] for i in range(4)]
+    assert got.pairs.tolist() == [p for x in alone for p in x.pairs.tolist()]

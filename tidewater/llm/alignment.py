@@ -21,7 +21,8 @@ import hashlib
 import re
 from collections import defaultdict
 from collections.abc import Iterator, Sequence
-from itertools import chain
+from itertools import chain, groupby
+from typing import NamedTuple
 
 import numpy as np
 import pyarrow as pa
@@ -33,8 +34,8 @@ from tidewater.session import session_conf, stage_table
 
 #: Characters of text that are kept together.
 CHUNK = 8_000_000
-#: Aligned words that a worker remembers.
-CACHED_WORDS = 200_000
+#: Words that are encoded as one text, and such texts at a time.
+JOINED, ENCODED = 200, 50
 #: Stands for the second id of a link between tokens of the same bytes.
 SAME = -1
 
@@ -63,8 +64,20 @@ def _byte_letters() -> dict[str, int]:
     return {chr(b): b for b in plain} | {chr(256 + i): b for i, b in enumerate(others)}
 
 
+class Aligned(NamedTuple):
+    """Groups and links of a list of words, for each word or one word after another."""
+
+    good: np.ndarray  #: false where the tokens don't give back the bytes of a word, which then has none
+    totals: np.ndarray  #: first tokens, second tokens, groups and links, in a row each
+    texts: list[str]  #: the groups, with a semicolon after each
+    same_ends: np.ndarray  #: where the word's links end in ``same``
+    same: np.ndarray  #: first ids of links between tokens of the same bytes
+    pair_ends: np.ndarray
+    pairs: np.ndarray  #: both ids of the other links
+
+
 class Aligner:
-    """Both tokenizers, the bytes of their tokens, and the words aligned so far."""
+    """Both tokenizers and the bytes of their tokens."""
 
     def __init__(self, byte_level: str, pieces: str) -> None:
         from sentencepiece import SentencePieceProcessor
@@ -84,58 +97,87 @@ class Aligner:
         ]
         # Pieces come after the single bytes and win over them.
         by_bytes = {token: i for i, token in enumerate(self.second_bytes) if not (model.is_control(i) or model.is_unknown(i))}
-        self.same = [by_bytes.get(token, SAME) if token else SAME for token in self.first_bytes]
-        self.same_text = [f"{x}|{y}" for x, y in enumerate(self.same)]
-        self.known: dict[str, tuple | None] = {}
-
-    def _align(self, word: str, a: Sequence[int], b: Sequence[int]) -> tuple | None:
-        """Counts, text and links of a word's groups; None where the tokens don't give back its bytes."""
-        size_a, size_b = [self.first_bytes[i] for i in a], [self.second_bytes[i] for i in b]
-        if not b"".join(size_a) == b"".join(size_b) == b" " + word.encode():
-            return None
-        groups, same, pairs, links = [], [], [], 0
-        i, j, alike, text = 0, 0, self.same, self.same_text
-        while i < len(a):
-            x = a[i]
-            if alike[x] == b[j]:  # both begin here and have the same bytes, so they are a group
-                groups.append(text[x])
-                same.append(x)
-                i, j, links = i + 1, j + 1, links + 1
-                continue
-            from_i, from_j, end_a, end_b = i, j, len(size_a[i]), len(size_b[j])
-            i, j = i + 1, j + 1
-            while end_a != end_b:
-                if end_a < end_b:
-                    end_a, i = end_a + len(size_a[i]), i + 1
-                else:
-                    end_b, j = end_b + len(size_b[j]), j + 1
-            own_a, own_b = a[from_i:i], b[from_j:j]
-            groups.append(f"{','.join(map(str, own_a))}|{','.join(map(str, own_b))}")
-            links += len(own_a) * len(own_b)
-            for x in own_a:
-                for y in own_b:
-                    if alike[x] == y:
-                        same.append(x)
-                    else:
-                        pairs.append(x << 32 | y)
-        return len(a), len(b), len(groups), links, ";".join(groups), same, pairs
-
-    def __call__(self, words: Sequence[str]) -> list[tuple | None]:
-        """What ``_align`` gives for each word, which stands after a space."""
-        if len(self.known) > CACHED_WORDS:
-            self.known = {}
-        new = [w for w in words if w not in self.known]
-        for at in range(0, len(new), 10_000):
-            part = new[at : at + 10_000]
-            first = self.first.encode_batch_fast([" " + w for w in part], add_special_tokens=False)
-            for w, a, b in zip(part, first, self.second.encode(part, num_threads=1)):
-                self.known[w] = self._align(w, a.ids, b)
-        return [self.known[w] for w in words]
+        self.same = np.array([by_bytes.get(token, SAME) if token else SAME for token in self.first_bytes], np.int64)
+        self.first_sizes, self.second_sizes = (np.array([len(t) for t in tokens], np.int64) for tokens in (self.first_bytes, self.second_bytes))
+        # Parts of the text of groups: ids of either side with the sign after them, and whole groups of two tokens with the same bytes.
+        sides = (",|", len(self.first_bytes)), (",;", len(self.second_bytes))
+        self.parts = [f"{i}{sign}" for signs, n in sides for sign in signs for i in range(n)] + [f"{x}|{y};" for x, y in enumerate(self.same.tolist())]
+        self.part_sizes = np.array([len(p) for p in self.parts], np.int64)
+
+    def _encode(self, texts: list[str]) -> Iterator[tuple[list[int], list[int]] | None]:
+        """Both rows of ids of each text, which stands after a space; None where they don't give back its bytes."""
+        for at in range(0, len(texts), ENCODED):
+            part = texts[at : at + ENCODED]
+            first = self.first.encode_batch_fast([" " + t for t in part], add_special_tokens=False)
+            for text, a, b in zip(part, first, self.second.encode(part, num_threads=1)):
+                a, whole = a.ids, b" " + text.encode()
+                good = b"".join(map(self.first_bytes.__getitem__, a)) == whole == b"".join(map(self.second_bytes.__getitem__, b))
+                yield (a, b) if good else None
+
+    def _tokens(self, words: Sequence[str]) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
+        """Both rows of ids of all words one after another, and which words have any.
+
+        Words are encoded in rows with single spaces between them, and one by one only
+        where the bytes of a row change, or where a word begins or ends with white space.
+        """
+        rows: list[list[str]] = []
+        for spaced, own in groupby(words, lambda w: w[0].isspace() or w[-1].isspace()):
+            own, step = list(own), 1 if spaced else JOINED
+            rows += [own[i : i + step] for i in range(0, len(own), step)]
+        first, second, good = [], [], []
+        for row, found in zip(rows, self._encode([" ".join(row) for row in rows])):
+            single = found is None and len(row) > 1
+            for n, ids in ((1, x) for x in self._encode(row)) if single else [(len(row), found)]:
+                good += [ids is not None] * n
+                if ids:
+                    first.append(np.array(ids[0], np.int64))
+                    second.append(np.array(ids[1], np.int64))
+        none = [np.zeros(0, np.int64)]
+        return np.concatenate(first or none), np.concatenate(second or none), np.array(good, bool)
+
+    def __call__(self, words: Sequence[str]) -> Aligned:
+        """Align words, each of which stands after a space."""
+        a, b, good = self._tokens(words)
+        ends_a, ends_b = np.cumsum(self.first_sizes[a]), np.cumsum(self.second_sizes[b])
+        word_ends = np.cumsum([len(w.encode()) + 1 for w in words] * good)
+
+        # A group ends where a token of either side does.
+        other = np.searchsorted(ends_b, ends_a)
+        both = ends_b[other] == ends_a
+        stop_a, stop_b = np.flatnonzero(both) + 1, other[both] + 1
+        n_a, n_b = np.diff(stop_a, prepend=0), np.diff(stop_b, prepend=0)
+        start_a, start_b = stop_a - n_a, stop_b - n_b
+
+        links = n_a * n_b
+        group = np.repeat(np.arange(len(links)), links)
+        at = np.arange(len(group)) - (np.cumsum(links) - links)[group]
+        x, y = a[start_a[group] + at // n_b[group]], b[start_b[group] + at % n_b[group]]
+        alike = self.same[x] == y
+
+        before = lambda sizes: np.concatenate([[0], np.cumsum(sizes)])
+        counts = [np.searchsorted(ends, word_ends, side="right") for ends in (ends_a, ends_b, ends_a[both])]
+        counts.append(before(links)[counts[2]])
+        same_ends = before(alike)[counts[3]]
+
+        # Parts stand in the order of groups; of two tokens with the same bytes, the first one's part is that of the group.
+        twins = (links == 1) & (self.same[a[start_a]] == b[start_b])
+        part_a, part_b = a.copy(), b + 2 * len(self.first_bytes)
+        part_a[stop_a - 1] += len(self.first_bytes)
+        part_b[stop_b - 1] += len(self.second_bytes)
+        part_a[start_a[twins]] = a[start_a[twins]] + 2 * (len(self.first_bytes) + len(self.second_bytes))
+        part_b[start_b[twins]] = -1
+        parts = np.empty(len(a) + len(b), np.int64)
+        parts[np.arange(len(a)) + np.repeat(start_b, n_a)] = part_a
+        parts[np.arange(len(b)) + np.repeat(stop_a, n_b)] = part_b
+        text = "".join(map(self.parts.__getitem__, parts[parts >= 0].tolist()))
+        text_ends = before(np.where(parts >= 0, self.part_sizes[parts], 0))[counts[0] + counts[1]].tolist()
+        texts = [text[i:j] for i, j in zip([0, *text_ends], text_ends)]
+        return Aligned(good, np.diff(counts, prepend=0), texts, same_ends, x[alike], counts[3] - same_ends, x[~alike] << 32 | y[~alike])
 
 
 @functools.cache
 def aligner(byte_level: str, pieces: str) -> Aligner:
-    """One aligner for each worker process, so that its words serve later tasks too."""
+    """One aligner for each worker process."""
     return Aligner(byte_level, pieces)
 
 
@@ -147,6 +189,11 @@ def _spread(ends: np.ndarray, which: np.ndarray) -> tuple[np.ndarray, np.ndarray
     return np.arange(len(rows)) - np.repeat(np.cumsum(sizes) - sizes, sizes) + starts[rows], rows
 
 
+def _distinct(values: np.ndarray) -> np.ndarray:
+    values = np.sort(values)
+    return values[np.diff(values, prepend=-1) != 0]
+
+
 def _chunk(align: Aligner, chunk: int, doc_ids: list, texts: list[str | None], seen: np.ndarray) -> Iterator[pa.RecordBatch]:
     """The links of a chunk's documents, and a row with all that is needed to sum up their counts.
 
@@ -156,34 +203,31 @@ def _chunk(align: Aligner, chunk: int, doc_ids: list, texts: list[str | None], s
     index.default_factory = index.__len__
     rows = [[*map(index.__getitem__, _BORDER.split(text))] if text else [] for text in texts]
     found = align([*index])
-    bad = {i for i, x in enumerate(found) if x is None}
+    bad = set(np.flatnonzero(~found.good).tolist())
     rows = [[] if bad and not bad.isdisjoint(row) else row for row in rows]
-    found = [x or (0, 0, 0, 0, "", (), ()) for x in found]
-    strings = [x[4] for x in found]
-    hashes = [hashlib.sha256(";".join(map(strings.__getitem__, row)).encode()).hexdigest() if row else "" for row in rows]
+    hashes = [hashlib.sha256("".join(map(found.texts.__getitem__, row))[:-1].encode()).hexdigest() if row else "" for row in rows]
 
     # The distinct words of each document, and how often it has them.
     sizes = np.array([len(row) for row in rows], np.int64)
     doc = np.repeat(np.arange(len(rows)), sizes)
     used, times = np.unique(doc << 32 | np.fromiter(chain.from_iterable(rows), np.int64, int(sizes.sum())), return_counts=True)
     doc, word = used >> 32, used & 0xFFFFFFFF
-    totals = np.array([x[:4] for x in found], np.int64).reshape(-1, 4)[word] * times[:, None]
-    per_doc = np.stack([np.bincount(doc, totals[:, i], len(rows)) for i in range(4)]).astype(np.int64)
+    per_doc = [np.bincount(doc, total[word] * times, len(rows)).astype(np.int64) for total in found.totals]
 
-    same_ends, pair_ends = (np.cumsum([len(x[i]) for x in found], dtype=np.int64) for i in (5, 6))
-    same, pairs = (np.fromiter(chain.from_iterable(x[i] for x in found), np.int64) for i in (5, 6))
+    same_ends, same, pair_ends, pairs = found[3:]
     at, row = _spread(same_ends, word)
-    seen += np.bincount(np.unique(doc[row] << 32 | same[at]) & 0xFFFFFFFF, minlength=len(seen))
+    seen += np.bincount(_distinct(doc[row] << 32 | same[at]) & 0xFFFFFFFF, minlength=len(seen))
     distinct, which = np.unique(pairs, return_inverse=True)
     at, row = _spread(pair_ends, word)
-    docs = np.bincount(np.unique(doc[row] << 32 | which[at]) & 0xFFFFFFFF, minlength=len(distinct))
+    docs = np.bincount(_distinct(doc[row] << 32 | which[at]) & 0xFFFFFFFF, minlength=len(distinct))
 
     held = docs > 0
     yield _rows(chunk=np.full(held.sum(), chunk), a=distinct[held] >> 32, b=distinct[held] & 0xFFFFFFFF, docs=docs[held])
     columns = dict(zip(DOC_COLUMNS, [doc_ids, *per_doc, np.bincount(doc, minlength=len(rows))]))
     columns |= {"groups_sha256": hashes, "word": word, "times": times, "same_ends": same_ends, "same": same}
     columns |= {"pair_ends": pair_ends, "pair_a": pairs >> 32, "pair_b": pairs & 0xFFFFFFFF}
-    yield _rows(chunk=[chunk], **{c: [x] for c, x in columns.items()})
+    whole = lambda c, x: pa.ListArray.from_arrays(pa.array([0, len(x)], pa.int32()), pa.array(x, CHUNKS.field(c).type.value_type))
+    yield _rows(chunk=[chunk], **{c: whole(c, x) for c, x in columns.items()})
 
 
 def _rows(**columns) -> pa.RecordBatch:
