@@ -1,4 +1,7 @@
-from tidewater.session import scratch_dir, session_conf, stage
+import os
+import time
+
+from tidewater.session import passing_tables, scratch_dir, session_conf, stage, stage_table
 
 
 def test_session_conf_restores_previous_values(spark):
@@ -21,3 +24,25 @@ def test_stage_keeps_rows_and_cuts_lineage(spark):
     staged = stage(df)
     assert sorted(r.twice for r in staged.collect()) == [2 * i for i in range(10)]
     assert "Range" not in staged._jdf.queryExecution().optimizedPlan().toString()
+
+
+def test_staged_tables_keep_no_shuffled_files(spark):
+    disk = spark.sparkContext._jsc.sc().env().blockManager().diskBlockManager()
+    shuffled = lambda: {name for f in disk.getAllFiles().mkString("\n").split("\n") if (name := os.path.basename(f)).startswith("shuffle_")}
+    before = shuffled()
+    rows = stage_table(spark.range(1000).repartition(3, "id"), "numbers")
+    until = time.time() + 10
+    while shuffled() - before and time.time() < until:  # files are removed in the background
+        time.sleep(0.1)
+    assert not shuffled() - before
+    assert rows.count() == 1000
+
+
+def test_passing_tables_leave_with_their_block(spark):
+    with passing_tables(spark, "numbers") as passing:
+        rows = passing(spark.range(10), "rows")
+        kept = stage_table(rows, "kept")
+        folder = os.path.dirname(os.path.dirname(rows.inputFiles()[0].removeprefix("file://")))
+        assert os.path.isdir(folder)
+    assert not os.path.exists(folder)
+    assert kept.count() == 10
