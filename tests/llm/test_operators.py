@@ -361,3 +361,19 @@ def test_distinct_passages_cover_every_word_of_all_passages():
     row = lambda source, start, end: (9, source, start, end, 0, end - start, end - start, 1.0)
     got = chains.distinct_passages([row(1, 0, 60), row(2, 3, 62), row(3, 40, 90), row(4, 100, 125)])
     assert [(r[1], r[2], r[3], r[-1]) for r in got] == [(1, 0, 60, 2), (3, 40, 90, 1), (4, 100, 125, 1)]
+
+
+def test_edited_copies_are_linked_where_other_documents_had_all_their_seeds_first(spark):
+    pick = random.Random(9)
+    text = lambda n: [f"w{pick.randrange(10**6)}" for _ in range(n)]
+    passage, docs = text(80), {}
+    for i in range(8):  # each holds another tenth of the made-up passage, with some words around it
+        docs[i] = text(30) + passage[10 * i : 10 * i + 13] + text(30)
+    for i in (20, 21, 22):
+        copy = [*passage]
+        for k in range(i - 15, 80, 20):
+            copy[k] = text(1)[0]
+        docs[i] = text(30) + copy + text(30)
+    rows = chains.repeated_passages(_docs(spark, {i: " ".join(words) for i, words in docs.items()})).collect()
+    covered = {i: {k for r in rows if r.doc_id == i for k in range(r.start, r.end)} for i in docs}
+    assert all(len(covered[i]) >= 70 for i in (21, 22)) and {r.doc_id for r in rows} == {21, 22}
