@@ -45,6 +45,13 @@ def test_jaccard_join_finds_every_group(spark, corpus):
     assert got == {i: (len(s), group[i]) for i, s in sets.items()} and len(set(group.values())) < len(group)
 
 
+def test_keys_of_the_same_sets_count_once(spark):
+    held = {1: (10, 20), 2: (10, 20), 3: (10, 20, 30), 4: (10, 30), 5: (20, 10), 6: (10, 25, 30)}
+    keys = spark.createDataFrame([(k, n, n + 1) for k, nodes in held.items() for n in nodes], "key long, node long, size int")
+    got = sorted(map(tuple, overlap.distinct_groups(keys.repartition(4)).collect()))
+    assert got == [(k, n, n + 1, 3 if k == 1 else 1) for k in (1, 3, 4, 6) for n in held[k]]
+
+
 def test_count_tree_keeps_every_similar_pair():
     pick = np.random.default_rng(3)
     sets = [pick.choice(10**6, pick.integers(20, 60), replace=False) for _ in range(150)]

op9_jaccard_join: compare sets once for all the keys they share

Symptom: shuffled data grew faster than the input, from 242 MB over 0.10 GB to 1,630 MB over 0.51 GB.
Evidence: the two passes over shared keys each sent 124 MB of points over 0.51 GB and 11 MB over 0.10 GB; a passage that texts have in common gives them dozens of keys, and each led to the same pairs again.
Fix: keys held by exactly the same sets are merged into one, with their number, before any step that joins or compares by key.
Effect, together with 1 more commit on this code: at 0.6 GB of input CPU 811 -> 614 s, shuffle 2.21 -> 1.35 GB, spill 0.00 -> 0.00 GB, read 3.74 -> 3.56 GB, longest task 10 -> 10 s, peak JVM execution memory of a task 168 -> 168 MB; at 6 GB of input CPU 5198 -> 3051 s, shuffle 28.92 -> 16.62 GB, spill 0.00 -> 0.00 GB, read 39.78 -> 35.74 GB, longest task 19 -> 19 s, peak JVM execution memory of a task 436 -> 181 MB; with hot keys, at 0.6 GB of input CPU 447 -> 476 s, shuffle 0.68 -> 0.59 GB, spill 0.00 -> 0.00 GB, read 1.27 -> 1.25 GB, longest task 7 -> 8 s, peak JVM execution memory of a task 148 -> 129 MB.

@@ -167,6 +167,17 @@ def shared_keys(keys: DataFrame) -> DataFrame:
     return keys.repartition("key").sortWithinPartitions("key", "size", "node").mapInArrow(run, "key bigint, node bigint, size int")
 
 
+def distinct_groups(keys: DataFrame) -> DataFrame:
+    """One key for each group of sets that share keys: ``key, node, size, shared``, the last being how many they share.
+
+    A passage that texts have in common gives them many keys, which all lead to the same pairs.
+    """
+    # Ends, number and hash tell groups apart; those of two sets are known by their ends alone.
+    members = [F.min("node").alias("first"), F.max("node").alias("last"), F.count("*").alias("sets"), F.bit_xor(F.xxhash64("node")).alias("hash")]
+    groups = keys.groupBy("key").agg(*members).groupBy("first", "last", "sets", "hash").agg(F.min("key").alias("key"), F.count("*").alias("shared"))
+    return keys.join(groups.select("key", "shared"), "key")
+
+
 class CountTree:
     """An R-tree over group counts.
 
@@ -300,11 +311,12 @@ def jaccard_join(docs: DataFrame, width: int = 5, percent: int = 80) -> DataFram
         rows = stage_table(profiles(docs, width), "profiles")
         frequencies = _frequencies(rows.where("counts is not null"))
         keys = stage_table(shared_keys(rare_keys(docs, width, percent, frequencies)), "shared-keys")
+    keys = stage_table(distinct_groups(keys), "groups")
     rows = rows.where("counts is null").drop("counts")
     nodes = stage_table(rows.where("node is not null").groupBy("node").agg(F.min("doc_id").alias("rep"), F.first("point").alias("point"), F.first("n_shingles").alias("n_shingles")), "nodes")
 
     # Documents of about one size that share a key all try the one that shares most keys.
-    degree = keys.groupBy("node").agg(F.count("*").alias("degree"))
+    degree = keys.groupBy("node").agg(F.sum("shared").alias("degree"))
     band = F.floor(F.log("size") / F.log(F.lit(100 / percent))).alias("band")
     met = keys.join(degree, "node").select("key", band, "node", F.struct("degree", "node").alias("self"))
     central = met.groupBy("key", "band").agg(F.max("self").alias("centre"))
