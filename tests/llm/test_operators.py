@@ -52,6 +52,18 @@ def test_keys_of_the_same_sets_count_once(spark):
     assert got == [(k, n, n + 1, 3 if k == 1 else 1) for k in (1, 3, 4, 6) for n in held[k]]
 
 
+def test_unlike_long_sets_are_told_apart_by_counts(spark):
+    pick = random.Random(9)
+    text = lambda n: " ".join(str(pick.randrange(10**9)) for _ in range(n))
+    long, short = text(5000), text(20)
+    # The ids 4 and 5 come twice each, with unlike long texts and nearly equal short ones.
+    docs = [(1, long), (2, long + " end"), (3, text(5000)), (4, text(5000)), (4, short), (5, text(5000)), (5, short + " end")]
+    nodes = overlap.profiles(spark.createDataFrame(docs, "doc_id long, text string"), 5).where("counts is null").withColumnRenamed("doc_id", "rep")
+    pairs = spark.createDataFrame([(1, 2), (1, 3), (2, 3), (4, 5)], "a long, b long")
+    assert overlap.possible(pairs, nodes, 80).distinct().count() == 4
+    assert {tuple(r) for r in overlap.without_unlike(pairs, nodes, 80).collect()} == {(1, 2), (4, 5)}
+
+
 def test_count_tree_keeps_every_similar_pair():
     pick = np.random.default_rng(3)
     sets = [pick.choice(10**6, pick.integers(20, 60), replace=False) for _ in range(150)]

op9_jaccard_join: tell long sets apart by counts before reading their texts

Symptom: CPU seconds were 666 a GB, and shuffle grew as the input to the power of 1.18.
Evidence: over 0.51 GB the last two passes moved 168 MB of texts to check 6,334 pairs, of which 180 were similar; over 0.10 GB they moved 8 MB. Most of these pairs are long texts, which set nearly every bit of their points.
Fix: sets with more shingles than there are groups also keep the count of each group; pairs whose counts rule the similarity out are dropped before texts are joined.
Effect, together with 1 more commit on this code: at 0.6 GB of input CPU 811 -> 614 s, shuffle 2.21 -> 1.35 GB, spill 0.00 -> 0.00 GB, read 3.74 -> 3.56 GB, longest task 10 -> 10 s, peak JVM execution memory of a task 168 -> 168 MB; at 6 GB of input CPU 5198 -> 3051 s, shuffle 28.92 -> 16.62 GB, spill 0.00 -> 0.00 GB, read 39.78 -> 35.74 GB, longest task 19 -> 19 s, peak JVM execution memory of a task 436 -> 181 MB; with hot keys, at 0.6 GB of input CPU 447 -> 476 s, shuffle 0.68 -> 0.59 GB, spill 0.00 -> 0.00 GB, read 1.27 -> 1.25 GB, longest task 7 -> 8 s, peak JVM execution memory of a task 148 -> 129 MB.

@@ -6,8 +6,9 @@ an R-tree, whose pages know the largest count of every group, leaves out whole
 pages that cannot reach the overlap needed.  There are many more groups than a
 common text has shingles, so most counts are 0 or 1 and the sum is close to the
 true overlap.  A point stores one bit for each group; shingles beyond the first
-of a group are counted together and added to the sum.  The pairs left are
-checked on the full texts.
+of a group are counted together and added to the sum.  Long sets fill most groups,
+so pairs of them are told apart by full counts.  The pairs left are checked on the
+full texts.
 
 One tree for a whole corpus would be searched by every document.  Instead there
 is a tree for each rare shingle: two sets as similar as asked must share one of
@@ -23,6 +24,7 @@ from collections.abc import Iterator
 
 import numpy as np
 import pyarrow as pa
+import pyarrow.compute
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
@@ -34,7 +36,7 @@ GROUPS, PAGE = 2048, 64
 COUNTERS = 1 << 18
 BATCH = {"spark.sql.execution.arrow.maxRecordsPerBatch": "2000"}
 ID_FILTER = {"spark.sql.optimizer.runtime.bloomFilter.applicationSideScanSizeThreshold": "0"}
-PROFILE = "doc_id bigint, n_shingles bigint, node bigint, point binary, counts binary"
+PROFILE = "doc_id bigint, n_shingles bigint, node bigint, point binary, fill binary, counts binary"
 
 
 def _node(shingles: np.ndarray) -> int:
@@ -49,6 +51,7 @@ def _texts(batch: pa.RecordBatch, name: str = "text") -> list:
 def profiles(docs: DataFrame, width: int) -> DataFrame:
     """Size, fingerprint and point of each document's shingle set.
 
+    Long sets fill most groups, so these also have ``fill``, a byte with the count of each group.
     Each task adds one row without a document: how many documents hold the
     shingles of each of a fixed number of counters.
     """
@@ -59,14 +62,14 @@ def profiles(docs: DataFrame, width: int) -> DataFrame:
             rows = []
             for own in shingle_sets(_texts(batch), width):
                 np.add.at(counts, (own % np.uint64(COUNTERS)).astype(np.int64), 1)
-                point = np.zeros(GROUPS, bool)
-                point[(own >> np.uint64(32)) % np.uint64(GROUPS)] = True
-                rows.append((len(own), _node(own) if len(own) else None, np.packbits(point).tobytes()))
-            sizes, nodes, points = zip(*rows) if rows else ((), (), ())
-            columns = [batch["doc_id"], pa.array(sizes, pa.int64()), pa.array(nodes, pa.int64()), pa.array(points, pa.binary()), pa.nulls(len(rows), pa.binary())]
-            yield pa.RecordBatch.from_arrays(columns, names=["doc_id", "n_shingles", "node", "point", "counts"])
-        last = {"doc_id": [None], "n_shingles": [None], "node": [None], "point": [None], "counts": [counts.astype("<u4").tobytes()]}
-        yield pa.RecordBatch.from_pydict(last, schema=pa.schema([("doc_id", pa.int64()), ("n_shingles", pa.int64()), ("node", pa.int64()), ("point", pa.binary()), ("counts", pa.binary())]))
+                held = np.bincount(((own >> np.uint64(32)) % np.uint64(GROUPS)).astype(np.int64), minlength=GROUPS)
+                fill = np.minimum(held, 255).astype(np.uint8).tobytes() if len(own) > GROUPS else None
+                rows.append((len(own), _node(own) if len(own) else None, np.packbits(held > 0).tobytes(), fill))
+            sizes, nodes, points, fills = zip(*rows) if rows else ((), (), (), ())
+            columns = [batch["doc_id"], pa.array(sizes, pa.int64()), pa.array(nodes, pa.int64()), pa.array(points, pa.binary()), pa.array(fills, pa.binary()), pa.nulls(len(rows), pa.binary())]
+            yield pa.RecordBatch.from_arrays(columns, names=["doc_id", "n_shingles", "node", "point", "fill", "counts"])
+        last = {"doc_id": [None], "n_shingles": [None], "node": [None], "point": [None], "fill": [None], "counts": [counts.astype("<u4").tobytes()]}
+        yield pa.RecordBatch.from_pydict(last, schema=pa.schema([("doc_id", pa.int64()), ("n_shingles", pa.int64()), ("node", pa.int64()), ("point", pa.binary()), ("fill", pa.binary()), ("counts", pa.binary())]))
 
     return docs.mapInArrow(run, PROFILE)
 
@@ -271,6 +274,24 @@ def possible(pairs: DataFrame, nodes: DataFrame, percent: int) -> DataFrame:
     return pairs.join(a, "a").join(b, "b").mapInArrow(run, "a bigint, b bigint")
 
 
+def without_unlike(pairs: DataFrame, nodes: DataFrame, percent: int) -> DataFrame:
+    """The pairs ``a, b`` but for those of two long sets whose counts by group rule the similarity out."""
+
+    def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            long = pa.compute.and_(*(batch[c].is_valid() for c in ("fill_a", "fill_b")))
+            yield batch.select(["a", "b"]).filter(pa.compute.invert(long))
+            both = batch.filter(long)
+            x, y = (np.frombuffer(b"".join(both[c].to_pylist()), np.uint8).reshape(-1, GROUPS) for c in ("fill_a", "fill_b"))
+            sizes = [both[c].to_numpy() for c in ("size_a", "size_b")]
+            beyond = [size - p.sum(axis=1, dtype=np.int64) for size, p in zip(sizes, (x, y))]  # what a byte can't count
+            most = np.minimum(x, y).sum(axis=1, dtype=np.int64) + np.minimum(*beyond)
+            yield both.select(["a", "b"]).filter(pa.array((100 + percent) * most >= percent * (sizes[0] + sizes[1])))
+
+    a, b = (nodes.select(F.col("rep").alias(x), F.col("fill").alias(f"fill_{x}"), F.col("n_shingles").alias(f"size_{x}")) for x in "ab")
+    return pairs.join(a, "a").join(b, "b").mapInArrow(run, "a bigint, b bigint").distinct()
+
+
 def similar(pairs: DataFrame, docs: DataFrame, nodes: DataFrame, width: int, percent: int) -> DataFrame:
     """The pairs of representatives ``a < b`` whose full texts are as similar as asked."""
 
@@ -313,7 +334,7 @@ def jaccard_join(docs: DataFrame, width: int = 5, percent: int = 80) -> DataFram
         keys = stage_table(shared_keys(rare_keys(docs, width, percent, frequencies)), "shared-keys")
     keys = stage_table(distinct_groups(keys), "groups")
     rows = rows.where("counts is null").drop("counts")
-    nodes = stage_table(rows.where("node is not null").groupBy("node").agg(F.min("doc_id").alias("rep"), F.first("point").alias("point"), F.first("n_shingles").alias("n_shingles")), "nodes")
+    nodes = stage_table(rows.where("node is not null").groupBy("node").agg(F.min("doc_id").alias("rep"), F.first("point").alias("point"), F.first("fill").alias("fill"), F.first("n_shingles").alias("n_shingles")), "nodes")
 
     # Documents of about one size that share a key all try the one that shares most keys.
     degree = keys.groupBy("node").agg(F.sum("shared").alias("degree"))
@@ -325,7 +346,7 @@ def jaccard_join(docs: DataFrame, width: int = 5, percent: int = 80) -> DataFram
     named = tries.join(reps, "node").join(reps.toDF("other", "other_rep"), "other")
     first = named.select(F.least("rep", "other_rep").alias("a"), F.greatest("rep", "other_rep").alias("b")).distinct()
     with session_conf(spark, BATCH):
-        first = stage_table(possible(first, nodes, percent), "first-pairs")
+        first = stage_table(without_unlike(possible(first, nodes, percent), nodes, percent), "first-pairs")
     links = similar(first, docs, nodes, width, percent)
 
     # What is still apart is compared by key: each set with its nearest, then all that is left.
@@ -338,7 +359,8 @@ def jaccard_join(docs: DataFrame, width: int = 5, percent: int = 80) -> DataFram
         unsettled = marked.groupBy("key").agg(F.min("component").alias("low"), F.max("component").alias("high")).where("low != high").select("key")
         with session_conf(spark, BATCH):
             rows_left = keys.join(unsettled, "key").join(placed, "node").select("key", "rep", "size", "component", "point")
-            rest = stage_table(open_pairs(rows_left, percent, nearest).join(tried, ["a", "b"], "left_anti"), "open-pairs")
+            rest = open_pairs(rows_left, percent, nearest).join(tried, ["a", "b"], "left_anti")
+            rest = stage_table(without_unlike(rest, nodes, percent), "open-pairs")
         links = links.unionByName(similar(rest, docs, nodes, width, percent))
         tried = tried.unionByName(rest)
 
