@@ -78,6 +78,21 @@ def test_a_batch_rewrites_only_the_buckets_it_touches(spark, scratch):
     assert superseded_folders(path) == []  # the first folder still holds the other buckets
 
 
+def test_a_batch_is_read_once_before_its_tables_are_merged(spark, monkeypatch):
+    events = [_ev("shop", t, "update_rows", 1, n, _img(i, "a"), _img(i, str(n))) for n in range(40) for t, i in (("account", 1), ("stock", n % 2))]
+    read, merged = spark.sparkContext.accumulator(0), {}
+
+    def counted(frames):
+        for frame in frames:
+            read.add(len(frame))
+            yield frame
+
+    monkeypatch.setattr(replica, "apply_touches", lambda touches, path: merged.update({path: (read.value, sorted((r.id, r.log_offset) for r in touches.collect()))}))
+    batch = spark.createDataFrame(events, ENVELOPE).mapInPandas(counted, ENVELOPE)
+    apply_change_batch(spark, batch, {("shop", "account"): "a", ("shop", "stock"): "s"})
+    assert merged == {"a": (80, [(1, 39)]), "s": (80, [(0, 38), (1, 39)])} and read.value == 80
+
+
 def test_a_batch_that_fails_before_the_switch_changes_nothing(spark, scratch, monkeypatch):
     path, tables = f"{scratch}/account", {("shop", "account"): f"{scratch}/account"}
     seed_replica(spark.createDataFrame([(1, _img(1, "a")), (2, _img(2, "b"))], "id long, image string"), path)
