@@ -61,6 +61,20 @@ def test_versions_equal_a_replay_with_repeated_and_late_events(spark):
     assert sorted(((r.id, at(r.since), at(r.until), json.loads(r.image)["first_name"]) for r in got), key=key) == sorted(_replayed_versions(snapshot, events), key=key)
 
 
+def test_balances_shuffle_no_other_fields_of_images(spark, monkeypatch):
+    # A made-up log; the event at 2 comes twice, and an image lacks its level and balance.
+    image = lambda i, **fields: json.dumps({"id": i, "first_name": "n" * 99, **fields})
+    row = lambda at, kind, before, after: ("shop", "account", kind, 1, at, 0, at * 43_200_000, before, after, None)
+    log = [row(1, "write_rows", None, image(2, level="a", balance=5.0)), *[row(2, "update_rows", image(1), image(1, level="b", balance=7.5))] * 2, row(4, "update_rows", image(2), image(2)), row(6, "delete_rows", image(1), None)]
+    snap = spark.createDataFrame([(1, "s", "a", 1.0)], "id long, first_name string, level string, balance double").selectExpr("*", "timestamp_ntz'2020-01-01 00:00:00' updated_at")
+    seen = []
+    monkeypatch.setattr(history, "last_before", lambda df, *how: seen.append(df.schema) or last_before(df, *how))
+    got = history.balances_by_day(snap, spark.createDataFrame(log, ENVELOPE)).collect()
+    assert {(r.day.day, r.level): (r.accounts, r.total_balance) for r in got} == {
+        (1, "a"): (2, 6.0), (2, "a"): (1, 5.0), (2, "b"): (1, 7.5), (3, None): (1, 0.0), (3, "b"): (1, 7.5), (4, None): (1, 0.0)}
+    assert seen[0]["image"].dataType.simpleString() == "struct<level:string,balance:double>"
+
+
 def test_neighbours_are_found_across_partitions(spark):
     rng = random.Random(1)
     rows = [(rng.choice([None, "a", "b", "b", "b"]), i, i if rng.random() < 0.3 else None) for i in range(500)]
