@@ -90,6 +90,14 @@ def test_neighbours_are_found_across_partitions(spark):
     assert sums == {i: i * (i - 1) // 2 for i in range(500)}
 
 
+def test_rows_are_shuffled_without_what_other_partitions_add(spark):
+    df = spark.createDataFrame([("a", 1, 5), (None, 2, None), ("a", 3, None)], "k string, i int, v int")
+    found = last_before(df, ["k"], [F.col("i").asc()], F.col("v"), "before")
+    assert {r.i: r.before for r in found.collect()} == {1: None, 2: None, 3: 5}
+    plan = found._jdf.queryExecution().optimizedPlan().toString()
+    assert plan.index("Join") < plan.index("Window")  # printed from the last step to the first
+
+
 def test_stock_movements_add_up_to_the_stock(spark):
     from tidewater.plans.changes import stock_levels
 

daily_level_balances: join what earlier partitions hold after the window shuffle

Symptom: finding the neighbour of each sorted row wrote more shuffle than the sort itself, 37 MB after 26 MB over 0.07 GB.
Evidence: every row carried a copy of the value to look for through both exchanges, and the state of the earlier partitions through the second.
Fix: the value is read from the row's own columns, and the one row for each partition is joined once the window is done.
Effect, together with 3 more commits on this code: at 1 GB of input CPU 806 -> 630 s, shuffle 1.82 -> 1.11 GB, spill 0.00 -> 0.00 GB, read 0.56 -> 0.56 GB, longest task 16 -> 17 s, peak JVM execution memory of a task 218 -> 168 MB; at 6 GB of input CPU 2944 -> 2066 s, shuffle 10.94 -> 6.64 GB, spill 0.35 -> 0.08 GB, read 3.34 -> 3.34 GB, longest task 20 -> 30 s, peak JVM execution memory of a task 806 -> 772 MB; with hot keys, at 1 GB of input CPU 725 -> 590 s, shuffle 1.82 -> 1.11 GB, spill 0.00 -> 0.00 GB, read 0.56 -> 0.56 GB, longest task 14 -> 15 s, peak JVM execution memory of a task 218 -> 168 MB.

@@ -66,14 +66,14 @@ def _in_order(df: DataFrame, order: Sequence[Column]) -> DataFrame:
     return stage(df.orderBy(*order)).select("*", F.spark_partition_id().alias("_part"), F.monotonically_increasing_id().alias("_at"))
 
 
-def _with_earlier(ranged: DataFrame, summary: Column, combine) -> DataFrame:
-    """Add ``_earlier``: what ``combine`` makes of the ``summary`` of each partition before a row's own.
+def _earlier(ranged: DataFrame, summary: Column, combine) -> DataFrame:
+    """``_part, _earlier`` for each partition: what ``combine`` makes of the ``summary`` of those before it.
 
     The window has one row for each partition, whatever the number of rows.
     """
     parts = ranged.groupBy("_part").agg(summary.alias("_summary"))
     before = combine(F.col("_summary")).over(Window.orderBy("_part").rowsBetween(Window.unboundedPreceding, -1))
-    return ranged.join(F.broadcast(parts.select("_part", before.alias("_earlier"))), "_part")
+    return F.broadcast(parts.select("_part", before.alias("_earlier")))
 
 
 def last_before(df: DataFrame, keys: Sequence[str], order: Sequence[Column], value: Column, name: str) -> DataFrame:
@@ -84,20 +84,22 @@ def last_before(df: DataFrame, keys: Sequence[str], order: Sequence[Column], val
     tasks; what a partition needs from those before it is one row for each of them.
     """
     own = [F.col(k) for k in keys]
-    ranged = _in_order(df.withColumn("_value", F.when(value.isNotNull(), F.struct(value.alias("v")))), [*own, *order])
-    last = F.max_by(F.struct(*own, F.col("_value").alias("_found")), F.when(F.col("_value").isNotNull(), F.col("_at")))
-    joined = _with_earlier(ranged, last, lambda summary: F.last(summary, ignorenulls=True))
+    ranged = _in_order(df, [*own, *order])
+    last = F.max_by(F.struct(*own, value.alias("_found")), F.when(value.isNotNull(), F.col("_at")))
+    earlier = _earlier(ranged, last, lambda summary: F.last(summary, ignorenulls=True))
     same = F.lit(True)
     for k in keys:
         same = same & F.col(k).eqNullSafe(F.col("_earlier")[k])
     here = Window.partitionBy("_part", *keys).orderBy("_at").rowsBetween(Window.unboundedPreceding, -1)
-    found = F.coalesce(F.last("_value", ignorenulls=True).over(here), F.when(same, F.col("_earlier._found")))
-    return joined.withColumn(name, found["v"]).select(*df.columns, name)
+    # The window shuffles its rows, so what comes from other partitions is joined after it.
+    near = ranged.withColumn("_near", F.last(value, ignorenulls=True).over(here)).join(earlier, "_part")
+    return near.withColumn(name, F.coalesce("_near", F.when(same, F.col("_earlier._found")))).select(*df.columns, name)
 
 
 def sum_before(df: DataFrame, order: Sequence[Column], amount: str, name: str) -> DataFrame:
     """Add ``name``: the sum of ``amount`` over all rows before each row, by ``order``; 0 for the first."""
-    joined = _with_earlier(_in_order(df, order), F.sum(amount), F.sum)
+    ranged = _in_order(df, order)
+    joined = ranged.join(_earlier(ranged, F.sum(amount), F.sum), "_part")
     here = F.sum(amount).over(Window.partitionBy("_part").orderBy("_at").rowsBetween(Window.unboundedPreceding, -1))
     total = F.coalesce("_earlier", F.lit(0)) + F.coalesce(here, F.lit(0))
     return joined.withColumn(name, total).select(*df.columns, name)
